@@ -101,8 +101,8 @@ def join_deals(leads: DataFrame, deals: DataFrame) -> DataFrame:
     return leads.join(d, leads["nid"] == d["_deal_nid"], "left")
 
 
-def project_leads(joined: DataFrame) -> DataFrame:
-    """The lead-universe columns from the joined rows."""
+def project_leads(joined: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The lead-universe columns from the joined rows (plus ``extra`` columns kept as they are)."""
     return joined.select(
         F.col("fecha_creacion").cast("date").alias("fecha_creacion"),
         F.col("fecha_a_pricing").cast("date").alias("fecha_pricing"),
@@ -114,6 +114,7 @@ def project_leads(joined: DataFrame) -> DataFrame:
         attribute_channel("fuente", "campana_mercadeo", "_cmp_medium").alias("mkt_channel_medium"),
         default_platform("_cmp_platform").alias("plataforma"),
         normalize_campaign("_cmp_name", "campana_mercadeo").alias("campana"),
+        *extra,
     )
 
 
@@ -134,14 +135,18 @@ def enriched_leads(
     sources: Sequence[str] = REPORT_SOURCES,
     taxonomy: StateTaxonomy = DEFAULT_TAXONOMY,
     keep: Column | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Classified rows for leads passing the source filter and the ``keep`` predicate
-    (a predicate on the raw lead columns; None keeps every creation time)."""
+    (a predicate on the raw lead columns; None keeps every creation time).
+    ``extra`` adds columns computed from the raw lead row."""
     base = filter_sources(leads, sources)
     if keep is not None:
         base = base.where(keep)
+    if extra:
+        base = base.withColumns(extra)
     joined = join_deals(join_campaigns(base, campaigns), deals)
-    return classify(project_leads(joined), taxonomy)
+    return classify(project_leads(joined, list(extra or ())), taxonomy)
 
 
 def lead_universe(

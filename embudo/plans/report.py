@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embudo.config import DEFAULT_CYCLES, REPORT_SOURCES, Cycle
+from embudo.config import DEFAULT_CYCLES, Cycle
 from embudo.functions.columns import cycle_label_or_null, ntz, report_pct
 from embudo.operators import audit, enrich, report
 from embudo.sources.publish import publish_snapshot, read_published, write_csv_export
@@ -187,10 +187,8 @@ def rolling_executive_summary(
     leads, campaigns, deals = _tables(spark, src)
     lo, hi = desde - dt.timedelta(days=30), hasta - dt.timedelta(days=1)
     keep = (F.col("fecha_creacion") >= ntz(lo)) & (F.col("fecha_creacion") <= ntz(hi))
-    base = enrich.filter_sources(leads, REPORT_SOURCES).where(keep)
-    base = base.withColumn("_midnight", F.col("fecha_creacion") == F.to_date("fecha_creacion").cast("timestamp_ntz"))
-    joined = enrich.join_deals(enrich.join_campaigns(base, campaigns), deals)
-    rows = enrich.classify(enrich.project_leads(joined).withColumn("_midnight", joined["_midnight"]))
+    midnight = F.col("fecha_creacion") == F.to_date("fecha_creacion").cast("timestamp_ntz")
+    rows = enrich.enriched_leads(leads, campaigns, deals, keep=keep, extra={"_midnight": midnight})
     daily = rows.groupBy(F.col("fecha_creacion").alias("dia"), "_midnight", "estado_categorizado").agg(
         F.count(F.lit(1)).alias("n")
     )
