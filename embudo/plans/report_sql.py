@@ -115,9 +115,90 @@ def window_predicate(as_of: dt.date, whole_days: bool = False, days: int = 30) -
     )
 
 
-def report_sql(select: str, as_of: dt.date, whole_days: bool = False) -> str:
-    """A full statement: the shared CTEs for ``as_of`` followed by ``select``."""
+def report_sql(select: str, as_of: dt.date | None, whole_days: bool = False) -> str:
+    """A full statement: the shared CTEs for ``as_of`` followed by ``select``.
+    Without ``as_of`` every creation date is kept."""
     template = Template(_strip_comments(_text("classified_rows.sql")))
-    classified = template.substitute(window=window_predicate(as_of, whole_days))
+    window = "TRUE" if as_of is None else window_predicate(as_of, whole_days)
+    classified = template.substitute(window=window)
     sections = _strip_comments(_text("report_sections.sql"))
     return f"WITH {classified},\n{sections}\n{select}"
+
+
+def rolling_executive_summary_sql(desde: dt.date, hasta: dt.date) -> str:
+    """Every report date with the totals of its 30-day window (brute force)."""
+    select = f"""
+, days AS (SELECT CAST(d AS DATE) AS as_of
+           FROM range(DATE '{desde}', DATE '{hasta}' + INTERVAL 1 DAY, INTERVAL 1 DAY) AS t(d))
+SELECT days.as_of, CAST(count(c.nid) AS BIGINT) AS total_creados,
+       CAST(sum(CASE WHEN c.nid IS NULL THEN NULL WHEN c.estado_categorizado = 'Calificado' THEN 1 ELSE 0 END) AS BIGINT),
+       CAST(sum(CASE WHEN c.nid IS NULL THEN NULL WHEN c.estado_categorizado = 'Rechazado' THEN 1 ELSE 0 END) AS BIGINT),
+       CAST(sum(CASE WHEN c.nid IS NULL THEN NULL WHEN c.estado_categorizado = 'Pendiente' THEN 1 ELSE 0 END) AS BIGINT),
+       CASE WHEN count(c.nid) > 0 THEN CAST((20000 * count(c.nid) FILTER (WHERE c.estado_categorizado = 'Calificado')
+            + count(c.nid)) // (2 * count(c.nid)) AS DOUBLE) / 100 END
+FROM days LEFT JOIN classified AS c
+  ON c.created_raw >= CAST(days.as_of - 30 AS TIMESTAMP) AND c.created_raw <= CAST(days.as_of - 1 AS TIMESTAMP)
+GROUP BY days.as_of
+"""
+    return report_sql(select, None)
+
+
+def period_preset_summary_sql(presets: list[tuple[str, dt.date, dt.date]]) -> str:
+    values = ", ".join(f"('{n}', DATE '{a}', DATE '{b}')" for n, a, b in presets)
+    select = f"""
+, p(periodo, inicio, fin) AS (VALUES {values})
+SELECT p.periodo, p.inicio, p.fin, CAST(count(c.nid) AS BIGINT) AS total_creados,
+       CAST(sum(CASE WHEN c.nid IS NULL THEN NULL WHEN c.estado_categorizado = 'Calificado' THEN 1 ELSE 0 END) AS BIGINT),
+       CAST(sum(CASE WHEN c.nid IS NULL THEN NULL WHEN c.estado_categorizado = 'Rechazado' THEN 1 ELSE 0 END) AS BIGINT),
+       CAST(sum(CASE WHEN c.nid IS NULL THEN NULL WHEN c.estado_categorizado = 'Pendiente' THEN 1 ELSE 0 END) AS BIGINT),
+       CASE WHEN count(c.nid) > 0 THEN CAST((20000 * count(c.nid) FILTER (WHERE c.estado_categorizado = 'Calificado')
+            + count(c.nid)) // (2 * count(c.nid)) AS DOUBLE) / 100 END
+FROM p LEFT JOIN classified AS c ON c.fecha_creacion BETWEEN p.inicio AND p.fin
+GROUP BY p.periodo, p.inicio, p.fin
+"""
+    return report_sql(select, None)
+
+
+def cycle_source_summary_sql(cycles) -> str:
+    values = ", ".join(f"('{c.label}', DATE '{c.start}', DATE '{c.end}')" for c in cycles)
+    select = f"""
+, cy(ciclo, lo, hi) AS (VALUES {values})
+SELECT cy.ciclo, c.fuente, CAST(count(*) AS BIGINT) AS creados,
+       CAST(count(*) FILTER (WHERE c.estado_categorizado = 'Calificado') AS BIGINT) AS calificados,
+       CAST(count(*) FILTER (WHERE c.estado_categorizado = 'Rechazado') AS BIGINT) AS rechazados,
+       CAST((20000 * count(*) FILTER (WHERE c.estado_categorizado = 'Calificado') + count(*)) // (2 * count(*)) AS DOUBLE)
+         / 100 AS pct_calificados
+FROM classified AS c JOIN cy ON c.fecha_creacion BETWEEN cy.lo AND cy.hi
+GROUP BY cy.ciclo, c.fuente
+"""
+    return report_sql(select, None)
+
+
+LEAD_DAILY_COUNTS_SQL = """
+SELECT strftime(created_raw, '%Y-%m-%d') AS fecha_creacion, fuente, mkt_channel_medium AS canal,
+       razon_rechazo AS estado_especifico, CAST(count(*) AS BIGINT) AS cantidad
+FROM classified GROUP BY ALL
+"""
+
+UNREGISTERED_CAMPAIGNS_SQL = """
+SELECT campana_mercadeo, CAST(count(DISTINCT nid) AS BIGINT) AS leads,
+       min(fecha_creacion) AS primera, max(fecha_creacion) AS ultima
+FROM leads
+WHERE coalesce(campana_mercadeo, '') <> ''
+  AND campana_mercadeo NOT IN (SELECT campana_mercadeo_original FROM campaigns WHERE campana_mercadeo_original IS NOT NULL)
+GROUP BY campana_mercadeo
+"""
+
+CAMPAIGN_REGISTRATION_CONFLICTS_SQL = """
+SELECT c.campana_mercadeo_original, CAST(count(*) AS BIGINT) AS registros,
+       coalesce(list_sort(list(DISTINCT c.mkt_channel_medium) FILTER (WHERE c.mkt_channel_medium IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS canales,
+       coalesce(list_sort(list(DISTINCT c.mkt_platform) FILTER (WHERE c.mkt_platform IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS plataformas,
+       (SELECT CAST(count(DISTINCT l.nid) AS BIGINT) FROM leads AS l
+        WHERE l.campana_mercadeo = c.campana_mercadeo_original) AS leads_afectados
+FROM campaigns AS c
+WHERE c.campana_mercadeo_original IS NOT NULL
+GROUP BY c.campana_mercadeo_original
+HAVING count(*) > 1
+"""
