@@ -38,13 +38,16 @@ def read_published(spark: SparkSession, path: str, fmt: str = "parquet", version
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header; embedded quotes are doubled, as common CSV readers expect."""
+    """UTF-8 CSV with a header; embedded quotes are doubled, as common CSV readers expect,
+    and surrounding spaces are kept."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -60,6 +63,8 @@ def read_csv_export(spark: SparkSession, path: str, columns: list[str], multilin
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multiline)
         .option("inferSchema", False)
         .csv(path)
