@@ -7,9 +7,9 @@ collects a whole deal in one task:
 - aggregates are plain ``groupBy`` with map-side combining;
 - "rows at the deal's latest instant" is an equi-join on (deal, instant), which
   spreads a big deal over many partitions;
-- the previous row of a deal is found per (deal, day) with a window, and the
-  first row of each day takes the last row of the deal's previous non-empty day
-  from a per-day summary (a few hundred rows per deal at most).
+- the previous row of a deal is found per (deal, day) with a window; only each
+  day's first and last rows go through a per-deal window, so a deal contributes
+  at most two rows per day there.
 """
 
 from __future__ import annotations
@@ -52,23 +52,30 @@ def with_previous(
     the same ``keys``, in ``order`` (which must be unique within the keys and start
     with the timestamp the ``day`` bucket is taken from).
 
-    Rows are windowed per (keys, day); the first row of a day looks up the last
-    row of the previous non-empty day of its keys, from a per-day summary.
+    A window per (keys, day) gives every row but the day's first its previous row.
+    Only the first and last row of each day then go through a window per ``keys``,
+    where the row before a day's first row is the previous day's last one. A large
+    deal thus contributes at most two rows per day to the per-deal window, and
+    the two parts are stacked rather than joined.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     day = F.to_date(F.col(order[0])) if day is None else day
-    rows = df.withColumn("_day", day)
-    w = Window.partitionBy(*keys, "_day").orderBy(*order)
-    rows = rows.withColumns({f"prev_{c}": F.lag(c).over(w) for c in carry})
-    rows = rows.withColumn("_first_of_day", F.row_number().over(w) == 1)
-    last = rows.groupBy(*keys, "_day").agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
-    day_order = Window.partitionBy(*keys).orderBy("_day")
-    carried = last.select(*keys, "_day", F.lag("_last").over(day_order).alias("_before"))
-    rows = rows.join(carried, [*keys, "_day"], "left")
-    rows = rows.withColumns(
-        {f"prev_{c}": F.when(F.col("_first_of_day"), F.col("_before")[c]).otherwise(F.col(f"prev_{c}")) for c in carry}
+    in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
+    rows = df.withColumn("_day", day).withColumns(
+        {
+            **{f"prev_{c}": F.lag(c).over(in_day) for c in carry},
+            "_first": F.lag(F.lit(1)).over(in_day).isNull(),
+            "_last": F.lead(F.lit(1)).over(in_day).isNull(),
+        }
     )
-    return rows.drop("_day", "_first_of_day", "_before")
+    inner = rows.where(~F.col("_first"))
+    across = Window.partitionBy(*keys).orderBy(*order)
+    firsts = (
+        rows.where(F.col("_first") | F.col("_last"))
+        .withColumns({f"prev_{c}": F.lag(c).over(across) for c in carry})
+        .where(F.col("_first"))
+    )
+    return inner.unionByName(firsts).drop("_day", "_first", "_last")
 
 
 def transition_counts(history: DataFrame) -> DataFrame:

@@ -230,12 +230,14 @@ def area_lift(attributes: DataFrame, leads: DataFrame) -> DataFrame:
         .groupBy("area_metropolitana")
         .agg(F.count(F.lit(1)).alias("recuperados"))
     )
-    total_rec = cohort(attributes).agg(F.count(F.lit(1))).scalar()
-    total_base = distinct_leads(leads).agg(F.count(F.lit(1))).scalar()
+    # A lead id carries one area (repeated lead rows are copies), so the totals are
+    # the sums of the per-area counts.
+    total_rec = rec.agg(F.sum("recuperados")).scalar()
+    total_base = base.agg(F.sum("base")).scalar()
     joined = base.join(rec, base["area_metropolitana"].eqNullSafe(rec["area_metropolitana"]), "left").select(
         base["area_metropolitana"], "base", F.coalesce(rec["recuperados"], F.lit(0)).alias("recuperados")
     )
-    pct_rec = F.when(total_rec > 0, F.lit(100.0) * F.col("recuperados") / total_rec)
+    pct_rec = F.when(F.coalesce(total_rec, F.lit(0)) > 0, F.lit(100.0) * F.col("recuperados") / total_rec)
     pct_base = F.lit(100.0) * F.col("base") / total_base
     return joined.select(
         "area_metropolitana",

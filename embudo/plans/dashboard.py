@@ -19,7 +19,7 @@ from embudo.config import DASHBOARD_SOURCES, DEFAULT_CYCLES, Cycle
 from embudo.functions.columns import ntz, refresh_stamp
 from embudo.operators import dashboard as dash
 from embudo.operators import periods
-from embudo.session import checkpoint_root
+from embudo.session import checkpoint_root, materialize
 from embudo.sources import daily_counts as dc
 from embudo.sources.publish import publish_snapshot, read_published
 from embudo.sources.tables import Source
@@ -37,6 +37,11 @@ def cube_of(spark: SparkSession, src: Source, path: str | None = None, fmt: str
     return dash.daily_cube(dc.checked(_counts(spark, src, path, fmt)))
 
 
+def shared_cube(spark: SparkSession, src: Source, path: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """The cube computed once for jobs that read it several times (axes, maps, labels)."""
+    return materialize(cube_of(spark, src, path, fmt))
+
+
 def daily_counts_typed(spark: SparkSession, src: Source) -> DataFrame:
     """The export with DATE and BIGINT columns; fails on any malformed row."""
     return dc.typed(_counts(spark, src))
@@ -64,11 +69,11 @@ def channels_by_source(spark: SparkSession, src: Source, sources: Sequence[str]
 
 
 def dashboard_state_series(spark: SparkSession, src: Source, sources: Sequence[str] = DASHBOARD_SOURCES) -> DataFrame:
-    return dash.state_series(cube_of(spark, src), sources)
+    return dash.state_series(shared_cube(spark, src), sources)
 
 
 def daily_conversion(spark: SparkSession, src: Source, sources: Sequence[str] = DASHBOARD_SOURCES) -> DataFrame:
-    return dash.daily_conversion(cube_of(spark, src), sources)
+    return dash.daily_conversion(shared_cube(spark, src), sources)
 
 
 def date_period_labels(spark: SparkSession, src: Source, cycles: Sequence[Cycle] = DEFAULT_CYCLES) -> DataFrame:
@@ -82,7 +87,7 @@ def dashboard_period_groups(spark: SparkSession, src: Source, cycles: Sequence[C
 def period_conversion(
     spark: SparkSession, src: Source, sources: Sequence[str] = DASHBOARD_SOURCES, cycles: Sequence[Cycle] = DEFAULT_CYCLES
 ) -> DataFrame:
-    return periods.period_conversion(cube_of(spark, src), sources, cycles)
+    return periods.period_conversion(shared_cube(spark, src), sources, cycles)
 
 
 def dropped_dashboard_rows(spark: SparkSession, src: Source, sources: Sequence[str] = DASHBOARD_SOURCES) -> DataFrame:
@@ -154,11 +159,11 @@ def groupings_document(cube: DataFrame, cycles: Sequence[Cycle] = DEFAULT_CYCLES
 
 
 def dashboard_data_document(spark: SparkSession, src: Source, refreshed_at: dt.datetime | None = None) -> DataFrame:
-    return data_document(cube_of(spark, src), _stamp(refreshed_at))
+    return data_document(shared_cube(spark, src), _stamp(refreshed_at))
 
 
 def dashboard_groupings_document(spark: SparkSession, src: Source) -> DataFrame:
-    return groupings_document(cube_of(spark, src))
+    return groupings_document(shared_cube(spark, src))
 
 
 def dashboard_refresh(
@@ -176,7 +181,7 @@ def dashboard_refresh(
     ``src``. The cube is checkpointed to the shared folder, which fixes the read
     both documents use and cuts the lineage before the single-row assembly.
     """
-    cube = cube_of(spark, src, counts_path, counts_format).checkpoint(eager=True)
+    cube = shared_cube(spark, src, counts_path, counts_format)
     stamp = _stamp(refreshed_at)
     datos = data_document(cube, stamp)
     agrupaciones = groupings_document(cube)

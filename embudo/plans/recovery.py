@@ -15,7 +15,7 @@ from embudo.config import DEFAULT_CYCLES, OUT_OF_ZONE_STATE, QUALIFIED_STATES, C
 from embudo.operators import assignments as asg
 from embudo.operators import history as hist
 from embudo.operators import recovery as rec
-from embudo.session import checkpoint_root, new_work_dir
+from embudo.session import checkpoint_root, materialize, new_work_dir
 from embudo.sources.publish import publish_snapshot, read_published
 from embudo.sources.tables import Source, read_table, scan_deals, scan_leads
 
@@ -94,12 +94,17 @@ def recovered_lead_attributes(spark: SparkSession, src: Source, *, start: dt.dat
     return rec.recovered_lead_attributes(recovered, scan_leads(spark, src))
 
 
+def cohort_attributes(spark: SparkSession, src: Source, *, start: dt.date, end: dt.date, **kw) -> DataFrame:
+    """Recovered lead attributes computed once, for audits that read the cohort several times."""
+    return materialize(recovered_lead_attributes(spark, src, start=start, end=end, **kw))
+
+
 def recovered_by_state(spark: SparkSession, src: Source, *, start: dt.date, end: dt.date, **kw) -> DataFrame:
-    return rec.recovered_by_state(recovered_lead_attributes(spark, src, start=start, end=end, **kw))
+    return rec.recovered_by_state(cohort_attributes(spark, src, start=start, end=end, **kw))
 
 
 def area_lift(spark: SparkSession, src: Source, *, start: dt.date, end: dt.date, **kw) -> DataFrame:
-    attrs = recovered_lead_attributes(spark, src, start=start, end=end, **kw)
+    attrs = cohort_attributes(spark, src, start=start, end=end, **kw)
     return rec.area_lift(attrs, scan_leads(spark, src))
 
 
@@ -112,27 +117,27 @@ def _mart(spark: SparkSession, src: Source) -> DataFrame:
 
 
 def assignment_coverage(spark: SparkSession, src: Source, *, start: dt.date, end: dt.date, **kw) -> DataFrame:
-    attrs = recovered_lead_attributes(spark, src, start=start, end=end, **kw)
+    attrs = cohort_attributes(spark, src, start=start, end=end, **kw)
     return rec.assignment_coverage(attrs, scan_deals(spark, src), _events(spark, src))
 
 
 def assignment_timing(spark: SparkSession, src: Source, *, start: dt.date, end: dt.date, **kw) -> DataFrame:
-    attrs = recovered_lead_attributes(spark, src, start=start, end=end, **kw)
+    attrs = cohort_attributes(spark, src, start=start, end=end, **kw)
     return rec.assignment_timing(attrs, _mart(spark, src))
 
 
 def orphan_leads(spark: SparkSession, src: Source, *, start: dt.date, end: dt.date, **kw) -> DataFrame:
-    attrs = recovered_lead_attributes(spark, src, start=start, end=end, **kw)
+    attrs = cohort_attributes(spark, src, start=start, end=end, **kw)
     return rec.orphan_leads(attrs, scan_deals(spark, src))
 
 
 def verified_assignments(spark: SparkSession, src: Source, *, start: dt.date, end: dt.date, **kw) -> DataFrame:
-    attrs = recovered_lead_attributes(spark, src, start=start, end=end, **kw)
+    attrs = cohort_attributes(spark, src, start=start, end=end, **kw)
     return rec.verified_assignments(attrs, scan_deals(spark, src), _events(spark, src))
 
 
 def missing_from_mart(spark: SparkSession, src: Source, *, start: dt.date, end: dt.date, **kw) -> DataFrame:
-    attrs = recovered_lead_attributes(spark, src, start=start, end=end, **kw)
+    attrs = cohort_attributes(spark, src, start=start, end=end, **kw)
     return rec.missing_from_mart(attrs, _mart(spark, src), _events(spark, src))
 
 
@@ -141,7 +146,7 @@ def state_owner_mismatch(spark: SparkSession, src: Source, out_of_zone: int = OU
 
 
 def recovery_mix_by_area(spark: SparkSession, src: Source, *, start: dt.date, end: dt.date, **kw) -> DataFrame:
-    net = net_recoveries(spark, src, start=start, end=end, **kw)
+    net = materialize(net_recoveries(spark, src, start=start, end=end, **kw))
     return rec.recovery_mix_by_area(net, scan_leads(spark, src))
 
 
@@ -157,7 +162,7 @@ def recovery_audit(
 ) -> DataFrame:
     """The whole diagnosis in one table, written as a new version of the audit table
     (by default under the shared checkpoint folder) and read back."""
-    net = net_recoveries(spark, src, start=start, end=end, out_of_zone=out_of_zone, qualified=qualified)
+    net = materialize(net_recoveries(spark, src, start=start, end=end, out_of_zone=out_of_zone, qualified=qualified))
     audit = rec.recovery_audit(net, scan_leads(spark, src), scan_deals(spark, src), _events(spark, src), _mart(spark, src))
     path = write_to or f"{checkpoint_root(spark)}/embudo/published/recovery_audit"
     version = publish_snapshot(audit, path)

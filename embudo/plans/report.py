@@ -18,7 +18,7 @@ from embudo.functions.columns import cycle_label_or_null, ntz, report_pct
 from embudo.operators import audit, enrich, report
 from embudo.sources.publish import publish_snapshot, read_published, write_csv_export
 from embudo.sources.tables import Source, scan_campaigns, scan_deals, scan_leads
-from embudo.session import checkpoint_root
+from embudo.session import checkpoint_root, materialize
 
 
 def _tables(spark: SparkSession, src: Source) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -60,7 +60,7 @@ def anti_funnel_report(
 ) -> DataFrame:
     """The four-section report; with ``publish`` it replaces the published table and
     returns what was published."""
-    result = report.anti_funnel_report(segment_counts(spark, src, as_of, whole_days))
+    result = report.anti_funnel_report(materialize(segment_counts(spark, src, as_of, whole_days)))
     if not publish and publish_to is None:
         return result
     name = "anti_funnel_report_whole_days" if whole_days else "anti_funnel_report"
@@ -147,7 +147,9 @@ def period_preset_summary(
     leads, campaigns, deals = _tables(spark, src)
     keep = enrich.created_between("fecha_creacion", lo, hi, whole_days=True)
     rows = enrich.enriched_leads(leads, campaigns, deals, keep=keep)
-    daily = rows.groupBy(F.col("fecha_creacion").alias("dia"), "estado_categorizado").agg(F.count(F.lit(1)).alias("n"))
+    daily = materialize(
+        rows.groupBy(F.col("fecha_creacion").alias("dia"), "estado_categorizado").agg(F.count(F.lit(1)).alias("n"))
+    )
     parts = []
     for name, start, end in presets:
         totals = report.totals_between(daily, start, end)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution (coalescing small
 # shuffle partitions, splitting skewed join partitions) and UTC wall-clock.
@@ -47,3 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/embudo/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage (a reliable checkpoint in the shared folder).
+
+    Used where several parts of a job read the same intermediate result: without it
+    each part would rescan and rejoin the inputs, because the parts push different
+    filters down and no longer share a plan.
+    """
+    return df.checkpoint(eager=True)

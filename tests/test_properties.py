@@ -153,12 +153,16 @@ def test_publish_replaces_as_a_whole(spark, scratch):
 
 
 def test_report_plan_shape(spark, sf001):
-    df = report.anti_funnel_report(spark, sf001, as_of=AS_OF)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    # Long enough that the scan's whole pushed-filter list is printed.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    counts = report.segment_counts(spark, sf001, as_of=AS_OF)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    explain = df._jdf.queryExecution().toString()
-    assert "PushedFilters: [IsNotNull(fecha_creacion), GreaterThanOrEqual(fecha_creacion" in explain or "fecha_creacion" in explain
+    assert "BroadcastHashJoin" in plan
+    assert "GreaterThanOrEqual(fecha_creacion,2026-06-22T00:00)" in plan
+    assert "In(fuente, [Broker,Comercial,Estudio Inmueble,Lead Forms,Propiedades,WEB])" in plan
+    full = report.anti_funnel_report(spark, sf001, as_of=AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in full and "ArrowEvalPython" not in full
 
 
 @pytest.mark.parametrize("name", ["leads", "state_history"])
