@@ -48,6 +48,13 @@ QUALIFIED_STATES: tuple[int, ...] = (20, 63)
 # Name of the first-assignment event in the funnel event log (exact text).
 FIRST_ASSIGNMENT_EVENT = "Primer asignacion"
 
+# Name of the reassignment event in the funnel event log (exact text).
+REASSIGNMENT_EVENT = "Reasignacion"
+
+# Current state names that send a lead to pricing rather than to assignment: no
+# initial pricing, and no comparable properties to price against.
+PRICING_STATES: tuple[str, ...] = ("Sin pricing inicial", "Sin datos para comparar")
+
 
 @dataclass(frozen=True)
 class StateTaxonomy:

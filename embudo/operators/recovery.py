@@ -15,7 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from embudo.config import DEFAULT_CYCLES, FIRST_ASSIGNMENT_EVENT, OUT_OF_ZONE_STATE, QUALIFIED_STATES, Cycle
+from embudo.config import (
+    DEFAULT_CYCLES,
+    FIRST_ASSIGNMENT_EVENT,
+    OUT_OF_ZONE_STATE,
+    PRICING_STATES,
+    QUALIFIED_STATES,
+    REASSIGNMENT_EVENT,
+    Cycle,
+)
 from embudo.functions.columns import cycle_label_or_null, ntz, report_pct
 from embudo.operators.history import DEAL_KEYS, with_previous, with_state
 
@@ -93,13 +101,25 @@ def net_recoveries(
     qualified: Sequence[int] = QUALIFIED_STATES,
 ) -> DataFrame:
     """Recoveries marked 'requalification' when the deal had qualified before, else 'net_new'."""
+    detail = recoveries_detail(history, start, end, out_of_zone, qualified)
+    return detail.select(*DEAL_KEYS, "recovered_at", "tipo")
+
+
+def recoveries_detail(
+    history: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    out_of_zone: int = OUT_OF_ZONE_STATE,
+    qualified: Sequence[int] = QUALIFIED_STATES,
+) -> DataFrame:
+    """Recovered deals with the deal's first qualified instant and the recovery type."""
     rec = recovered_leads(history, start, end, out_of_zone, qualified)
     before = first_qualified(with_state(history), qualified)
     out = rec.join(before, DEAL_KEYS, "left")
     tipo = F.when(F.col("first_qualified_at") < F.col("recovered_at"), F.lit("requalification")).otherwise(
         F.lit("net_new")
     )
-    return out.select(*DEAL_KEYS, "recovered_at", tipo.alias("tipo"))
+    return out.select(*DEAL_KEYS, "recovered_at", "first_qualified_at", tipo.alias("tipo"))
 
 
 def reactivation_episodes(
@@ -400,3 +420,60 @@ def recovery_audit(
         "dia_mart",
         timing_class(F.col("dia_mart"), F.col("recovered_at")).alias("timing"),
     )
+
+
+def requalification_gap(detail: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per area, the requalified recoveries and the whole days between each deal's
+    first qualification and its recovery (mean, exact median, range).
+
+    A long gap means the zone reopening re-typed a lead that had already gone
+    through the funnel, rather than offering a new one. The median is exact: its
+    buffer holds one count per distinct gap in days, not one entry per lead.
+    """
+    req = detail.where(F.col("tipo") == "requalification").select(
+        *DEAL_KEYS,
+        "recovered_at",
+        F.datediff(F.to_date("recovered_at"), F.to_date("first_qualified_at")).alias("dias"),
+    )
+    attrs = recovered_lead_attributes(req.select(*DEAL_KEYS, "recovered_at"), leads)
+    rows = attrs.join(req.select(*DEAL_KEYS, "dias"), DEAL_KEYS, "inner")
+    return rows.groupBy("area_metropolitana").agg(
+        F.count_distinct("nid").alias("recalificados"),
+        F.avg("dias").alias("dias_medio"),
+        F.median("dias").alias("dias_mediana"),
+        F.min("dias").alias("dias_min"),
+        F.max("dias").alias("dias_max"),
+    )
+
+
+def pricing_followup(attributes: DataFrame, states: Sequence[str] = PRICING_STATES) -> DataFrame:
+    """Per area of the cohort, how many recovered leads sit in a pricing state.
+
+    Those leads need pricing (a newly opened zone has no comparables), not an
+    owner, so they are not an assignment failure.
+    """
+    ids = attributes.select("nid", "area_metropolitana", "estado").distinct()
+    per = ids.groupBy("area_metropolitana").agg(
+        F.count(F.lit(1)).alias("recuperados"),
+        F.count_if(F.col("estado").isin(*states)).alias("en_pricing"),
+    )
+    return per.select("area_metropolitana", "recuperados", "en_pricing", report_pct("en_pricing", "recuperados").alias("pct_pricing"))
+
+
+def reassignment_after_recovery(attributes: DataFrame, events: DataFrame, name: str = REASSIGNMENT_EVENT) -> DataFrame:
+    """Recovered rows whose lead has a reassignment event strictly after the recovery:
+    the lead really changed hands, rather than only changing state.
+
+    Events delivered twice count once (same ``event_id``).
+    """
+    members = attributes.select("deal_id", "nid", "recovered_at").distinct()
+    moves = (
+        events.where(F.col("nid").isNotNull() & (F.col("event_name") == name))
+        .select("nid", "event_id", "event_at")
+        .join(members.select("nid"), "nid", "left_semi")
+    )
+    after = members.join(moves, "nid", "inner").where(F.col("event_at") > F.col("recovered_at"))
+    return after.groupBy("deal_id", "nid", "recovered_at").agg(
+        F.count_distinct("event_id").alias("reasignaciones"),
+        F.min("event_at").alias("primera_reasignacion"),
+    )

@@ -94,6 +94,11 @@ def source_breakdown(counts: DataFrame) -> DataFrame:
     return _sectioned(counts, SOURCE_KEYS)
 
 
+def source_trend(counts: DataFrame) -> DataFrame:
+    """Measures per cycle, source and channel; ``counts`` carries a ``ciclo`` key."""
+    return _sectioned(counts, ["ciclo", *SOURCE_KEYS])
+
+
 def granular_breakdown(counts: DataFrame) -> DataFrame:
     """Measures per source, channel, platform and campaign."""
     return _sectioned(counts, SEGMENT_KEYS)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from embudo.config import DEFAULT_CYCLES, OUT_OF_ZONE_STATE, QUALIFIED_STATES, Cycle
+from embudo.config import DEFAULT_CYCLES, OUT_OF_ZONE_STATE, PRICING_STATES, QUALIFIED_STATES, Cycle
 from embudo.operators import assignments as asg
 from embudo.operators import history as hist
 from embudo.operators import recovery as rec
@@ -150,6 +150,37 @@ def recovery_mix_by_area(spark: SparkSession, src: Source, *, start: dt.date, en
     return rec.recovery_mix_by_area(net, scan_leads(spark, src))
 
 
+def requalification_gap(
+    spark: SparkSession,
+    src: Source,
+    *,
+    start: dt.date,
+    end: dt.date,
+    out_of_zone: int = OUT_OF_ZONE_STATE,
+    qualified: Sequence[int] = QUALIFIED_STATES,
+) -> DataFrame:
+    detail = rec.recoveries_detail(histories(spark, src), start, end, out_of_zone, qualified)
+    return rec.requalification_gap(detail, scan_leads(spark, src))
+
+
+def pricing_followup(
+    spark: SparkSession,
+    src: Source,
+    *,
+    start: dt.date,
+    end: dt.date,
+    states: Sequence[str] = PRICING_STATES,
+    **kw,
+) -> DataFrame:
+    attrs = cohort_attributes(spark, src, start=start, end=end, **kw)
+    return rec.pricing_followup(attrs, states)
+
+
+def reassignment_after_recovery(spark: SparkSession, src: Source, *, start: dt.date, end: dt.date, **kw) -> DataFrame:
+    attrs = cohort_attributes(spark, src, start=start, end=end, **kw)
+    return rec.reassignment_after_recovery(attrs, _events(spark, src))
+
+
 def recovery_audit(
     spark: SparkSession,
     src: Source,

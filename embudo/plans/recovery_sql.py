@@ -242,3 +242,36 @@ WEEKLY_FIRST_ASSIGNMENTS_SQL = """
 SELECT CAST(date_trunc('week', dia) AS DATE) AS semana, CAST(count(*) AS BIGINT) AS asignaciones
 FROM first_assignments GROUP BY 1
 """
+
+
+def requalification_gap_sql(start: dt.date, end: dt.date) -> str:
+    return f"""WITH {_recovered(start, end)},
+fq AS (SELECT deal_id, business_line, min(changed_at) AS at FROM h WHERE state_id IN (20, 63) GROUP BY ALL),
+g AS (
+  SELECT a.area_metropolitana, a.nid, CAST(a.recovered_at AS DATE) - CAST(fq.at AS DATE) AS dias
+  FROM attrs AS a JOIN net AS n USING (deal_id, business_line) JOIN fq USING (deal_id, business_line)
+  WHERE n.tipo = 'requalification'
+)
+SELECT area_metropolitana, CAST(count(DISTINCT nid) AS BIGINT) AS recalificados, avg(dias) AS dias_medio,
+       CAST(median(dias) AS DOUBLE) AS dias_mediana, min(dias) AS dias_min, max(dias) AS dias_max
+FROM g GROUP BY area_metropolitana"""
+
+
+def pricing_followup_sql(start: dt.date, end: dt.date) -> str:
+    return f"""WITH {_recovered(start, end)},
+c AS (SELECT DISTINCT nid, area_metropolitana, estado FROM attrs),
+k AS (SELECT area_metropolitana, count(*) AS n,
+             count(*) FILTER (WHERE estado IN ('Sin pricing inicial', 'Sin datos para comparar')) AS p
+      FROM c GROUP BY area_metropolitana)
+SELECT area_metropolitana, CAST(n AS BIGINT) AS recuperados, CAST(p AS BIGINT) AS en_pricing,
+       CAST((20000 * p + n) // (2 * n) AS DOUBLE) / 100 AS pct_pricing
+FROM k"""
+
+
+def reassignment_after_recovery_sql(start: dt.date, end: dt.date) -> str:
+    return f"""WITH {_recovered(start, end)},
+m AS (SELECT DISTINCT deal_id, nid, recovered_at FROM attrs)
+SELECT m.deal_id, m.nid, m.recovered_at, CAST(count(DISTINCT e.event_id) AS BIGINT) AS reasignaciones,
+       min(e.event_at) AS primera_reasignacion
+FROM m JOIN funnel_events AS e ON e.nid = m.nid AND e.event_name = 'Reasignacion' AND e.event_at > m.recovered_at
+GROUP BY m.deal_id, m.nid, m.recovered_at"""

@@ -216,17 +216,28 @@ def rolling_executive_summary(
     )
 
 
-def cycle_source_summary(spark: SparkSession, src: Source, cycles: Sequence[Cycle] = DEFAULT_CYCLES) -> DataFrame:
-    """Outcomes per business cycle and source over the cycle calendar (whole days)."""
+def cycle_rows(spark: SparkSession, src: Source, cycles: Sequence[Cycle] = DEFAULT_CYCLES) -> DataFrame:
+    """Classified rows created in the cycle calendar (whole days), tagged with their cycle."""
     leads, campaigns, deals = _tables(spark, src)
     start, end = min(c.start for c in cycles), max(c.end for c in cycles)
     keep = enrich.created_between("fecha_creacion", start, end, whole_days=True)
     rows = enrich.enriched_leads(leads, campaigns, deals, keep=keep)
-    rows = rows.withColumn("ciclo", cycle_label_or_null("fecha_creacion", cycles)).where(F.col("ciclo").isNotNull())
-    out = report.outcome_breakdown(rows, ["ciclo", "fuente"], with_pending=False)
+    return rows.withColumn("ciclo", cycle_label_or_null("fecha_creacion", cycles)).where(F.col("ciclo").isNotNull())
+
+
+def cycle_source_summary(spark: SparkSession, src: Source, cycles: Sequence[Cycle] = DEFAULT_CYCLES) -> DataFrame:
+    """Outcomes per business cycle and source over the cycle calendar (whole days)."""
+    out = report.outcome_breakdown(cycle_rows(spark, src, cycles), ["ciclo", "fuente"], with_pending=False)
     return out.select("ciclo", "fuente", "creados", "calificados", "rechazados", "pct_calificados")
 
 
+def source_channel_trend(spark: SparkSession, src: Source, cycles: Sequence[Cycle] = DEFAULT_CYCLES) -> DataFrame:
+    """The report's source x channel measures per business cycle, so a channel's
+    qualification rate and main rejection reason can be followed cycle by cycle."""
+    counts = report.segment_counts(cycle_rows(spark, src, cycles), extra_keys=["ciclo"])
+    return report.source_trend(counts)
+
+
 def lead_daily_counts(spark: SparkSession, src: Source, export_to: str | None = None) -> DataFrame:
     """Classified rows of every creation date counted in the daily-counts layout.
 

@@ -174,6 +174,27 @@ GROUP BY cy.ciclo, c.fuente
     return report_sql(select, None)
 
 
+def source_channel_trend_sql(cycles) -> str:
+    values = ", ".join(f"('{c.label}', DATE '{c.start}', DATE '{c.end}')" for c in cycles)
+    select = f"""
+, cy(ciclo, lo, hi) AS (VALUES {values}),
+pr AS (
+  SELECT cy.ciclo, c.fuente, c.mkt_channel_medium, c.razon_rechazo, count(*) AS cnt,
+         count(*) FILTER (WHERE c.estado_categorizado = 'Calificado') AS calif,
+         count(*) FILTER (WHERE c.estado_categorizado = 'Rechazado') AS rej
+  FROM classified AS c JOIN cy ON c.fecha_creacion BETWEEN cy.lo AND cy.hi
+  GROUP BY ALL
+)
+SELECT ciclo, fuente, mkt_channel_medium,
+       CAST(sum(cnt) AS BIGINT) AS creados, CAST(sum(calif) AS BIGINT) AS calificados,
+       CAST(sum(rej) AS BIGINT) AS rechazados,
+       CAST((20000 * sum(calif) + sum(cnt)) // (2 * sum(cnt)) AS DOUBLE) / 100 AS pct_calificados,
+       arg_min(razon_rechazo, (rej = 0, -cnt, razon_rechazo)) FILTER (WHERE razon_rechazo IS NOT NULL) AS top_razon_rechazo
+FROM pr GROUP BY ciclo, fuente, mkt_channel_medium
+"""
+    return report_sql(select, None)
+
+
 LEAD_DAILY_COUNTS_SQL = """
 SELECT strftime(created_raw, '%Y-%m-%d') AS fecha_creacion, fuente, mkt_channel_medium AS canal,
        razon_rechazo AS estado_especifico, CAST(count(*) AS BIGINT) AS cantidad

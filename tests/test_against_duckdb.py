@@ -48,6 +48,7 @@ CASES = {
         report_sql.period_preset_summary_sql(report.preset_bounds(AS_OF, CUSTOM)),
     ),
     "cycle_source_summary": (report.cycle_source_summary, report_sql.cycle_source_summary_sql(DEFAULT_CYCLES)),
+    "source_channel_trend": (report.source_channel_trend, report_sql.source_channel_trend_sql(DEFAULT_CYCLES)),
     "lead_daily_counts": (report.lead_daily_counts, report_sql.report_sql(report_sql.LEAD_DAILY_COUNTS_SQL, None)),
     "unregistered_campaigns": (report.unregistered_campaigns, report_sql.UNREGISTERED_CAMPAIGNS_SQL),
     "campaign_registration_conflicts": (report.campaign_registration_conflicts, report_sql.CAMPAIGN_REGISTRATION_CONFLICTS_SQL),
@@ -91,6 +92,12 @@ CASES = {
     "recoveries_by_cycle": (recovery.recoveries_by_cycle, recovery_sql.recoveries_by_cycle_sql(DEFAULT_CYCLES)),
     "recovery_mix_by_area": (partial(recovery.recovery_mix_by_area, **W), recovery_sql.recovery_mix_by_area_sql(START, END)),
     "recovery_audit": (partial(recovery.recovery_audit, **W), recovery_sql.recovery_audit_sql(START, END)),
+    "requalification_gap": (partial(recovery.requalification_gap, **W), recovery_sql.requalification_gap_sql(START, END)),
+    "pricing_followup": (partial(recovery.pricing_followup, **W), recovery_sql.pricing_followup_sql(START, END)),
+    "reassignment_after_recovery": (
+        partial(recovery.reassignment_after_recovery, **W),
+        recovery_sql.reassignment_after_recovery_sql(START, END),
+    ),
     "first_assignment_mart": (recovery.first_assignment_mart, recovery_sql.FIRST_ASSIGNMENT_MART_SQL),
     "first_assignment_stream": (mart_stream.first_assignment_stream, recovery_sql.FIRST_ASSIGNMENT_MART_SQL),
     "first_assignment_mart_upsert": (recovery.first_assignment_mart_upsert, recovery_sql.FIRST_ASSIGNMENT_MART_UPSERT_SQL),

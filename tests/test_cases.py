@@ -282,3 +282,79 @@ def test_case_c_cycles_and_transitions(spark, case_c):
     assert cycles["C29 (07-15 → 07-21)"] == (1, 1)
     trans = {(r.desde, r.hacia): r.transiciones for r in recovery.state_transition_counts(spark, case_c).collect()}
     assert trans[(3, 20)] == 5 and trans[(20, 3)] == 3
+
+
+# --- Case D: follow-up of the recovered cohort -------------------------------------
+
+
+@pytest.fixture(scope="module")
+def case_d(spark):
+    histories = {
+        11: [(20, T(2026, 3, 1)), (3, T(2026, 5, 1)), (20, T(2026, 7, 10, 10))],
+        12: [(63, T(2026, 4, 10)), (3, T(2026, 6, 1)), (63, T(2026, 7, 12))],
+        13: [(3, T(2026, 5, 1)), (20, T(2026, 7, 15))],
+        14: [(20, T(2026, 7, 1, 23)), (3, T(2026, 7, 5)), (20, T(2026, 7, 9, 1))],
+    }
+    hist_rows = [
+        (i, deal, state, at, at)
+        for i, (deal, state, at) in enumerate(((d, s, a) for d, ch in histories.items() for s, a in ch), start=1)
+    ]
+    states = {11: "No gestionado", 12: "Sin pricing inicial", 13: "Sin pricing inicial", 14: "Sin datos para comparar"}
+    leads = [
+        (deal + 90, deal, T(2026, 1, 1), None, "WEB", None if deal == 14 else "Q", 20, states[deal], None)
+        for deal in histories
+    ]
+    # An exact copy of a lead row changes nothing.
+    leads.append(leads[1])
+    events = [
+        (1, 101, "Reasignacion", T(2026, 7, 11), T(2026, 7, 11)),
+        (1, 101, "Reasignacion", T(2026, 7, 11), T(2026, 7, 11)),
+        (2, 101, "Reasignacion", T(2026, 7, 12), T(2026, 7, 12)),
+        # Same instant as the recovery: not after it.
+        (3, 102, "Reasignacion", T(2026, 7, 12), T(2026, 7, 12)),
+        # Another spelling, an earlier event, no lead, another event name.
+        (4, 103, "Reasignacion ", T(2026, 7, 20), T(2026, 7, 20)),
+        (5, 104, "Reasignacion", T(2026, 7, 1), T(2026, 7, 1)),
+        (6, None, "Reasignacion", T(2026, 7, 20), T(2026, 7, 20)),
+        (7, 104, "Contacto", T(2026, 7, 20), T(2026, 7, 20)),
+    ]
+    return {
+        "state_history": frame(spark, "state_history", hist_rows),
+        "state_history_realty": frame(spark, "state_history_realty", []),
+        "leads": frame(spark, "leads", leads),
+        "deals": frame(spark, "deals", [(101, "Abierto", 1)]),
+        "funnel_events": frame(spark, "funnel_events", events),
+        "first_assignments": frame(spark, "first_assignments", [(101, D(2026, 3, 2))]),
+    }
+
+
+def test_case_d_requalification_gap(spark, case_d):
+    got = {tuple(r)[0]: tuple(r)[1:] for r in recovery.requalification_gap(spark, case_d, **WINDOW).collect()}
+    # Deal 11: March 1 to July 10; deal 12: April 10 to July 12; deal 14: July 1 to July 9
+    # (whole days, the time of day is ignored). Deal 13 qualified for the first time.
+    assert got == {"Q": (2, 112.0, 112.0, 93, 131), None: (1, 8.0, 8.0, 8, 8)}
+
+
+def test_case_d_pricing_followup(spark, case_d):
+    got = {tuple(r)[0]: tuple(r)[1:] for r in recovery.pricing_followup(spark, case_d, **WINDOW).collect()}
+    assert got == {"Q": (3, 2, 66.67), None: (1, 1, 100.0)}
+
+
+def test_case_d_reassignment_after_recovery(spark, case_d):
+    got = [tuple(r) for r in recovery.reassignment_after_recovery(spark, case_d, **WINDOW).collect()]
+    assert got == [(11, 101, T(2026, 7, 10, 10), 2, T(2026, 7, 11))]
+
+
+def test_source_channel_trend_rolls_up_to_cycle_summary(spark, sf001):
+    trend = report.source_channel_trend(spark, sf001)
+    rolled = {
+        (r.ciclo, r.fuente): (r.creados, r.calificados, r.rechazados)
+        for r in trend.groupBy("ciclo", "fuente").sum("creados", "calificados", "rechazados")
+        .toDF("ciclo", "fuente", "creados", "calificados", "rechazados")
+        .collect()
+    }
+    summary = {
+        (r.ciclo, r.fuente): (r.creados, r.calificados, r.rechazados)
+        for r in report.cycle_source_summary(spark, sf001).collect()
+    }
+    assert rolled == summary and len(summary) > 0
