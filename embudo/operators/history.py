@@ -46,7 +46,7 @@ def with_previous(
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
-    day: Column | None = None,
+    day: Column | str | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of
     the same ``keys``, in ``order`` (which must be unique within the keys and start
@@ -57,11 +57,17 @@ def with_previous(
     where the row before a day's first row is the previous day's last one. A large
     deal thus contributes at most two rows per day to the per-deal window, and
     the two parts are stacked rather than joined.
+
+    ``day`` may name a column that already holds the bucket, so a caller that has
+    partitioned by (keys, day) keeps that partitioning.
     """
     keys, order, carry = list(keys), list(order), list(carry)
-    day = F.to_date(F.col(order[0])) if day is None else day
+    if isinstance(day, str):
+        df = df.withColumnRenamed(day, "_day") if day != "_day" else df
+    else:
+        df = df.withColumn("_day", F.to_date(F.col(order[0])) if day is None else day)
     in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
-    rows = df.withColumn("_day", day).withColumns(
+    rows = df.withColumns(
         {
             **{f"prev_{c}": F.lag(c).over(in_day) for c in carry},
             "_first": F.lag(F.lit(1)).over(in_day).isNull(),
@@ -81,9 +87,12 @@ def with_previous(
 def transition_counts(history: DataFrame) -> DataFrame:
     """Consecutive state pairs per deal (ordered by time, then row id), counted per
     business line: transitions and distinct deals."""
-    rows = with_state(history).dropDuplicates(["business_line", "history_id"])
-    rows = rows.select(*DEAL_KEYS, "history_id", "changed_at", "state_id")
-    paired = with_previous(rows, DEAL_KEYS, ["changed_at", "history_id"], ["state_id"])
+    rows = with_state(history).select(*DEAL_KEYS, "history_id", "changed_at", "state_id")
+    # Repeated rows are exact copies. Dropping them inside the (deal, day)
+    # partitioning that the previous-row window needs anyway shuffles the history
+    # once instead of twice.
+    rows = rows.withColumn("_day", F.to_date("changed_at")).repartition(*DEAL_KEYS, "_day").dropDuplicates()
+    paired = with_previous(rows, DEAL_KEYS, ["changed_at", "history_id"], ["state_id"], day="_day")
     pairs = paired.where(F.col("prev_state_id").isNotNull())
     return pairs.groupBy("business_line", F.col("prev_state_id").alias("desde"), F.col("state_id").alias("hacia")).agg(
         F.count(F.lit(1)).alias("transiciones"),
