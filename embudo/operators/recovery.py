@@ -24,7 +24,7 @@ from embudo.config import (
     REASSIGNMENT_EVENT,
     Cycle,
 )
-from embudo.functions.columns import cycle_label_or_null, ntz, report_pct
+from embudo.functions.columns import cycle_label_or_null, ntz, report_pct, week_start
 from embudo.operators.history import DEAL_KEYS, with_previous, with_state
 
 
@@ -477,3 +477,42 @@ def reassignment_after_recovery(attributes: DataFrame, events: DataFrame, name:
         F.count_distinct("event_id").alias("reasignaciones"),
         F.min("event_at").alias("primera_reasignacion"),
     )
+
+
+def weekly_reactivations(
+    history: DataFrame,
+    leads: DataFrame,
+    mart: DataFrame,
+    out_of_zone: int = OUT_OF_ZONE_STATE,
+    qualified: Sequence[int] = QUALIFIED_STATES,
+) -> DataFrame:
+    """Per week (Monday) of the whole history, the leads recovered that week split
+    by their first-assignment mart date: 'reactivaciones' were already assigned
+    before the recovery day, so the one-row-per-lead mart shows nothing new;
+    'nuevas' got their first assignment on or after it; 'sin_mart' have no row.
+
+    A deal's recovery in a week is its earliest qualified row of the week after its
+    first out-of-zone row, found without gathering a deal's rows in one task.
+    """
+    h = with_state(history)
+    q = h.where(F.col("state_id").isin(*qualified)).select(
+        *DEAL_KEYS, "changed_at", week_start(F.to_date("changed_at")).alias("semana")
+    )
+    rec = earliest_after(q, first_zone(h, out_of_zone), group=["semana"])
+    ids = leads.where(F.col("id_negocio").isNotNull()).select("nid", "id_negocio").distinct()
+    rows = rec.join(ids, rec["deal_id"] == ids["id_negocio"], "inner").join(mart.select("nid", "dia"), "nid", "left")
+    classes = rows.select("semana", "nid", timing_class(F.col("dia"), F.col("changed_at")).alias("clase")).distinct()
+    per = classes.groupBy("semana").agg(
+        F.count_distinct("nid").alias("recuperados"),
+        F.count_if(F.col("clase") == "previa").alias("reactivaciones"),
+        F.count_if(F.col("clase") == "nueva").alias("nuevas"),
+        F.count_if(F.col("clase") == "sin_mart").alias("sin_mart"),
+    )
+    return per.select(
+        "semana",
+        "recuperados",
+        "reactivaciones",
+        "nuevas",
+        "sin_mart",
+        report_pct("reactivaciones", "recuperados").alias("pct_reactivaciones"),
+    )

@@ -181,6 +181,15 @@ def reassignment_after_recovery(spark: SparkSession, src: Source, *, start: dt.d
     return rec.reassignment_after_recovery(attrs, _events(spark, src))
 
 
+def weekly_reactivations(
+    spark: SparkSession,
+    src: Source,
+    out_of_zone: int = OUT_OF_ZONE_STATE,
+    qualified: Sequence[int] = QUALIFIED_STATES,
+) -> DataFrame:
+    return rec.weekly_reactivations(histories(spark, src), scan_leads(spark, src), _mart(spark, src), out_of_zone, qualified)
+
+
 def recovery_audit(
     spark: SparkSession,
     src: Source,

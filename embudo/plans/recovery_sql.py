@@ -275,3 +275,26 @@ SELECT m.deal_id, m.nid, m.recovered_at, CAST(count(DISTINCT e.event_id) AS BIGI
        min(e.event_at) AS primera_reasignacion
 FROM m JOIN funnel_events AS e ON e.nid = m.nid AND e.event_name = 'Reasignacion' AND e.event_at > m.recovered_at
 GROUP BY m.deal_id, m.nid, m.recovered_at"""
+
+
+WEEKLY_REACTIVATIONS_SQL = f"""WITH {_history()},
+z AS (SELECT deal_id, business_line, min(changed_at) AS zone_at FROM h WHERE state_id = 3 GROUP BY ALL),
+q AS (
+  SELECT h.deal_id, h.business_line, CAST(date_trunc('week', h.changed_at) AS DATE) AS semana, min(h.changed_at) AS at
+  FROM h JOIN z USING (deal_id, business_line)
+  WHERE h.state_id IN (20, 63) AND h.changed_at > z.zone_at
+  GROUP BY ALL
+),
+k AS (
+  SELECT DISTINCT q.semana, l.nid,
+         CASE WHEN m.dia IS NULL THEN 'sin_mart' WHEN m.dia < CAST(q.at AS DATE) THEN 'previa' ELSE 'nueva' END AS clase
+  FROM q JOIN (SELECT DISTINCT nid, id_negocio FROM leads) AS l ON l.id_negocio = q.deal_id
+  LEFT JOIN first_assignments AS m ON m.nid = l.nid
+)
+SELECT semana, CAST(count(DISTINCT nid) AS BIGINT) AS recuperados,
+       CAST(count(*) FILTER (WHERE clase = 'previa') AS BIGINT) AS reactivaciones,
+       CAST(count(*) FILTER (WHERE clase = 'nueva') AS BIGINT) AS nuevas,
+       CAST(count(*) FILTER (WHERE clase = 'sin_mart') AS BIGINT) AS sin_mart,
+       CAST((20000 * count(*) FILTER (WHERE clase = 'previa') + count(DISTINCT nid)) // (2 * count(DISTINCT nid)) AS DOUBLE)
+         / 100 AS pct_reactivaciones
+FROM k GROUP BY semana"""

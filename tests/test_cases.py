@@ -284,6 +284,19 @@ def test_case_c_cycles_and_transitions(spark, case_c):
     assert trans[(3, 20)] == 5 and trans[(20, 3)] == 3
 
 
+def test_case_c_weekly_reactivations(spark, case_c):
+    got = {r.semana: tuple(r)[1:] for r in recovery.weekly_reactivations(spark, case_c).collect()}
+    # Deal 5 recovers on Sunday 1 February and enters the mart that same day. In the
+    # week of Monday 6 July, deal 1 was assigned in April (a re-activation), deal 2
+    # enters the mart the next day, and deals 3 and 8 have no mart row. Deal 8
+    # recovers again the following week; deal 6's tie at one instant never counts.
+    assert got == {
+        D(2026, 1, 26): (1, 0, 1, 0, 0.0),
+        D(2026, 7, 6): (4, 1, 1, 2, 25.0),
+        D(2026, 7, 13): (1, 0, 0, 1, 0.0),
+    }
+
+
 # --- Case D: follow-up of the recovered cohort -------------------------------------
 
 
