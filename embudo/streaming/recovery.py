@@ -21,6 +21,7 @@ import datetime as dt
 import sys
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,36 +73,37 @@ def from_wall_micros(us: Column) -> Column:
     return F.timestamp_add("MICROSECOND", us, _epoch())
 
 
-def advance(state: tuple | None, zone: Sequence[int], qualified: Sequence[int]) -> tuple:
-    """Fold new out-of-zone and in-window qualified instants into a deal's state."""
+def advance(state: tuple | None, zone: Sequence[int] | np.ndarray, qualified: Sequence[int] | np.ndarray) -> tuple:
+    """Fold new out-of-zone and in-window qualified instants into a deal's state.
+
+    Vectorised over the instants of one Arrow batch; the state keeps plain ints.
+    """
     zone_us, recovered_us, pending = state if state is not None else (None, None, [])
-    if len(zone):
-        first = min(zone)
+    zone = np.asarray(zone, dtype=np.int64)
+    if zone.size:
+        first = int(zone.min())
         zone_us = first if zone_us is None else min(zone_us, first)
-    candidates = set(pending or []) | set(qualified)
+    candidates = np.unique(np.concatenate([np.asarray(pending or [], dtype=np.int64), np.asarray(qualified, dtype=np.int64)]))
     if zone_us is not None:
-        valid = [c for c in candidates if c > zone_us]
-        if valid:
-            best = min(valid)
+        valid = candidates[candidates > zone_us]
+        if valid.size:
+            best = int(valid[0])
             recovered_us = best if recovered_us is None else min(recovered_us, best)
-    keep = sorted(
-        c
-        for c in candidates
-        if (zone_us is None or c <= zone_us) and (recovered_us is None or c < recovered_us)
-    )
-    return zone_us, recovered_us, keep
+    keep = np.ones(candidates.size, dtype=bool)
+    if zone_us is not None:
+        keep &= candidates <= zone_us
+    if recovered_us is not None:
+        keep &= candidates < recovered_us
+    return zone_us, recovered_us, [int(c) for c in candidates[keep]]
 
 
 def _detect(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     before = state.get if state.exists else None
     current = before
     for pdf in batches:
-        is_zone = pdf["is_zone"].astype(bool)
-        current = advance(
-            current,
-            [int(v) for v in pdf.loc[is_zone, "us"]],
-            [int(v) for v in pdf.loc[~is_zone, "us"]],
-        )
+        us = pdf["us"].to_numpy(dtype=np.int64)
+        is_zone = pdf["is_zone"].to_numpy(dtype=bool)
+        current = advance(current, us[is_zone], us[~is_zone])
     state.update(current)
     old = before[1] if before is not None else None
     if current[1] is not None and current[1] != old:

@@ -9,6 +9,8 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from embudo.operators import assignments
 from embudo.plans import dashboard, recovery
@@ -112,3 +114,26 @@ def test_recovery_state_folding():
     assert state == (10, 50, [])
     # Equal instants never count.
     assert advance(None, [5], [5]) == (5, None, [5])
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.booleans(), st.integers(min_value=0, max_value=40)), max_size=30),
+    cuts=st.lists(st.integers(min_value=0, max_value=30), max_size=5),
+    seed=st.randoms(use_true_random=False),
+)
+def test_recovery_state_folding_any_arrival_order(rows, cuts, seed):
+    # Whatever the arrival order and batching, the fold ends at the brute-force
+    # recovery: the earliest qualified instant strictly after the earliest zone instant.
+    zone = [us for is_zone, us in rows if is_zone]
+    qualified = [us for is_zone, us in rows if not is_zone]
+    expected = min((q for q in qualified if zone and q > min(zone)), default=None)
+    shuffled = list(rows)
+    seed.shuffle(shuffled)
+    bounds = sorted({0, len(shuffled), *[c for c in cuts if c <= len(shuffled)]})
+    state = None
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = shuffled[lo:hi]
+        state = recovery_stream.advance(state, [u for z, u in part if z], [u for z, u in part if not z])
+    got = state[1] if state is not None else None
+    assert got == expected
