@@ -131,13 +131,21 @@ def reactivation_episodes(
 ) -> DataFrame:
     """Every qualified row in the window whose previous zone-or-qualified row is out
     of zone. At an equal instant qualified rows come first, so a tie never counts."""
+    # Repeated (instant, kind) pairs collapse inside the (deal, day) partitioning the
+    # previous-row window needs anyway, so the rows are shuffled once.
     kept = (
         with_state(history)
         .where(F.col("state_id").isin(out_of_zone, *qualified))
-        .select(*DEAL_KEYS, "changed_at", (F.col("state_id") == out_of_zone).alias("is_zone"))
+        .select(
+            *DEAL_KEYS,
+            "changed_at",
+            (F.col("state_id") == out_of_zone).alias("is_zone"),
+            F.to_date("changed_at").alias("_day"),
+        )
+        .repartition(*DEAL_KEYS, "_day")
         .distinct()
     )
-    paired = with_previous(kept, DEAL_KEYS, ["changed_at", "is_zone"], ["changed_at", "is_zone"])
+    paired = with_previous(kept, DEAL_KEYS, ["changed_at", "is_zone"], ["changed_at", "is_zone"], day="_day")
     episodes = paired.where(
         ~F.col("is_zone") & F.coalesce(F.col("prev_is_zone"), F.lit(False)) & in_days("changed_at", start, end)
     )
