@@ -524,3 +524,42 @@ def weekly_reactivations(
         "sin_mart",
         report_pct("reactivaciones", "recuperados").alias("pct_reactivaciones"),
     )
+
+
+def zone_closure_owner_drift(
+    history: DataFrame, leads: DataFrame, deals: DataFrame, out_of_zone: int = OUT_OF_ZONE_STATE
+) -> DataFrame:
+    """Leads currently out of zone, per area and week (Monday) of their deal's latest
+    out-of-zone row, and how many still have an owned deal.
+
+    Closing a zone rewrites the state but keeps the owner, so a high share here is
+    the decoupling a later reopening turns into apparent "unassigned" recoveries.
+    Leads whose history has no out-of-zone row get a NULL week.
+    """
+    closed = (
+        with_state(history)
+        .where(F.col("state_id") == out_of_zone)
+        .groupBy("deal_id")
+        .agg(F.max("changed_at").alias("zone_at"))
+    )
+    zone_leads = distinct_leads(
+        leads.where((F.col("id_ultimo_estado") == out_of_zone) & F.col("id_negocio").isNotNull())
+    ).select("nid", "id_negocio", "area_metropolitana")
+    owned = deals.where(F.col("owner_id").isNotNull()).select("nid").join(zone_leads.select("nid"), "nid", "left_semi")
+    owned = owned.distinct().select("nid", F.lit(True).alias("_owned"))
+    rows = (
+        zone_leads.join(closed, zone_leads["id_negocio"] == closed["deal_id"], "left")
+        .join(owned, "nid", "left")
+        .select(
+            "area_metropolitana",
+            week_start(F.to_date("zone_at")).alias("semana"),
+            F.coalesce(F.col("_owned"), F.lit(False)).alias("con_owner"),
+        )
+    )
+    per = rows.groupBy("area_metropolitana", "semana").agg(
+        F.count(F.lit(1)).alias("fuera_de_zona"),
+        F.count_if("con_owner").alias("con_owner"),
+    )
+    return per.select(
+        "area_metropolitana", "semana", "fuera_de_zona", "con_owner", report_pct("con_owner", "fuera_de_zona").alias("pct_con_owner")
+    )

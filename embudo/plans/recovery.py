@@ -190,6 +190,10 @@ def weekly_reactivations(
     return rec.weekly_reactivations(histories(spark, src), scan_leads(spark, src), _mart(spark, src), out_of_zone, qualified)
 
 
+def zone_closure_owner_drift(spark: SparkSession, src: Source, out_of_zone: int = OUT_OF_ZONE_STATE) -> DataFrame:
+    return rec.zone_closure_owner_drift(histories(spark, src), scan_leads(spark, src), scan_deals(spark, src), out_of_zone)
+
+
 def recovery_audit(
     spark: SparkSession,
     src: Source,

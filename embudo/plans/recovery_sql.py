@@ -298,3 +298,17 @@ SELECT semana, CAST(count(DISTINCT nid) AS BIGINT) AS recuperados,
        CAST((20000 * count(*) FILTER (WHERE clase = 'previa') + count(DISTINCT nid)) // (2 * count(DISTINCT nid)) AS DOUBLE)
          / 100 AS pct_reactivaciones
 FROM k GROUP BY semana"""
+
+
+ZONE_CLOSURE_OWNER_DRIFT_SQL = f"""WITH {_history()},
+c AS (SELECT deal_id, max(changed_at) AS zone_at FROM h WHERE state_id = 3 GROUP BY deal_id),
+z AS (SELECT DISTINCT nid, id_negocio, area_metropolitana FROM leads WHERE id_ultimo_estado = 3 AND id_negocio IS NOT NULL),
+k AS (
+  SELECT z.area_metropolitana, CAST(date_trunc('week', c.zone_at) AS DATE) AS semana,
+         EXISTS (SELECT 1 FROM deals d WHERE d.nid = z.nid AND d.owner_id IS NOT NULL) AS con_owner
+  FROM z LEFT JOIN c ON c.deal_id = z.id_negocio
+)
+SELECT area_metropolitana, semana, CAST(count(*) AS BIGINT) AS fuera_de_zona,
+       CAST(count(*) FILTER (WHERE con_owner) AS BIGINT) AS con_owner,
+       CAST((20000 * count(*) FILTER (WHERE con_owner) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS pct_con_owner
+FROM k GROUP BY area_metropolitana, semana"""

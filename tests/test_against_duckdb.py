@@ -99,6 +99,7 @@ CASES = {
         recovery_sql.reassignment_after_recovery_sql(START, END),
     ),
     "weekly_reactivations": (recovery.weekly_reactivations, recovery_sql.WEEKLY_REACTIVATIONS_SQL),
+    "zone_closure_owner_drift": (recovery.zone_closure_owner_drift, recovery_sql.ZONE_CLOSURE_OWNER_DRIFT_SQL),
     "first_assignment_mart": (recovery.first_assignment_mart, recovery_sql.FIRST_ASSIGNMENT_MART_SQL),
     "first_assignment_stream": (mart_stream.first_assignment_stream, recovery_sql.FIRST_ASSIGNMENT_MART_SQL),
     "first_assignment_mart_upsert": (recovery.first_assignment_mart_upsert, recovery_sql.FIRST_ASSIGNMENT_MART_UPSERT_SQL),

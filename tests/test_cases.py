@@ -371,3 +371,36 @@ def test_source_channel_trend_rolls_up_to_cycle_summary(spark, sf001):
         for r in report.cycle_source_summary(spark, sf001).collect()
     }
     assert rolled == summary and len(summary) > 0
+
+
+def test_zone_closure_owner_drift(spark):
+    def hist(rows):
+        return [(i, deal, state, at, at) for i, (deal, state, at) in enumerate(rows, start=1)]
+
+    main = hist([(21, 3, T(2026, 3, 2)), (21, 20, T(2026, 4, 1)), (21, 3, T(2026, 5, 6)), (22, 3, T(2026, 5, 5)), (23, 2, T(2026, 5, 5))])
+    realty = hist([(24, 3, T(2026, 5, 7))])
+    leads = [
+        (121, 21, T(2026, 1, 1), None, "WEB", "Q", 3, "Fuera de la zona", None),
+        (121, 21, T(2026, 1, 1), None, "WEB", "Q", 3, "Fuera de la zona", None),
+        (122, 22, T(2026, 1, 1), None, "WEB", "Q", 3, "Fuera de la zona", None),
+        # The stored state says out of zone; the history has no such row.
+        (123, 23, T(2026, 1, 1), None, "WEB", "Q", 3, "Fuera de la zona", None),
+        (124, None, T(2026, 1, 1), None, "WEB", None, 3, "Fuera de la zona", None),
+        (125, 25, T(2026, 1, 1), None, "WEB", "Q", 20, "No gestionado", None),
+        (126, 24, T(2026, 1, 1), None, "WEB", "R", 3, "Fuera de la zona", None),
+    ]
+    deals = [(121, "Abierto", 1), (122, "Abierto", None), (126, "Abierto", 2), (126, "Perdido", 3)]
+    src = {
+        "state_history": frame(spark, "state_history", main),
+        "state_history_realty": frame(spark, "state_history_realty", realty),
+        "leads": frame(spark, "leads", leads),
+        "deals": frame(spark, "deals", deals),
+    }
+    got = {(r.area_metropolitana, r.semana): tuple(r)[2:] for r in recovery.zone_closure_owner_drift(spark, src).collect()}
+    # Deal 21's latest closure (Wednesday 6 May) and deal 22's (Tuesday 5 May) share the
+    # week of Monday 4 May; only lead 121 kept an owner.
+    assert got == {
+        ("Q", D(2026, 5, 4)): (2, 1, 50.0),
+        ("Q", None): (1, 0, 0.0),
+        ("R", D(2026, 5, 4)): (1, 1, 100.0),
+    }
