@@ -189,3 +189,14 @@ def refresh_stamp(ts: Column | str | None = None) -> Column:
     """Refresh time to the minute, 'yyyy-MM-dd HH:mm'; the current time by default."""
     ts = F.current_timestamp() if ts is None else _c(ts)
     return F.date_format(ts, "yyyy-MM-dd HH:mm")
+
+
+# Accented vowels and their plain forms, for matching spelling variants of event names.
+ACCENTED = "ÁÉÍÓÚáéíóú"
+PLAIN = "AEIOUaeiou"
+
+
+def event_name_key(name: Column | str) -> Column:
+    """An event name with case, surrounding spaces and accents removed, so that
+    'Primer asignación' and 'Primer asignacion ' compare equal to 'Primer asignacion'."""
+    return F.lower(F.trim(F.translate(_c(name), ACCENTED, PLAIN)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embudo.config import FIRST_ASSIGNMENT_EVENT
-from embudo.functions.columns import week_start
+from embudo.functions.columns import event_name_key, week_start
 from embudo.operators.recovery import distinct_leads
 
 
@@ -87,3 +87,30 @@ def weekly_event_reach(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("eventos"),
         F.approx_count_distinct("nid", rsd).alias("leads_aprox"),
     )
+
+
+def assignment_event_variants(events: DataFrame, name: str = FIRST_ASSIGNMENT_EVENT) -> DataFrame:
+    """First-assignment events spelled differently from the exact name (case,
+    surrounding spaces, accents), per week (Monday) and spelling.
+
+    The mart and the coverage checks match the exact name only, so these events
+    assign nobody there. ``leads_sin_exacto`` counts the leads that have no
+    exact-name event at all: the assignments those checks miss. Repeated
+    deliveries count once (same ``event_id``).
+    """
+    variants = events.where(
+        (event_name_key("event_name") == event_name_key(F.lit(name))) & (F.col("event_name") != name)
+    ).select("event_id", "nid", "event_name", "event_at")
+    exact = (
+        first_assignment_events(events, name)
+        .select("nid")
+        .join(variants.where(F.col("nid").isNotNull()).select("nid"), "nid", "left_semi")
+        .distinct()
+        .withColumn("_exact", F.lit(True))
+    )
+    flagged = variants.join(exact, "nid", "left")
+    return flagged.groupBy(week_start(F.to_date("event_at")).alias("semana"), "event_name").agg(
+        F.count_distinct("event_id").alias("eventos"),
+        F.count_distinct("nid").alias("leads"),
+        F.count_distinct(F.when(F.col("_exact").isNull(), F.col("nid"))).alias("leads_sin_exacto"),
+    )

@@ -256,3 +256,7 @@ def assignment_lag_quantiles(spark: SparkSession, src: Source) -> DataFrame:
 def weekly_event_reach(spark: SparkSession, src: Source) -> DataFrame:
     return asg.weekly_event_reach(_events(spark, src))
 
+
+
+def assignment_event_variants(spark: SparkSession, src: Source) -> DataFrame:
+    return asg.assignment_event_variants(_events(spark, src))

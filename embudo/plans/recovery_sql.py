@@ -312,3 +312,18 @@ SELECT area_metropolitana, semana, CAST(count(*) AS BIGINT) AS fuera_de_zona,
        CAST(count(*) FILTER (WHERE con_owner) AS BIGINT) AS con_owner,
        CAST((20000 * count(*) FILTER (WHERE con_owner) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS pct_con_owner
 FROM k GROUP BY area_metropolitana, semana"""
+
+
+ASSIGNMENT_EVENT_VARIANTS_SQL = """
+WITH v AS (
+  SELECT * FROM funnel_events
+  WHERE lower(trim(translate(event_name, 'ÁÉÍÓÚáéíóú', 'AEIOUaeiou'))) = 'primer asignacion'
+    AND event_name <> 'Primer asignacion'
+)
+SELECT CAST(date_trunc('week', event_at) AS DATE) AS semana, event_name,
+       CAST(count(DISTINCT event_id) AS BIGINT) AS eventos, CAST(count(DISTINCT nid) AS BIGINT) AS leads,
+       CAST(count(DISTINCT nid) FILTER (WHERE nid NOT IN (SELECT nid FROM funnel_events
+                                                          WHERE nid IS NOT NULL AND event_name = 'Primer asignacion'))
+            AS BIGINT) AS leads_sin_exacto
+FROM v GROUP BY ALL
+"""

@@ -404,3 +404,25 @@ def test_zone_closure_owner_drift(spark):
         ("Q", None): (1, 0, 0.0),
         ("R", D(2026, 5, 4)): (1, 1, 100.0),
     }
+
+
+def test_assignment_event_variants(spark):
+    events = [
+        (1, 1, "Primer asignación", T(2026, 7, 6), T(2026, 7, 6)),
+        (1, 1, "Primer asignación", T(2026, 7, 6), T(2026, 7, 6)),
+        (2, 2, "Primer asignacion ", T(2026, 7, 7), T(2026, 7, 7)),
+        (3, 2, "Primer asignacion", T(2026, 7, 8), T(2026, 7, 8)),
+        (4, None, "Primer asignación", T(2026, 7, 9), T(2026, 7, 9)),
+        (5, 3, "PRIMER ASIGNACION", T(2026, 7, 13), T(2026, 7, 13)),
+        (6, 4, "Primer asignacion", T(2026, 7, 13), T(2026, 7, 13)),
+        (7, 5, "Primer asignaciones", T(2026, 7, 13), T(2026, 7, 13)),
+        (8, 6, "Reasignacion", T(2026, 7, 13), T(2026, 7, 13)),
+    ]
+    src = {"funnel_events": frame(spark, "funnel_events", events)}
+    got = {(r.semana, r.event_name): tuple(r)[2:] for r in recovery.assignment_event_variants(spark, src).collect()}
+    # Lead 2 also has the exact event, so only leads 1 and 3 are missed by exact matching.
+    assert got == {
+        (D(2026, 7, 6), "Primer asignación"): (2, 1, 1),
+        (D(2026, 7, 6), "Primer asignacion "): (1, 1, 0),
+        (D(2026, 7, 13), "PRIMER ASIGNACION"): (1, 1, 1),
+    }
