@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embudo.config import FIRST_ASSIGNMENT_EVENT
-from embudo.functions.columns import event_name_key, week_start
+from embudo.functions.columns import event_name_key, report_pct, week_start
 from embudo.operators.recovery import distinct_leads
 
 
@@ -114,3 +114,41 @@ def assignment_event_variants(events: DataFrame, name: str = FIRST_ASSIGNMENT_EV
         F.count_distinct("nid").alias("leads"),
         F.count_distinct(F.when(F.col("_exact").isNull(), F.col("nid"))).alias("leads_sin_exacto"),
     )
+
+
+def pricing_lag(leads: DataFrame) -> DataFrame:
+    """Per source and area (raw values, NULL as its own group): distinct leads, how
+    many were sent to pricing, how many carry a pricing time before their creation,
+    and the whole days from creation to pricing of the others (mean, exact median
+    and 90th percentile).
+
+    The exact percentiles keep one count per distinct number of days, not one
+    entry per lead, so a large area never gathers its leads in one task.
+    """
+    rows = distinct_leads(leads).select(
+        "fuente",
+        "area_metropolitana",
+        F.col("fecha_a_pricing").isNotNull().alias("enviado"),
+        (F.col("fecha_a_pricing") < F.col("fecha_creacion")).alias("antes"),
+        F.datediff(F.to_date("fecha_a_pricing"), F.to_date("fecha_creacion")).alias("dias"),
+    )
+    lag = F.when(~F.col("antes"), F.col("dias"))
+    per = rows.groupBy("fuente", "area_metropolitana").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if("enviado").alias("enviados"),
+        F.count_if("antes").alias("antes_de_creacion"),
+        F.avg(lag).alias("dias_medio"),
+        F.percentile(lag, 0.5).alias("dias_mediana"),
+        F.percentile(lag, 0.9).alias("dias_p90"),
+    )
+    return per.select(
+        "fuente",
+        "area_metropolitana",
+        "leads",
+        "enviados",
+        "antes_de_creacion",
+        report_pct("enviados", "leads").alias("pct_enviados"),
+        "dias_medio",
+        "dias_mediana",
+        "dias_p90",
+    )

@@ -260,3 +260,7 @@ def weekly_event_reach(spark: SparkSession, src: Source) -> DataFrame:
 
 def assignment_event_variants(spark: SparkSession, src: Source) -> DataFrame:
     return asg.assignment_event_variants(_events(spark, src))
+
+
+def pricing_lag(spark: SparkSession, src: Source) -> DataFrame:
+    return asg.pricing_lag(scan_leads(spark, src))

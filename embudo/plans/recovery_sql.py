@@ -327,3 +327,20 @@ SELECT CAST(date_trunc('week', event_at) AS DATE) AS semana, event_name,
             AS BIGINT) AS leads_sin_exacto
 FROM v GROUP BY ALL
 """
+
+
+PRICING_LAG_SQL = """
+WITH l AS (
+  SELECT fuente, area_metropolitana, fecha_a_pricing IS NOT NULL AS enviado, fecha_a_pricing < fecha_creacion AS antes,
+         CAST(fecha_a_pricing AS DATE) - CAST(fecha_creacion AS DATE) AS dias
+  FROM (SELECT DISTINCT * FROM leads)
+)
+SELECT fuente, area_metropolitana, CAST(count(*) AS BIGINT) AS leads,
+       CAST(count(*) FILTER (WHERE enviado) AS BIGINT) AS enviados,
+       CAST(count(*) FILTER (WHERE antes) AS BIGINT) AS antes_de_creacion,
+       CAST((20000 * count(*) FILTER (WHERE enviado) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS pct_enviados,
+       avg(dias) FILTER (WHERE NOT antes) AS dias_medio,
+       CAST(quantile_cont(dias, 0.5) FILTER (WHERE NOT antes) AS DOUBLE) AS dias_mediana,
+       CAST(quantile_cont(dias, 0.9) FILTER (WHERE NOT antes) AS DOUBLE) AS dias_p90
+FROM l GROUP BY fuente, area_metropolitana
+"""

@@ -101,6 +101,7 @@ CASES = {
     "weekly_reactivations": (recovery.weekly_reactivations, recovery_sql.WEEKLY_REACTIVATIONS_SQL),
     "zone_closure_owner_drift": (recovery.zone_closure_owner_drift, recovery_sql.ZONE_CLOSURE_OWNER_DRIFT_SQL),
     "assignment_event_variants": (recovery.assignment_event_variants, recovery_sql.ASSIGNMENT_EVENT_VARIANTS_SQL),
+    "pricing_lag": (recovery.pricing_lag, recovery_sql.PRICING_LAG_SQL),
     "first_assignment_mart": (recovery.first_assignment_mart, recovery_sql.FIRST_ASSIGNMENT_MART_SQL),
     "first_assignment_stream": (mart_stream.first_assignment_stream, recovery_sql.FIRST_ASSIGNMENT_MART_SQL),
     "first_assignment_mart_upsert": (recovery.first_assignment_mart_upsert, recovery_sql.FIRST_ASSIGNMENT_MART_UPSERT_SQL),

@@ -426,3 +426,19 @@ def test_assignment_event_variants(spark):
         (D(2026, 7, 6), "Primer asignacion "): (1, 1, 0),
         (D(2026, 7, 13), "PRIMER ASIGNACION"): (1, 1, 1),
     }
+
+
+def test_pricing_lag(spark):
+    leads = [
+        (1, None, T(2026, 7, 1, 10), T(2026, 7, 3, 9), "WEB", "A", 2, "Nuevo", None),
+        (1, None, T(2026, 7, 1, 10), T(2026, 7, 3, 9), "WEB", "A", 2, "Nuevo", None),
+        (2, None, T(2026, 7, 1), None, "WEB", "A", 2, "Nuevo", None),
+        # Priced four hours before it was created.
+        (3, None, T(2026, 7, 5, 12), T(2026, 7, 5, 8), "WEB", "A", 2, "Nuevo", None),
+        (4, None, T(2026, 7, 1), T(2026, 7, 11), "WEB", "A", 2, "Nuevo", None),
+        (5, None, T(2026, 7, 1), T(2026, 7, 2), None, None, 2, "Nuevo", None),
+    ]
+    got = {(r.fuente, r.area_metropolitana): tuple(r)[2:] for r in recovery.pricing_lag(spark, {"leads": frame(spark, "leads", leads)}).collect()}
+    # Lags of 2 and 10 days: the 90th percentile interpolates to 2 + 0.9 * 8.
+    assert got[("WEB", "A")] == pytest.approx((4, 3, 1, 75.0, 6.0, 6.0, 9.2))
+    assert got[(None, None)] == (1, 1, 0, 100.0, 1.0, 1.0, 1.0)
