@@ -563,3 +563,25 @@ def zone_closure_owner_drift(
     return per.select(
         "area_metropolitana", "semana", "fuera_de_zona", "con_owner", report_pct("con_owner", "fuera_de_zona").alias("pct_con_owner")
     )
+
+
+def late_history_impact(
+    history: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    seen_at: dt.datetime,
+    out_of_zone: int = OUT_OF_ZONE_STATE,
+    qualified: Sequence[int] = QUALIFIED_STATES,
+) -> DataFrame:
+    """Recoveries that rows loaded after ``seen_at`` created ('nueva') or moved
+    earlier ('movida'), against a run that saw only the rows loaded by then.
+
+    More rows can only add a recovery or make it earlier, so a run over the rows
+    loaded so far never reports one that disappears later; this lists what it misses.
+    """
+    seen = recovered_leads(history.where(F.col("loaded_at") <= ntz(seen_at)), start, end, out_of_zone, qualified)
+    full = recovered_leads(history, start, end, out_of_zone, qualified)
+    joined = full.join(seen.withColumnRenamed("recovered_at", "visto_at"), DEAL_KEYS, "left")
+    changed = joined.where(F.col("visto_at").isNull() | (F.col("visto_at") != F.col("recovered_at")))
+    cambio = F.when(F.col("visto_at").isNull(), F.lit("nueva")).otherwise(F.lit("movida"))
+    return changed.select(*DEAL_KEYS, "recovered_at", "visto_at", cambio.alias("cambio"))

@@ -264,3 +264,20 @@ def assignment_event_variants(spark: SparkSession, src: Source) -> DataFrame:
 
 def pricing_lag(spark: SparkSession, src: Source) -> DataFrame:
     return asg.pricing_lag(scan_leads(spark, src))
+
+
+def late_history_impact(
+    spark: SparkSession,
+    src: Source,
+    *,
+    start: dt.date,
+    end: dt.date,
+    seen_at: dt.datetime | None = None,
+    out_of_zone: int = OUT_OF_ZONE_STATE,
+    qualified: Sequence[int] = QUALIFIED_STATES,
+) -> DataFrame:
+    """By default the cutoff is 08:00 on the day after the window, when a morning run
+    would read the history."""
+    if seen_at is None:
+        seen_at = dt.datetime.combine(end + dt.timedelta(days=1), dt.time(8, 0))
+    return rec.late_history_impact(histories(spark, src), start, end, seen_at, out_of_zone, qualified)

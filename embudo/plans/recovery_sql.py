@@ -344,3 +344,27 @@ SELECT fuente, area_metropolitana, CAST(count(*) AS BIGINT) AS leads,
        CAST(quantile_cont(dias, 0.9) FILTER (WHERE NOT antes) AS DOUBLE) AS dias_p90
 FROM l GROUP BY fuente, area_metropolitana
 """
+
+
+def late_history_impact_sql(start: dt.date, end: dt.date, seen_at: dt.datetime) -> str:
+    stop = end + dt.timedelta(days=1)
+
+    def recovered(name: str) -> str:
+        return f"""
+  SELECT q.deal_id, q.business_line, min(q.changed_at) AS recovered_at
+  FROM {name} AS q
+  WHERE q.state_id IN (20, 63)
+    AND q.changed_at >= TIMESTAMP '{start}' AND q.changed_at < TIMESTAMP '{stop}'
+    AND EXISTS (SELECT 1 FROM {name} AS z
+                WHERE z.deal_id = q.deal_id AND z.business_line = q.business_line
+                  AND z.state_id = 3 AND z.changed_at < q.changed_at)
+  GROUP BY q.deal_id, q.business_line"""
+
+    return f"""WITH {_history()},
+hs AS (SELECT * FROM h WHERE loaded_at <= TIMESTAMP '{seen_at}'),
+f AS ({recovered("h")}),
+s AS ({recovered("hs")})
+SELECT f.deal_id, f.business_line, f.recovered_at, s.recovered_at AS visto_at,
+       CASE WHEN s.recovered_at IS NULL THEN 'nueva' ELSE 'movida' END AS cambio
+FROM f LEFT JOIN s USING (deal_id, business_line)
+WHERE s.recovered_at IS NULL OR s.recovered_at <> f.recovered_at"""

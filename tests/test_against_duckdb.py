@@ -102,6 +102,10 @@ CASES = {
     "zone_closure_owner_drift": (recovery.zone_closure_owner_drift, recovery_sql.ZONE_CLOSURE_OWNER_DRIFT_SQL),
     "assignment_event_variants": (recovery.assignment_event_variants, recovery_sql.ASSIGNMENT_EVENT_VARIANTS_SQL),
     "pricing_lag": (recovery.pricing_lag, recovery_sql.PRICING_LAG_SQL),
+    "late_history_impact": (
+        partial(recovery.late_history_impact, **W, seen_at=STAMP),
+        recovery_sql.late_history_impact_sql(START, END, STAMP),
+    ),
     "first_assignment_mart": (recovery.first_assignment_mart, recovery_sql.FIRST_ASSIGNMENT_MART_SQL),
     "first_assignment_stream": (mart_stream.first_assignment_stream, recovery_sql.FIRST_ASSIGNMENT_MART_SQL),
     "first_assignment_mart_upsert": (recovery.first_assignment_mart_upsert, recovery_sql.FIRST_ASSIGNMENT_MART_UPSERT_SQL),

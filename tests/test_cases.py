@@ -442,3 +442,30 @@ def test_pricing_lag(spark):
     # Lags of 2 and 10 days: the 90th percentile interpolates to 2 + 0.9 * 8.
     assert got[("WEB", "A")] == pytest.approx((4, 3, 1, 75.0, 6.0, 6.0, 9.2))
     assert got[(None, None)] == (1, 1, 0, 100.0, 1.0, 1.0, 1.0)
+
+
+def test_late_history_impact(spark):
+    rows = [
+        # (deal, state, changed, loaded)
+        (31, 3, T(2026, 5, 1), T(2026, 5, 1)),
+        (31, 20, T(2026, 7, 10), T(2026, 7, 10)),
+        (31, 20, T(2026, 7, 9), T(2026, 7, 25)),
+        (32, 3, T(2026, 5, 1), T(2026, 7, 30)),
+        (32, 20, T(2026, 7, 12), T(2026, 7, 12)),
+        (33, 3, T(2026, 5, 1), T(2026, 5, 1)),
+        (33, 20, T(2026, 7, 15), T(2026, 7, 15)),
+        (34, 3, T(2026, 5, 1), None),
+        (34, 20, T(2026, 7, 11), T(2026, 7, 11)),
+    ]
+    src = {
+        "state_history": frame(spark, "state_history", [(i, *r) for i, r in enumerate(rows, start=1)]),
+        "state_history_realty": frame(spark, "state_history_realty", []),
+    }
+    got = {r.deal_id: (r.recovered_at, r.visto_at, r.cambio) for r in recovery.late_history_impact(spark, src, **WINDOW).collect()}
+    # The default cutoff is 08:00 on 22 July: deal 31's earlier qualified row, deal 32's
+    # out-of-zone row and deal 34's row with no load time are not seen by then.
+    assert got == {
+        31: (T(2026, 7, 9), T(2026, 7, 10), "movida"),
+        32: (T(2026, 7, 12), None, "nueva"),
+        34: (T(2026, 7, 11), None, "nueva"),
+    }
