@@ -26,6 +26,7 @@ from embudo.config import (
 )
 from embudo.functions.columns import cycle_label_or_null, ntz, report_pct, week_start
 from embudo.operators.history import DEAL_KEYS, with_previous, with_state
+from embudo.session import materialize
 
 
 def in_days(ts: Column | str, start: dt.date, end: dt.date) -> Column:
@@ -34,15 +35,6 @@ def in_days(ts: Column | str, start: dt.date, end: dt.date) -> Column:
     return (ts >= ntz(start)) & (ts < ntz(end + dt.timedelta(days=1)))
 
 
-def first_zone(history: DataFrame, out_of_zone: int = OUT_OF_ZONE_STATE) -> DataFrame:
-    """Earliest out-of-zone instant per deal (map-side combined minimum)."""
-    return (
-        history.where(F.col("state_id") == out_of_zone)
-        .groupBy(*DEAL_KEYS)
-        .agg(F.min("changed_at").alias("zone_at"))
-    )
-
-
 def first_qualified(history: DataFrame, qualified: Sequence[int] = QUALIFIED_STATES) -> DataFrame:
     """Earliest qualified instant per deal, anywhere in its history."""
     return (
@@ -52,25 +44,44 @@ def first_qualified(history: DataFrame, qualified: Sequence[int] = QUALIFIED_STA
     )
 
 
-def earliest_after(events: DataFrame, thresholds: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Per deal (and ``group``), the earliest event ``changed_at`` strictly after the
-    deal's ``zone_at``.
-
-    Events are first reduced to one (min, max) per deal and day, so the join with
-    the per-deal thresholds sees a few rows per deal however large the deal is.
-    A day wholly after the threshold contributes its minimum; only the one day
-    that straddles the threshold goes back to its rows, joined on (deal, day).
+def earliest_after_zone(
+    rows: DataFrame, is_zone: Column, group: dict[str, Column] | None = None
+) -> DataFrame:
+    """Per deal (and ``group``), the earliest candidate ``changed_at`` strictly after
+    the deal's earliest out-of-zone instant.
+
+    ``rows`` holds both kinds of row; ``is_zone`` tells them apart, and every other
+    row is a candidate. ``group`` maps names to expressions over the day (column
+    ``_day``), such as a cycle label or a week start.
+
+    One pass reduces the rows to a few values per deal and day (earliest zone
+    instant, earliest and latest candidate), map-side combined before the shuffle,
+    and is checkpointed: the parts below each read different columns of it, so
+    without the checkpoint each would scan and shuffle the history again. The
+    deal's earliest zone instant comes from that small per-day table, so a deal
+    with a tenth of all rows is never gathered in one task. A day wholly after
+    the threshold contributes its earliest candidate; only the one day that
+    contains the threshold goes back to its raw candidates, joined on (deal, day).
     """
+    group = group or {}
+    tagged = rows.select(*DEAL_KEYS, "changed_at", is_zone.alias("_z"), F.to_date("changed_at").alias("_day"))
+    per_day = materialize(
+        tagged.groupBy(*DEAL_KEYS, "_day").agg(
+            F.min(F.when(F.col("_z"), F.col("changed_at"))).alias("_zmin"),
+            F.min(F.when(~F.col("_z"), F.col("changed_at"))).alias("_dmin"),
+            F.max(F.when(~F.col("_z"), F.col("changed_at"))).alias("_dmax"),
+        )
+    )
+    zone = per_day.groupBy(*DEAL_KEYS).agg(F.min("_zmin").alias("zone_at")).where(F.col("zone_at").isNotNull())
+    days = per_day.where(F.col("_dmin").isNotNull()).join(zone, DEAL_KEYS, "inner").withColumns(group)
     keys = [*DEAL_KEYS, *group]
-    days = events.withColumn("_day", F.to_date("changed_at"))
-    per_day = days.groupBy(*keys, "_day").agg(F.min("changed_at").alias("_dmin"), F.max("changed_at").alias("_dmax"))
-    j = per_day.join(thresholds, DEAL_KEYS, "inner")
-    clear = j.where(F.col("_dmin") > F.col("zone_at")).select(*keys, F.col("_dmin").alias("changed_at"))
-    straddle = j.where((F.col("_dmin") <= F.col("zone_at")) & (F.col("_dmax") > F.col("zone_at"))).select(
+    clear = days.where(F.col("_dmin") > F.col("zone_at")).select(*keys, F.col("_dmin").alias("changed_at"))
+    straddle = days.where((F.col("_dmin") <= F.col("zone_at")) & (F.col("_dmax") > F.col("zone_at"))).select(
         *keys, "_day", "zone_at"
     )
     exact = (
-        days.join(straddle, [*keys, "_day"], "inner")
+        tagged.where(~F.col("_z"))
+        .join(straddle, [*DEAL_KEYS, "_day"], "inner")
         .where(F.col("changed_at") > F.col("zone_at"))
         .select(*keys, "changed_at")
     )
@@ -85,11 +96,10 @@ def recovered_leads(
     qualified: Sequence[int] = QUALIFIED_STATES,
 ) -> DataFrame:
     """(deal_id, business_line, recovered_at) of deals recovered in the window."""
-    h = with_state(history)
-    qualified_rows = h.where(F.col("state_id").isin(*qualified) & in_days("changed_at", start, end)).select(
-        *DEAL_KEYS, "changed_at"
-    )
-    rec = earliest_after(qualified_rows, first_zone(h, out_of_zone))
+    is_zone = F.col("state_id") == out_of_zone
+    in_window = F.col("state_id").isin(*qualified) & in_days("changed_at", start, end)
+    rows = with_state(history).where(is_zone | in_window)
+    rec = earliest_after_zone(rows, is_zone)
     return rec.select(*DEAL_KEYS, F.col("changed_at").alias("recovered_at"))
 
 
@@ -164,14 +174,10 @@ def recoveries_by_cycle(
     out-of-zone row) and how many had qualified before; all cycles listed."""
     h = with_state(history)
     lo, hi = min(c.start for c in cycles), max(c.end for c in cycles)
-    q = (
-        h.where(F.col("state_id").isin(*qualified) & in_days("changed_at", lo, hi))
-        .withColumn("ciclo", cycle_label_or_null(F.to_date("changed_at"), cycles))
-        .where(F.col("ciclo").isNotNull())
-        .select(*DEAL_KEYS, "ciclo", "changed_at")
-    )
-    rec = earliest_after(q, first_zone(h, out_of_zone), group=["ciclo"])
-    rec = rec.join(first_qualified(h, qualified), DEAL_KEYS, "left")
+    is_zone = F.col("state_id") == out_of_zone
+    rows = h.where(is_zone | (F.col("state_id").isin(*qualified) & in_days("changed_at", lo, hi)))
+    rec = earliest_after_zone(rows, is_zone, {"ciclo": cycle_label_or_null(F.col("_day"), cycles)})
+    rec = rec.where(F.col("ciclo").isNotNull()).join(first_qualified(h, qualified), DEAL_KEYS, "left")
     counts = rec.groupBy("ciclo").agg(
         F.count(F.lit(1)).alias("recuperados"),
         F.count_if(F.col("first_qualified_at") < F.col("changed_at")).alias("recalificados"),
@@ -502,11 +508,9 @@ def weekly_reactivations(
     A deal's recovery in a week is its earliest qualified row of the week after its
     first out-of-zone row, found without gathering a deal's rows in one task.
     """
-    h = with_state(history)
-    q = h.where(F.col("state_id").isin(*qualified)).select(
-        *DEAL_KEYS, "changed_at", week_start(F.to_date("changed_at")).alias("semana")
-    )
-    rec = earliest_after(q, first_zone(h, out_of_zone), group=["semana"])
+    is_zone = F.col("state_id") == out_of_zone
+    rows = with_state(history).where(is_zone | F.col("state_id").isin(*qualified))
+    rec = earliest_after_zone(rows, is_zone, {"semana": week_start(F.col("_day"))})
     ids = leads.where(F.col("id_negocio").isNotNull()).select("nid", "id_negocio").distinct()
     rows = rec.join(ids, rec["deal_id"] == ids["id_negocio"], "inner").join(mart.select("nid", "dia"), "nid", "left")
     classes = rows.select("semana", "nid", timing_class(F.col("dia"), F.col("changed_at")).alias("clase")).distinct()
