@@ -589,3 +589,61 @@ def late_history_impact(
     changed = joined.where(F.col("visto_at").isNull() | (F.col("visto_at") != F.col("recovered_at")))
     cambio = F.when(F.col("visto_at").isNull(), F.lit("nueva")).otherwise(F.lit("movida"))
     return changed.select(*DEAL_KEYS, "recovered_at", "visto_at", cambio.alias("cambio"))
+
+
+def recovery_followup_by_cycle(
+    history: DataFrame,
+    leads: DataFrame,
+    mart: DataFrame,
+    events: DataFrame,
+    cycles: Sequence[Cycle] = DEFAULT_CYCLES,
+    out_of_zone: int = OUT_OF_ZONE_STATE,
+    qualified: Sequence[int] = QUALIFIED_STATES,
+    pricing_states: Sequence[str] = PRICING_STATES,
+    reassignment: str = REASSIGNMENT_EVENT,
+) -> DataFrame:
+    """Per business cycle (all cycles listed), the leads recovered in it and their
+    follow-up: mart timing ('previa', 'nueva', 'sin_mart'), a reassignment event
+    after the recovery, and a current pricing state.
+
+    A deal's recovery in a cycle is its earliest qualified row of the cycle after
+    its first out-of-zone row. Counts are distinct leads; a lead with two recovered
+    deals in one cycle counts once in each class its recoveries fall in.
+    """
+    lo, hi = min(c.start for c in cycles), max(c.end for c in cycles)
+    is_zone = F.col("state_id") == out_of_zone
+    rows = with_state(history).where(is_zone | (F.col("state_id").isin(*qualified) & in_days("changed_at", lo, hi)))
+    rec = earliest_after_zone(rows, is_zone, {"ciclo": cycle_label_or_null(F.col("_day"), cycles)})
+    rec = rec.where(F.col("ciclo").isNotNull())
+    ids = leads.where(F.col("id_negocio").isNotNull()).select("nid", "id_negocio", "estado").distinct()
+    members = rec.join(ids, rec["deal_id"] == ids["id_negocio"], "inner").select(
+        "ciclo", "nid", F.col("changed_at").alias("recovered_at"), "estado"
+    )
+    keys = ["ciclo", "nid", "recovered_at"]
+    moves = (
+        events.where(F.col("nid").isNotNull() & (F.col("event_name") == reassignment))
+        .select("nid", "event_at")
+        .join(members.select("nid"), "nid", "left_semi")
+    )
+    moved = (
+        members.select(*keys)
+        .join(moves, "nid", "inner")
+        .where(F.col("event_at") > F.col("recovered_at"))
+        .select(*keys)
+        .distinct()
+        .withColumn("_moved", F.lit(True))
+    )
+    followed = members.join(mart.select("nid", "dia"), "nid", "left").join(moved, keys, "left")
+    clase = timing_class(F.col("dia"), F.col("recovered_at"))
+    per = followed.groupBy("ciclo").agg(
+        F.count_distinct("nid").alias("recuperados"),
+        *[F.count_distinct(F.when(clase == c, F.col("nid"))).alias(c) for c in ("previa", "nueva", "sin_mart")],
+        F.count_distinct(F.when(F.col("_moved"), F.col("nid"))).alias("reasignados"),
+        F.count_distinct(F.when(F.col("estado").isin(*pricing_states), F.col("nid"))).alias("en_pricing"),
+    )
+    spark = history.sparkSession
+    labels = spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(c.label).alias("ciclo")) for c in cycles])))
+    # One row per cycle at most, so the broadcast is bounded by the calendar.
+    out = labels.join(F.broadcast(per), "ciclo", "left")
+    measures = ["recuperados", "previa", "nueva", "sin_mart", "reasignados", "en_pricing"]
+    return out.select("ciclo", *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in measures])

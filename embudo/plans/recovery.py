@@ -281,3 +281,15 @@ def late_history_impact(
     if seen_at is None:
         seen_at = dt.datetime.combine(end + dt.timedelta(days=1), dt.time(8, 0))
     return rec.late_history_impact(histories(spark, src), start, end, seen_at, out_of_zone, qualified)
+
+
+def recovery_followup_by_cycle(
+    spark: SparkSession,
+    src: Source,
+    cycles: Sequence[Cycle] = DEFAULT_CYCLES,
+    out_of_zone: int = OUT_OF_ZONE_STATE,
+    qualified: Sequence[int] = QUALIFIED_STATES,
+) -> DataFrame:
+    return rec.recovery_followup_by_cycle(
+        histories(spark, src), scan_leads(spark, src), _mart(spark, src), _events(spark, src), cycles, out_of_zone, qualified
+    )

@@ -368,3 +368,32 @@ SELECT f.deal_id, f.business_line, f.recovered_at, s.recovered_at AS visto_at,
        CASE WHEN s.recovered_at IS NULL THEN 'nueva' ELSE 'movida' END AS cambio
 FROM f LEFT JOIN s USING (deal_id, business_line)
 WHERE s.recovered_at IS NULL OR s.recovered_at <> f.recovered_at"""
+
+
+def recovery_followup_by_cycle_sql(cycles) -> str:
+    values = ", ".join(f"('{c.label}', TIMESTAMP '{c.start}', TIMESTAMP '{c.end + dt.timedelta(days=1)}')" for c in cycles)
+    return f"""WITH {_history()},
+cy(ciclo, lo, hi) AS (VALUES {values}),
+r AS (
+  SELECT cy.ciclo, q.deal_id, q.business_line, min(q.changed_at) AS at
+  FROM cy JOIN h AS q ON q.changed_at >= cy.lo AND q.changed_at < cy.hi AND q.state_id IN (20, 63)
+  WHERE EXISTS (SELECT 1 FROM h AS z WHERE z.deal_id = q.deal_id AND z.business_line = q.business_line
+                  AND z.state_id = 3 AND z.changed_at < q.changed_at)
+  GROUP BY ALL
+),
+m AS (SELECT DISTINCT r.ciclo, l.nid, r.at, l.estado
+      FROM r JOIN (SELECT DISTINCT nid, id_negocio, estado FROM leads) AS l ON l.id_negocio = r.deal_id),
+k AS (
+  SELECT m.*, CASE WHEN f.dia IS NULL THEN 'sin_mart' WHEN f.dia < CAST(m.at AS DATE) THEN 'previa' ELSE 'nueva' END AS clase,
+         EXISTS (SELECT 1 FROM funnel_events AS e WHERE e.nid = m.nid AND e.event_name = 'Reasignacion'
+                   AND e.event_at > m.at) AS moved
+  FROM m LEFT JOIN first_assignments AS f ON f.nid = m.nid
+)
+SELECT cy.ciclo, CAST(count(DISTINCT k.nid) AS BIGINT) AS recuperados,
+       CAST(count(DISTINCT k.nid) FILTER (WHERE k.clase = 'previa') AS BIGINT) AS previa,
+       CAST(count(DISTINCT k.nid) FILTER (WHERE k.clase = 'nueva') AS BIGINT) AS nueva,
+       CAST(count(DISTINCT k.nid) FILTER (WHERE k.clase = 'sin_mart') AS BIGINT) AS sin_mart,
+       CAST(count(DISTINCT k.nid) FILTER (WHERE k.moved) AS BIGINT) AS reasignados,
+       CAST(count(DISTINCT k.nid) FILTER (WHERE k.estado IN ('Sin pricing inicial', 'Sin datos para comparar')) AS BIGINT)
+         AS en_pricing
+FROM cy LEFT JOIN k ON k.ciclo = cy.ciclo GROUP BY cy.ciclo"""

@@ -469,3 +469,17 @@ def test_late_history_impact(spark):
         32: (T(2026, 7, 12), None, "nueva"),
         34: (T(2026, 7, 11), None, "nueva"),
     }
+
+
+def test_recovery_followup_by_cycle(spark, case_c, case_d):
+    c = {r.ciclo: tuple(r)[1:] for r in recovery.recovery_followup_by_cycle(spark, case_c).collect()}
+    assert len(c) == 12
+    # Deals 1, 2, 3 and 8 recover in cycle 28 (deal 1 assigned in April, deal 2 the day
+    # after); deal 8 recovers again in cycle 29.
+    assert c["C28 (07-08 → 07-14)"] == (4, 1, 1, 2, 0, 0)
+    assert c["C29 (07-15 → 07-21)"] == (1, 0, 0, 1, 0, 0)
+    assert c["C27 (07-01 → 07-07)"] == (0, 0, 0, 0, 0, 0)
+    d = {r.ciclo: tuple(r)[1:] for r in recovery.recovery_followup_by_cycle(spark, case_d).collect()}
+    # Lead 101 was reassigned after its recovery; leads 102 and 104 wait on pricing.
+    assert d["C28 (07-08 → 07-14)"] == (3, 1, 0, 2, 1, 2)
+    assert d["C29 (07-15 → 07-21)"] == (1, 0, 0, 1, 0, 1)
