@@ -647,3 +647,28 @@ def recovery_followup_by_cycle(
     out = labels.join(F.broadcast(per), "ciclo", "left")
     measures = ["recuperados", "previa", "nueva", "sin_mart", "reasignados", "en_pricing"]
     return out.select("ciclo", *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in measures])
+
+
+def owner_reassignment_lag(attributes: DataFrame, events: DataFrame, name: str = REASSIGNMENT_EVENT) -> DataFrame:
+    """Per area of the recovered cohort: leads, leads reassigned after their recovery,
+    and the whole days from the recovery to the first reassignment (mean, exact
+    median), to tell a working reassignment flow from a stalled one."""
+    keys = ["deal_id", "nid", "recovered_at"]
+    members = attributes.select(*keys, "area_metropolitana").distinct()
+    moved = reassignment_after_recovery(attributes, events, name).select(*keys, "primera_reasignacion")
+    rows = members.join(moved, keys, "left")
+    dias = F.datediff(F.to_date("primera_reasignacion"), F.to_date("recovered_at"))
+    per = rows.groupBy("area_metropolitana").agg(
+        F.count_distinct("nid").alias("recuperados"),
+        F.count_distinct(F.when(F.col("primera_reasignacion").isNotNull(), F.col("nid"))).alias("reasignados"),
+        F.avg(dias).alias("dias_medio"),
+        F.median(dias).alias("dias_mediana"),
+    )
+    return per.select(
+        "area_metropolitana",
+        "recuperados",
+        "reasignados",
+        report_pct("reasignados", "recuperados").alias("pct_reasignados"),
+        "dias_medio",
+        "dias_mediana",
+    )

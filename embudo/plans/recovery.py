@@ -293,3 +293,8 @@ def recovery_followup_by_cycle(
     return rec.recovery_followup_by_cycle(
         histories(spark, src), scan_leads(spark, src), _mart(spark, src), _events(spark, src), cycles, out_of_zone, qualified
     )
+
+
+def owner_reassignment_lag(spark: SparkSession, src: Source, *, start: dt.date, end: dt.date, **kw) -> DataFrame:
+    attrs = cohort_attributes(spark, src, start=start, end=end, **kw)
+    return rec.owner_reassignment_lag(attrs, _events(spark, src))

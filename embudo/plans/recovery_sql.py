@@ -397,3 +397,20 @@ SELECT cy.ciclo, CAST(count(DISTINCT k.nid) AS BIGINT) AS recuperados,
        CAST(count(DISTINCT k.nid) FILTER (WHERE k.estado IN ('Sin pricing inicial', 'Sin datos para comparar')) AS BIGINT)
          AS en_pricing
 FROM cy LEFT JOIN k ON k.ciclo = cy.ciclo GROUP BY cy.ciclo"""
+
+
+def owner_reassignment_lag_sql(start: dt.date, end: dt.date) -> str:
+    return f"""WITH {_recovered(start, end)},
+m AS (SELECT DISTINCT deal_id, nid, recovered_at, area_metropolitana FROM attrs),
+x AS (
+  SELECT m.*, (SELECT min(e.event_at) FROM funnel_events AS e
+               WHERE e.nid = m.nid AND e.event_name = 'Reasignacion' AND e.event_at > m.recovered_at) AS primera
+  FROM m
+)
+SELECT area_metropolitana, CAST(count(DISTINCT nid) AS BIGINT) AS recuperados,
+       CAST(count(DISTINCT nid) FILTER (WHERE primera IS NOT NULL) AS BIGINT) AS reasignados,
+       CAST((20000 * count(DISTINCT nid) FILTER (WHERE primera IS NOT NULL) + count(DISTINCT nid))
+            // (2 * count(DISTINCT nid)) AS DOUBLE) / 100 AS pct_reasignados,
+       avg(CAST(primera AS DATE) - CAST(recovered_at AS DATE)) AS dias_medio,
+       CAST(median(CAST(primera AS DATE) - CAST(recovered_at AS DATE)) AS DOUBLE) AS dias_mediana
+FROM x GROUP BY area_metropolitana"""

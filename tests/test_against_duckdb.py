@@ -107,6 +107,7 @@ CASES = {
         recovery_sql.late_history_impact_sql(START, END, STAMP),
     ),
     "recovery_followup_by_cycle": (recovery.recovery_followup_by_cycle, recovery_sql.recovery_followup_by_cycle_sql(DEFAULT_CYCLES)),
+    "owner_reassignment_lag": (partial(recovery.owner_reassignment_lag, **W), recovery_sql.owner_reassignment_lag_sql(START, END)),
     "first_assignment_mart": (recovery.first_assignment_mart, recovery_sql.FIRST_ASSIGNMENT_MART_SQL),
     "first_assignment_stream": (mart_stream.first_assignment_stream, recovery_sql.FIRST_ASSIGNMENT_MART_SQL),
     "first_assignment_mart_upsert": (recovery.first_assignment_mart_upsert, recovery_sql.FIRST_ASSIGNMENT_MART_UPSERT_SQL),

@@ -483,3 +483,10 @@ def test_recovery_followup_by_cycle(spark, case_c, case_d):
     # Lead 101 was reassigned after its recovery; leads 102 and 104 wait on pricing.
     assert d["C28 (07-08 → 07-14)"] == (3, 1, 0, 2, 1, 2)
     assert d["C29 (07-15 → 07-21)"] == (1, 0, 0, 1, 0, 1)
+
+
+def test_owner_reassignment_lag(spark, case_d):
+    got = {r.area_metropolitana: tuple(r)[1:] for r in recovery.owner_reassignment_lag(spark, case_d, **WINDOW).collect()}
+    # Lead 101 recovered on 10 July and was first reassigned on 11 July; lead 102's
+    # event falls at its recovery instant, so it does not count.
+    assert got == {"Q": (3, 1, 33.33, 1.0, 1.0), None: (1, 0, 0.0, None, None)}
