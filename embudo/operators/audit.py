@@ -7,7 +7,7 @@ names fall back to raw channel names because they are not registered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from embudo.operators.joins import bounded_broadcast
@@ -91,3 +91,26 @@ def multiplied_leads(classified: DataFrame, leads: DataFrame, campaigns: DataFra
         F.coalesce(F.col("_regs"), F.lit(0)).cast("long").alias("campanas"),
         F.coalesce(F.col("deals"), F.lit(0)).cast("long").alias("deals"),
     )
+
+
+def area_label_variants(leads: DataFrame) -> DataFrame:
+    """Area labels that differ from another label only in case or surrounding
+    spaces (such as ' Valle Central' and 'Valle Central'), one row per raw label.
+
+    The area sections group on the raw label, so each such label splits one area
+    in two. ``clave`` is the label trimmed and lower-cased, ``leads`` the distinct
+    lead ids under the raw label, ``variantes`` how many raw labels share the key
+    and ``leads_clave`` the leads of the whole key (a lead id carries one area).
+    The window runs over the per-label counts, a handful of rows per key.
+    """
+    per_label = (
+        leads.where(F.col("area_metropolitana").isNotNull())
+        .groupBy(F.lower(F.trim("area_metropolitana")).alias("clave"), "area_metropolitana")
+        .agg(F.count_distinct("nid").alias("leads"))
+    )
+    key = Window.partitionBy("clave")
+    return (
+        per_label.withColumn("variantes", F.count(F.lit(1)).over(key))
+        .withColumn("leads_clave", F.sum("leads").over(key))
+        .where(F.col("variantes") > 1)
+    )

@@ -265,6 +265,10 @@ def campaign_registration_conflicts(spark: SparkSession, src: Source) -> DataFra
     return audit.campaign_registration_conflicts(scan_campaigns(spark, src), scan_leads(spark, src))
 
 
+def area_label_variants(spark: SparkSession, src: Source) -> DataFrame:
+    return audit.area_label_variants(scan_leads(spark, src))
+
+
 def multiplied_leads(spark: SparkSession, src: Source, as_of: dt.date | None = None) -> DataFrame:
     leads, campaigns, deals = _tables(spark, src)
     rows = enrich.classified_leads(leads, campaigns, deals, as_of=as_of)

@@ -223,3 +223,18 @@ WHERE c.campana_mercadeo_original IS NOT NULL
 GROUP BY c.campana_mercadeo_original
 HAVING count(*) > 1
 """
+
+
+# Raw area labels that share their trimmed, lower-cased key with another label.
+AREA_LABEL_VARIANTS_SQL = """
+WITH l AS (
+  SELECT lower(trim(area_metropolitana)) AS clave, area_metropolitana, CAST(count(DISTINCT nid) AS BIGINT) AS leads
+  FROM leads WHERE area_metropolitana IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT clave, area_metropolitana, leads,
+       CAST(count(*) OVER (PARTITION BY clave) AS BIGINT) AS variantes,
+       CAST(sum(leads) OVER (PARTITION BY clave) AS BIGINT) AS leads_clave
+FROM l
+QUALIFY count(*) OVER (PARTITION BY clave) > 1
+"""

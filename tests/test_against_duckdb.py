@@ -52,6 +52,7 @@ CASES = {
     "lead_daily_counts": (report.lead_daily_counts, report_sql.report_sql(report_sql.LEAD_DAILY_COUNTS_SQL, None)),
     "unregistered_campaigns": (report.unregistered_campaigns, report_sql.UNREGISTERED_CAMPAIGNS_SQL),
     "campaign_registration_conflicts": (report.campaign_registration_conflicts, report_sql.CAMPAIGN_REGISTRATION_CONFLICTS_SQL),
+    "area_label_variants": (report.area_label_variants, report_sql.AREA_LABEL_VARIANTS_SQL),
     "daily_counts_typed": (dashboard.daily_counts_typed, dashboard_sql.DAILY_COUNTS_TYPED_SQL),
     "daily_counts_rejects": (dashboard.daily_counts_rejects, dashboard_sql.DAILY_COUNTS_REJECTS_SQL),
     "daily_cube": (dashboard.daily_cube, dashboard_sql.DAILY_CUBE_SQL),

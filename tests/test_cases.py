@@ -490,3 +490,32 @@ def test_owner_reassignment_lag(spark, case_d):
     # Lead 101 recovered on 10 July and was first reassigned on 11 July; lead 102's
     # event falls at its recovery instant, so it does not count.
     assert got == {"Q": (3, 1, 33.33, 1.0, 1.0), None: (1, 0, 0.0, None, None)}
+
+
+def test_area_label_variants(spark):
+    def lead(nid, area):
+        return (nid, None, T(2026, 7, 1), None, "WEB", area, 2, "Nuevo", None)
+
+    leads = [
+        lead(1, "Valle Central"),
+        lead(1, "Valle Central"),
+        lead(2, "Valle Central"),
+        lead(3, " Valle Central"),
+        lead(4, "VALLE CENTRAL "),
+        # An inner space is a different label, not a variant.
+        lead(5, "Valle  Central"),
+        lead(6, "Norte"),
+        lead(7, "Sur"),
+        lead(8, "sur"),
+        lead(9, None),
+        lead(10, None),
+    ]
+    src = {"leads": frame(spark, "leads", leads)}
+    got = {r.area_metropolitana: (r.clave, r.leads, r.variantes, r.leads_clave) for r in report.area_label_variants(spark, src).collect()}
+    assert got == {
+        "Valle Central": ("valle central", 2, 3, 4),
+        " Valle Central": ("valle central", 1, 3, 4),
+        "VALLE CENTRAL ": ("valle central", 1, 3, 4),
+        "Sur": ("sur", 1, 2, 2),
+        "sur": ("sur", 1, 2, 2),
+    }
