@@ -68,6 +68,13 @@ def latest_earlier_response(records: DataFrame) -> DataFrame:
     return found.join(carried, ["site", "slot"], "left").select("record_id", F.coalesce("own", "carried")["record_id"].alias("refers_to"))
 
 
+def _one_of_each(responses: DataFrame) -> DataFrame:
+    """The responses without repeated rows; only those that repeat are shuffled with their bodies."""
+    repeated = stored(responses.groupBy("record_id").count().where("count > 1").select("record_id"), "revisits")
+    once = responses.join(repeated, "record_id", "left_anti")
+    return once.unionByName(responses.join(repeated, "record_id", "left_semi").dropDuplicates(["record_id"]))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per revisit with the response it confirms, and that response's body under merged headers.
 
@@ -81,12 +88,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = records.where("kind = 'revisit' and record_id is not null").dropDuplicates(["record_id"])
     links = latest_earlier_response(records.where("record_id is not null")).groupBy("record_id").agg(F.max("refers_to").alias("refers_to"))
     asked = stored(revisits.select("record_id", "url", "fetched_at", "status", "headers", "payload").join(links, "record_id", "left"), "revisits")
-    full = records.where("kind = 'response'").dropDuplicates(["record_id"])
-    full = stored(
-        full.select(
-            F.col("record_id").alias("refers_to"), F.col("status").alias("full_status"), F.col("headers").alias("full_headers"), F.col("payload").alias("full_payload")
-        ),
-        "revisits",
+    full = _one_of_each(records.where("kind = 'response'")).select(
+        F.col("record_id").alias("refers_to"),
+        F.col("status").alias("full_status"),
+        F.col("headers").alias("full_headers"),
+        F.col("payload").alias("full_payload"),
     )
     # Revisits without a response would share the null key of a join.
     none = asked.where("refers_to is null").withColumn("outcome", F.lit("no earlier response"))
