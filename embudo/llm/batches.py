@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes that one numpy step holds at a time; the arrays it builds are some 30 times as large.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:
@@ -29,13 +29,13 @@ def pieces(texts: list, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def whole_rows(docs: DataFrame, text: str) -> DataFrame:
-    """``(doc, text)``: each input row as a struct beside its text.
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``(doc)``: each input row as a struct.
 
     Operators add their findings next to ``doc``, so input columns keep their names
     whatever they are, and no join is needed to bring them back.
     """
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(f"`{text}`").alias("text"))
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
 
 
 def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -92,17 +92,17 @@ def find_contamination(
     size = windows.agg(F.sum(F.length("window") + F.length(F.concat_ws(",", "items")) + 64)).first()[0] or 0
     slices = -(-size // slice_bytes) or 1
     context = docs.sparkSession.sparkContext
-    found = whole_rows(docs, text).withColumns(
+    found = whole_rows(docs).withColumns(
         {"n_words": F.lit(0).cast("long"), "spans": F.expr("cast(array() as array<struct<start: int, end: int>>)"), "items": F.expr("cast(array() as array<string>)")}
     )
     for i in range(slices):
         part = windows.where(F.pmod(F.xxhash64("window"), F.lit(slices)) == i) if slices > 1 else windows
         sent = context.broadcast({bytes(r["window"]): list(r["items"]) for r in part.toLocalIterator()})
-        found = found.mapInArrow(_scan(sent), found.schema)
-    return found.drop("text")
+        found = found.mapInArrow(_scan(sent, text), found.schema)
+    return found
 
 
-def _scan(sent):
+def _scan(sent, text: str):
     """A pass over Arrow batches that adds the findings of one broadcast slice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,7 @@ def _scan(sent):
         for batch in batches:
             counts, spans, items = [], [], []
             before = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())
-            for body, (old_spans, old_items) in zip(text_bytes(batch.column("text")), before):
+            for body, (old_spans, old_items) in zip(text_bytes(batch.column("doc").field(text)), before):
                 words = words_of(body)
                 new_spans, new_items = scanner.scan(words)
                 if old_spans:

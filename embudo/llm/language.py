@@ -26,6 +26,8 @@ BUCKETS = 1 << 15  # hashed trigrams
 SWITCH_PENALTY = 12.0
 # A word's lead of one language over another counts this much at most, in natural logarithms.
 WORD_LIMIT = 6.0
+# Characters of the texts whose paths are searched side by side; this bounds a task's memory.
+PATH_CHARACTERS = 8_000_000
 
 # First code point of each script's main ranges. A letter outside them is of no named script.
 SCRIPT_STARTS = (
@@ -164,34 +166,43 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PE
     return path
 
 
-def label_texts(texts: list[str | None], model: LanguageModel, penalty: float = SWITCH_PENALTY) -> tuple[list, list, list]:
-    """Main language, its share of the letters, and the spans of each text."""
-    full = [t or "" for t in texts]
-    langs, shares, spans = [UNKNOWN] * len(full), [0.0] * len(full), [[] for _ in full]
-    if not model.languages:
-        return langs, shares, spans
+def _label_together(texts: list[str], model: LanguageModel, penalty: float) -> list[tuple[str, float, list]]:
+    """``(language, share, spans)`` of texts whose paths are searched side by side."""
+    out = [(UNKNOWN, 0.0, [])] * len(texts)
     parts, scores, known = [], [], []
-    for a, b in pieces(full):
-        words = split_words(full[a:b])
+    for a, b in pieces(texts):
+        words = split_words(texts[a:b])
         if len(words.first):
             some, has = word_scores(words, model)
-            parts.append((words.text + a, words.start, words.end))
+            parts.append(((words.text + a).astype(np.int32), words.start.astype(np.int32), words.end.astype(np.int32)))
             scores.append(some)
             known.append(has)
     if not parts:
-        return langs, shares, spans
+        return out
     text, start, end = (np.concatenate(x) for x in zip(*parts))
-    path = best_path(np.concatenate(scores), np.bincount(text, minlength=len(full)), penalty)
+    path = best_path(np.concatenate(scores), np.bincount(text, minlength=len(texts)), penalty)
     width = len(model.languages)
-    weight = np.bincount(text * width + path, (end - start) * np.concatenate(known), len(full) * width).reshape(-1, width)
-    letters = np.bincount(text, end - start, len(full))
+    weight = np.bincount(text * width + path, (end - start) * np.concatenate(known), len(texts) * width).reshape(-1, width)
+    letters = np.bincount(text, end - start, len(texts))
     for i in np.flatnonzero(weight.sum(1)):
         top = weight[i].argmax()
-        langs[i], shares[i] = model.languages[top], float(weight[i, top] / letters[i])
+        out[i] = (model.languages[top], float(weight[i, top] / letters[i]), [])
     turns = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(path, prepend=-1))
     for a, b in zip(turns, [*turns[1:], len(text)]):
-        if langs[text[a]] != UNKNOWN:
-            spans[text[a]].append({"lang": model.languages[path[a]], "start": int(start[a]), "end": int(end[b - 1])})
+        if out[text[a]][0] != UNKNOWN:
+            out[text[a]][2].append({"lang": model.languages[path[a]], "start": int(start[a]), "end": int(end[b - 1])})
+    return out
+
+
+def label_texts(texts: list[str | None], model: LanguageModel, penalty: float = SWITCH_PENALTY) -> tuple[list, list, list]:
+    """Main language, its share of the letters, and the spans of each text."""
+    full = [t or "" for t in texts]
+    langs, shares, spans = [UNKNOWN] * len(full), [0.0] * len(full), [[] for _ in full]
+    if not model.languages:
+        return langs, shares, spans
+    for a, b in pieces(full, PATH_CHARACTERS):
+        for i, (lang, share, found) in enumerate(_label_together(full[a:b], model, penalty), start=a):
+            langs[i], shares[i], spans[i] = lang, share, found
     return langs, shares, spans
 
 
@@ -208,12 +219,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, shares, spans = label_texts(batch.column(1).to_pylist(), sent.value, penalty)
+            langs, shares, spans = label_texts(batch.column(0).field(text).to_pylist(), sent.value, penalty)
             kind = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
             columns = [batch.column(0), pa.array(langs, pa.string()), pa.array(shares, pa.float64()), pa.array(spans, kind)]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "lang_pred", "score", "lang_spans"])
 
-    rows = whole_rows(docs, text)
+    rows = whole_rows(docs)
     schema = rows.select(
         "doc", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"),
         F.expr("cast(array() as array<struct<lang: string, start: int, end: int>>)").alias("lang_spans"),

@@ -151,10 +151,10 @@ def score_toxicity(docs: DataFrame, chain: Chain, text: str = "text") -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = sent.value.probabilities(text_bytes(batch.column(1)))
+            found = sent.value.probabilities(text_bytes(batch.column(0).field(text)))
             pairs = [list(zip(sent.value.categories, row)) for row in found.tolist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pairs, pa.map_(pa.string(), pa.float64()))], ["doc", "probabilities"])
 
-    rows = whole_rows(docs, text)
+    rows = whole_rows(docs)
     schema = rows.select("doc", F.expr("cast(map() as map<string, double>)").alias("probabilities")).schema
     return rows.mapInArrow(run, schema)
