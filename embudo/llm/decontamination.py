@@ -126,8 +126,10 @@ def _scan(sent, text: str):
     return run
 
 
-def without_spans(text: str, spans: list) -> str:
+def without_spans(text: str | None, spans: list) -> str | None:
     """The text without the words of the spans and what stands between them."""
+    if not text or not spans:
+        return text
     body = text.encode()
     folded, bounds, at = body.translate(FOLD), [], 0
     for token in folded.split():
@@ -150,6 +152,5 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     found = find_contamination(docs, benchmark, text, **options)
     if whole:
         return found.where(F.size("spans") == 0).select("doc.*")
-    cut = F.udf(without_spans, "string")(F.col(f"doc.`{text}`"), "spans")
-    kept = F.when(F.size("spans") == 0, F.col(f"doc.`{text}`")).otherwise(cut)
+    kept = F.udf(lambda body, spans: without_spans(body, spans), "string")(F.col(f"doc.`{text}`"), "spans")
     return found.select(*[kept.alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns])

@@ -110,6 +110,6 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     spans = stored(repeated_spans(docs, key, text, least_run), "passages")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.xxhash64(F.col(f"`{text}`")).alias("copy"))
     match = F.col(f"doc.`{key}`").eqNullSafe(F.col("id")) & (rows["copy"] == spans["copy"])
-    cut = F.udf(_cut, "string", useArrow=True)(F.col(f"doc.`{text}`"), "spans")
+    cut = F.udf(lambda body, spans: _cut(body, spans), "string", useArrow=True)(F.col(f"doc.`{text}`"), "spans")
     none = F.expr("cast(array() as array<struct<start: int, end: int>>)")
     return rows.join(spans, match, "left").select("doc", cut.alias("text"), F.coalesce("spans", none).alias("spans"))

@@ -43,7 +43,7 @@ def merged_headers(response: Column, revisit: Column) -> Column:
 
 def _validators_agree(response: Column, revisit: Column) -> Column:
     """Entity tags decide if both have one, else modification dates; without either in common nothing speaks against it."""
-    of = lambda headers, name: F.element_at(F.filter(_named(headers), lambda e: e["name"] == name), -1)["value"]
+    of = lambda headers, name: F.try_element_at(F.filter(_named(headers), lambda e: e["name"] == name), F.lit(-1))["value"]
     tag = lambda headers: F.regexp_replace(of(headers, "etag"), "^W/", "")
     return F.coalesce(tag(response) == tag(revisit), of(response, "last-modified") == of(revisit, "last-modified"), F.lit(True))
 
