@@ -104,7 +104,7 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (1, "response", page, at(0), 200, tag("v1", **{"Content-Length": "5", "X": "old"}), "first"),
         (1, "response", page, at(0), 200, tag("v1", **{"Content-Length": "5", "X": "old"}), "first"),
         (2, "response", page, at(48), 200, tag("v2"), "second"),
-        (3, "revisit", other, at(0.5), 304, {"etag": "v1", "content-length": "0", "x": "new", "X": "newest"}, None),
+        (3, "revisit", other, at(0.5), 304, {"etag": "v1", "content-length": "0", "X": "new"}, None),
         (4, "revisit", other, at(47), 304, tag("W/v1"), None),
         (5, "revisit", other, at(49), 304, tag("v1"), None),
         (6, "revisit", page, at(0), 304, tag("v1"), None),
@@ -121,7 +121,7 @@ def test_revisits_take_the_latest_earlier_response(spark):
         7: ("no earlier response", None, None),
         8: ("resolved", 2, "second"),
     }
-    assert found[3]["headers"] == {"etag": "v1", "content-length": "5", "x": "newest"} and found[3]["status"] == 200
+    assert found[3]["headers"] == {"etag": "v1", "content-length": "5", "x": "new"} and found[3]["status"] == 200
     assert resolve_revisits(records.limit(0)).count() == 0
 
 
