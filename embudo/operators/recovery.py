@@ -26,7 +26,6 @@ from embudo.config import (
 )
 from embudo.functions.columns import cycle_label_or_null, ntz, report_pct, week_start
 from embudo.operators.history import DEAL_KEYS, with_previous, with_state
-from embudo.session import materialize
 
 
 def in_days(ts: Column | str, start: dt.date, end: dt.date) -> Column:
@@ -35,57 +34,34 @@ def in_days(ts: Column | str, start: dt.date, end: dt.date) -> Column:
     return (ts >= ntz(start)) & (ts < ntz(end + dt.timedelta(days=1)))
 
 
-def first_qualified(history: DataFrame, qualified: Sequence[int] = QUALIFIED_STATES) -> DataFrame:
-    """Earliest qualified instant per deal, anywhere in its history."""
-    return (
-        history.where(F.col("state_id").isin(*qualified))
-        .groupBy(*DEAL_KEYS)
-        .agg(F.min("changed_at").alias("first_qualified_at"))
-    )
-
-
 def earliest_after_zone(
-    rows: DataFrame, is_zone: Column, group: dict[str, Column] | None = None
+    history: DataFrame,
+    candidates: Column,
+    out_of_zone: int = OUT_OF_ZONE_STATE,
+    qualified: Sequence[int] = QUALIFIED_STATES,
+    group: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Per deal (and ``group``), the earliest candidate ``changed_at`` strictly after
-    the deal's earliest out-of-zone instant.
-
-    ``rows`` holds both kinds of row; ``is_zone`` tells them apart, and every other
-    row is a candidate. ``group`` maps names to expressions over the day (column
-    ``_day``), such as a cycle label or a week start.
-
-    One pass reduces the rows to a few values per deal and day (earliest zone
-    instant, earliest and latest candidate), map-side combined before the shuffle,
-    and is checkpointed: the parts below each read different columns of it, so
-    without the checkpoint each would scan and shuffle the history again. The
-    deal's earliest zone instant comes from that small per-day table, so a deal
-    with a tenth of all rows is never gathered in one task. A day wholly after
-    the threshold contributes its earliest candidate; only the one day that
-    contains the threshold goes back to its raw candidates, joined on (deal, day).
+    """Per deal (and ``group``), the earliest candidate ``changed_at`` strictly after the
+    deal's earliest out-of-zone instant, with the deal's ``first_qualified_at``.
+
+    One aggregate, combined map-side, finds both instants of every deal. The candidates
+    are a second scan that their filter prunes, reduced to distinct instants before they
+    meet the deal's row. ``group`` maps names to expressions over ``changed_at``.
     """
     group = group or {}
-    tagged = rows.select(*DEAL_KEYS, "changed_at", is_zone.alias("_z"), F.to_date("changed_at").alias("_day"))
-    per_day = materialize(
-        tagged.groupBy(*DEAL_KEYS, "_day").agg(
-            F.min(F.when(F.col("_z"), F.col("changed_at"))).alias("_zmin"),
-            F.min(F.when(~F.col("_z"), F.col("changed_at"))).alias("_dmin"),
-            F.max(F.when(~F.col("_z"), F.col("changed_at"))).alias("_dmax"),
+    rows = history.where(F.col("state_id").isin(out_of_zone, *qualified))
+    deals = (
+        rows.groupBy(*DEAL_KEYS)
+        .agg(
+            F.min(F.when(F.col("state_id") == out_of_zone, F.col("changed_at"))).alias("_zone_at"),
+            F.min(F.when(F.col("state_id") != out_of_zone, F.col("changed_at"))).alias("first_qualified_at"),
         )
+        .where(F.col("_zone_at").isNotNull())
     )
-    zone = per_day.groupBy(*DEAL_KEYS).agg(F.min("_zmin").alias("zone_at")).where(F.col("zone_at").isNotNull())
-    days = per_day.where(F.col("_dmin").isNotNull()).join(zone, DEAL_KEYS, "inner").withColumns(group)
+    found = history.where(F.col("state_id").isin(*qualified) & candidates).select(*DEAL_KEYS, "changed_at")
+    later = found.join(deals, DEAL_KEYS).where(F.col("changed_at") > F.col("_zone_at")).withColumns(group)
     keys = [*DEAL_KEYS, *group]
-    clear = days.where(F.col("_dmin") > F.col("zone_at")).select(*keys, F.col("_dmin").alias("changed_at"))
-    straddle = days.where((F.col("_dmin") <= F.col("zone_at")) & (F.col("_dmax") > F.col("zone_at"))).select(
-        *keys, "_day", "zone_at"
-    )
-    exact = (
-        tagged.where(~F.col("_z"))
-        .join(straddle, [*DEAL_KEYS, "_day"], "inner")
-        .where(F.col("changed_at") > F.col("zone_at"))
-        .select(*keys, "changed_at")
-    )
-    return clear.unionByName(exact).groupBy(*keys).agg(F.min("changed_at").alias("changed_at"))
+    return later.groupBy(*keys).agg(F.min("changed_at").alias("changed_at"), F.first("first_qualified_at").alias("first_qualified_at"))
 
 
 def recovered_leads(
@@ -96,11 +72,7 @@ def recovered_leads(
     qualified: Sequence[int] = QUALIFIED_STATES,
 ) -> DataFrame:
     """(deal_id, business_line, recovered_at) of deals recovered in the window."""
-    is_zone = F.col("state_id") == out_of_zone
-    in_window = F.col("state_id").isin(*qualified) & in_days("changed_at", start, end)
-    rows = with_state(history).where(is_zone | in_window)
-    rec = earliest_after_zone(rows, is_zone)
-    return rec.select(*DEAL_KEYS, F.col("changed_at").alias("recovered_at"))
+    return recoveries_detail(history, start, end, out_of_zone, qualified).select(*DEAL_KEYS, "recovered_at")
 
 
 def net_recoveries(
@@ -123,23 +95,21 @@ def recoveries_detail(
     qualified: Sequence[int] = QUALIFIED_STATES,
 ) -> DataFrame:
     """Recovered deals with the deal's first qualified instant and the recovery type."""
-    rec = recovered_leads(history, start, end, out_of_zone, qualified)
-    before = first_qualified(with_state(history), qualified)
-    out = rec.join(before, DEAL_KEYS, "left")
-    tipo = F.when(F.col("first_qualified_at") < F.col("recovered_at"), F.lit("requalification")).otherwise(
-        F.lit("net_new")
-    )
-    return out.select(*DEAL_KEYS, "recovered_at", "first_qualified_at", tipo.alias("tipo"))
+    # Rows after the window can neither precede a recovery nor be one.
+    known = with_state(history).where(F.col("changed_at") < ntz(end + dt.timedelta(days=1)))
+    out = earliest_after_zone(known, in_days("changed_at", start, end), out_of_zone, qualified)
+    tipo = F.when(F.col("first_qualified_at") < F.col("changed_at"), F.lit("requalification")).otherwise(F.lit("net_new"))
+    return out.select(*DEAL_KEYS, F.col("changed_at").alias("recovered_at"), "first_qualified_at", tipo.alias("tipo"))
 
 
 def reactivation_episodes(
     history: DataFrame,
-    start: dt.date,
-    end: dt.date,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
     out_of_zone: int = OUT_OF_ZONE_STATE,
     qualified: Sequence[int] = QUALIFIED_STATES,
 ) -> DataFrame:
-    """Every qualified row in the window whose previous zone-or-qualified row is out
+    """Every qualified row in the window (by default, ever) whose previous zone-or-qualified row is out
     of zone. At an equal instant qualified rows come first, so a tie never counts."""
     # Repeated (instant, kind) pairs collapse inside the (deal, day) partitioning the
     # previous-row window needs anyway, so the rows are shuffled once.
@@ -156,9 +126,9 @@ def reactivation_episodes(
         .distinct()
     )
     paired = with_previous(kept, DEAL_KEYS, ["changed_at", "is_zone"], ["changed_at", "is_zone"], day="_day")
-    episodes = paired.where(
-        ~F.col("is_zone") & F.coalesce(F.col("prev_is_zone"), F.lit(False)) & in_days("changed_at", start, end)
-    )
+    episodes = paired.where(~F.col("is_zone") & F.coalesce(F.col("prev_is_zone"), F.lit(False)))
+    if start and end:
+        episodes = episodes.where(in_days("changed_at", start, end))
     return episodes.select(
         *DEAL_KEYS, F.col("changed_at").alias("episode_at"), F.col("prev_changed_at").alias("zone_at")
     )
@@ -174,10 +144,8 @@ def recoveries_by_cycle(
     out-of-zone row) and how many had qualified before; all cycles listed."""
     h = with_state(history)
     lo, hi = min(c.start for c in cycles), max(c.end for c in cycles)
-    is_zone = F.col("state_id") == out_of_zone
-    rows = h.where(is_zone | (F.col("state_id").isin(*qualified) & in_days("changed_at", lo, hi)))
-    rec = earliest_after_zone(rows, is_zone, {"ciclo": cycle_label_or_null(F.col("_day"), cycles)})
-    rec = rec.where(F.col("ciclo").isNotNull()).join(first_qualified(h, qualified), DEAL_KEYS, "left")
+    cycle = {"ciclo": cycle_label_or_null(F.to_date("changed_at"), cycles)}
+    rec = earliest_after_zone(h, in_days("changed_at", lo, hi), out_of_zone, qualified, cycle).where(F.col("ciclo").isNotNull())
     counts = rec.groupBy("ciclo").agg(
         F.count(F.lit(1)).alias("recuperados"),
         F.count_if(F.col("first_qualified_at") < F.col("changed_at")).alias("recalificados"),
@@ -287,7 +255,7 @@ def assignment_coverage(attributes: DataFrame, deals: DataFrame, events: DataFra
     """Cohort size and how many have a deal, an owned deal and a first-assignment event."""
     ids = cohort(attributes)
     flags = deal_flags(deals, ids)
-    event_ids = first_assignment_leads(events).select("nid", F.lit(True).alias("con_evento"))
+    event_ids = first_assignment_leads(events.join(ids, "nid", "left_semi")).select("nid", F.lit(True).alias("con_evento"))
     joined = ids.join(flags, "nid", "left").join(event_ids, "nid", "left")
     agg = joined.agg(
         F.count(F.lit(1)).alias("cohorte"),
@@ -375,7 +343,7 @@ def verified_assignments(attributes: DataFrame, deals: DataFrame, events: DataFr
 def missing_from_mart(attributes: DataFrame, mart: DataFrame, events: DataFrame) -> DataFrame:
     """Recovered rows whose lead has no mart row, flagged when the event exists."""
     rows = attributes.select("deal_id", "nid", "recovered_at").join(mart.select("nid"), "nid", "left_anti")
-    event_ids = first_assignment_leads(events).select("nid", F.lit(True).alias("_ev"))
+    event_ids = first_assignment_leads(events.join(rows.select("nid"), "nid", "left_semi")).select("nid", F.lit(True).alias("_ev"))
     out = rows.join(event_ids, "nid", "left")
     return out.select("deal_id", "nid", "recovered_at", F.coalesce(F.col("_ev"), F.lit(False)).alias("con_evento"))
 
@@ -505,12 +473,12 @@ def weekly_reactivations(
     before the recovery day, so the one-row-per-lead mart shows nothing new;
     'nuevas' got their first assignment on or after it; 'sin_mart' have no row.
 
-    A deal's recovery in a week is its earliest qualified row of the week after its
-    first out-of-zone row, found without gathering a deal's rows in one task.
+    A recovery needs a new closure: only the first qualified row after an out-of-zone
+    row counts. A deal that does this twice in a week counts with the first.
     """
-    is_zone = F.col("state_id") == out_of_zone
-    rows = with_state(history).where(is_zone | F.col("state_id").isin(*qualified))
-    rec = earliest_after_zone(rows, is_zone, {"semana": week_start(F.col("_day"))})
+    week = week_start(F.to_date("episode_at")).alias("semana")
+    episodes = reactivation_episodes(history, out_of_zone=out_of_zone, qualified=qualified)
+    rec = episodes.groupBy(*DEAL_KEYS, week).agg(F.min("episode_at").alias("changed_at"))
     ids = leads.where(F.col("id_negocio").isNotNull()).select("nid", "id_negocio").distinct()
     rows = rec.join(ids, rec["deal_id"] == ids["id_negocio"], "inner").join(mart.select("nid", "dia"), "nid", "left")
     classes = rows.select("semana", "nid", timing_class(F.col("dia"), F.col("changed_at")).alias("clase")).distinct()
@@ -538,7 +506,7 @@ def zone_closure_owner_drift(
 
     Closing a zone rewrites the state but keeps the owner, so a high share here is
     the decoupling a later reopening turns into apparent "unassigned" recoveries.
-    Leads whose history has no out-of-zone row get a NULL week.
+    Leads without a deal id, or whose history has no out-of-zone row, get a NULL week.
     """
     closed = (
         with_state(history)
@@ -546,9 +514,7 @@ def zone_closure_owner_drift(
         .groupBy("deal_id")
         .agg(F.max("changed_at").alias("zone_at"))
     )
-    zone_leads = distinct_leads(
-        leads.where((F.col("id_ultimo_estado") == out_of_zone) & F.col("id_negocio").isNotNull())
-    ).select("nid", "id_negocio", "area_metropolitana")
+    zone_leads = distinct_leads(leads.where(F.col("id_ultimo_estado") == out_of_zone)).select("nid", "id_negocio", "area_metropolitana")
     owned = deals.where(F.col("owner_id").isNotNull()).select("nid").join(zone_leads.select("nid"), "nid", "left_semi")
     owned = owned.distinct().select("nid", F.lit(True).alias("_owned"))
     rows = (
@@ -611,9 +577,8 @@ def recovery_followup_by_cycle(
     deals in one cycle counts once in each class its recoveries fall in.
     """
     lo, hi = min(c.start for c in cycles), max(c.end for c in cycles)
-    is_zone = F.col("state_id") == out_of_zone
-    rows = with_state(history).where(is_zone | (F.col("state_id").isin(*qualified) & in_days("changed_at", lo, hi)))
-    rec = earliest_after_zone(rows, is_zone, {"ciclo": cycle_label_or_null(F.col("_day"), cycles)})
+    cycle = {"ciclo": cycle_label_or_null(F.to_date("changed_at"), cycles)}
+    rec = earliest_after_zone(with_state(history), in_days("changed_at", lo, hi), out_of_zone, qualified, cycle)
     rec = rec.where(F.col("ciclo").isNotNull())
     ids = leads.where(F.col("id_negocio").isNotNull()).select("nid", "id_negocio", "estado").distinct()
     members = rec.join(ids, rec["deal_id"] == ids["id_negocio"], "inner").select(

@@ -278,12 +278,11 @@ GROUP BY m.deal_id, m.nid, m.recovered_at"""
 
 
 WEEKLY_REACTIVATIONS_SQL = f"""WITH {_history()},
-z AS (SELECT deal_id, business_line, min(changed_at) AS zone_at FROM h WHERE state_id = 3 GROUP BY ALL),
+e AS (SELECT DISTINCT deal_id, business_line, changed_at, state_id = 3 AS is_zone FROM h WHERE state_id IN (3, 20, 63)),
+o AS (SELECT *, lag(is_zone) OVER (PARTITION BY deal_id, business_line ORDER BY changed_at, is_zone) AS prev_zone FROM e),
 q AS (
-  SELECT h.deal_id, h.business_line, CAST(date_trunc('week', h.changed_at) AS DATE) AS semana, min(h.changed_at) AS at
-  FROM h JOIN z USING (deal_id, business_line)
-  WHERE h.state_id IN (20, 63) AND h.changed_at > z.zone_at
-  GROUP BY ALL
+  SELECT deal_id, business_line, CAST(date_trunc('week', changed_at) AS DATE) AS semana, min(changed_at) AS at
+  FROM o WHERE NOT is_zone AND prev_zone GROUP BY ALL
 ),
 k AS (
   SELECT DISTINCT q.semana, l.nid,
@@ -302,7 +301,7 @@ FROM k GROUP BY semana"""
 
 ZONE_CLOSURE_OWNER_DRIFT_SQL = f"""WITH {_history()},
 c AS (SELECT deal_id, max(changed_at) AS zone_at FROM h WHERE state_id = 3 GROUP BY deal_id),
-z AS (SELECT DISTINCT nid, id_negocio, area_metropolitana FROM leads WHERE id_ultimo_estado = 3 AND id_negocio IS NOT NULL),
+z AS (SELECT DISTINCT nid, id_negocio, area_metropolitana FROM leads WHERE id_ultimo_estado = 3),
 k AS (
   SELECT z.area_metropolitana, CAST(date_trunc('week', c.zone_at) AS DATE) AS semana,
          EXISTS (SELECT 1 FROM deals d WHERE d.nid = z.nid AND d.owner_id IS NOT NULL) AS con_owner

@@ -16,20 +16,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from embudo.sources.tables import SCHEMAS, Source
+from embudo.sources.tables import SCHEMAS, Source, table_path
 
 BATCH_COLUMN = "batch"
 
 
 def read_stream(spark: SparkSession, src: Source, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name``: a folder given in a mapping ``src``, or the
-    ``<name>.parquet`` files of the folder ``src``."""
+    """Stream the files of table ``name``: a folder given in a mapping ``src``, or
+    ``<name>.parquet`` in the folder ``src``, which can be one file or a folder of part files.
+
+    A table that does not exist is an error, not an empty stream.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if isinstance(src, Mapping):
         return reader.parquet(src[name])
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(str(src))
+    spark.read.schema(SCHEMAS[name]).parquet(table_path(src, name))
+    # A stream source must be a folder or a pattern; this one matches the table alone.
+    return reader.parquet(f"{str(src).rstrip('/')}/{name}.parque[t]")
 
 
 def batch_writer(path: str):
@@ -49,15 +54,19 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise error
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Per key, the values written by the highest batch (empty when nothing was written)."""
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows written so far (none when nothing was written)."""
     try:
-        with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-        log = spark.read.schema(with_batch).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
         return spark.createDataFrame([], schema)
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Per key, the values written by the highest batch (empty when nothing was written)."""
+    log = read_log(spark, path, T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())]))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])

@@ -1,113 +1,36 @@
 """Recovered deals detected continuously as state-history rows arrive.
 
-Rows of both business lines are streamed, reduced to the ones that matter (out
-of zone, and qualified inside the window) and grouped per deal into a custom
-stateful operator (``applyInPandasWithState``). Per deal the state keeps:
-
-- ``zone_us``: the earliest out-of-zone instant seen so far;
-- ``recovered_us``: the earliest qualified instant in the window after it;
-- ``pending``: qualified instants in the window not (yet) after ``zone_us`` and
-  earlier than ``recovered_us`` -- a late, earlier out-of-zone row can turn them
-  into the recovery.
-
-Late rows therefore still create or move a recovery; no row is dropped for
-lateness. Instants travel as wall-clock microseconds so the state does not
-depend on the session time zone.
+Every micro-batch of both business lines is reduced with built-in expressions to the
+instants that can matter: each deal's earliest out-of-zone row of the batch, and its
+distinct qualified instants inside the window. They are kept in a log. Reading the
+recoveries applies the batch job's search to that log, so late rows still create or move
+a recovery, no row is dropped for lateness, and no deal's rows are gathered in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from embudo.config import OUT_OF_ZONE_STATE, QUALIFIED_STATES
 from embudo.operators.history import DEAL_KEYS
-from embudo.operators.recovery import in_days
+from embudo.operators.recovery import in_days, recovered_leads
 from embudo.session import new_work_dir
 from embudo.sources.tables import Source
-from embudo.streaming.common import batch_writer, read_latest, read_stream, run_until_caught_up
+from embudo.streaming.common import batch_writer, read_log, read_stream, run_until_caught_up
 
-
-OUTPUT_SCHEMA = T.StructType(
+LOG_SCHEMA = T.StructType(
     [
         T.StructField("deal_id", T.LongType()),
         T.StructField("business_line", T.StringType()),
-        T.StructField("recovered_us", T.LongType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("zone_us", T.LongType()),
-        T.StructField("recovered_us", T.LongType()),
-        T.StructField("pending", T.ArrayType(T.LongType())),
+        T.StructField("state_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampNTZType()),
     ]
 )
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("deal_id", T.LongType()),
-        T.StructField("business_line", T.StringType()),
-        T.StructField("recovered_at", T.TimestampNTZType()),
-    ]
-)
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-
-
-def wall_micros(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
-
-
-def from_wall_micros(us: Column) -> Column:
-    return F.timestamp_add("MICROSECOND", us, _epoch())
-
-
-def advance(state: tuple | None, zone: Sequence[int] | np.ndarray, qualified: Sequence[int] | np.ndarray) -> tuple:
-    """Fold new out-of-zone and in-window qualified instants into a deal's state.
-
-    Vectorised over the instants of one Arrow batch; the state keeps plain ints.
-    """
-    zone_us, recovered_us, pending = state if state is not None else (None, None, [])
-    zone = np.asarray(zone, dtype=np.int64)
-    if zone.size:
-        first = int(zone.min())
-        zone_us = first if zone_us is None else min(zone_us, first)
-    candidates = np.unique(np.concatenate([np.asarray(pending or [], dtype=np.int64), np.asarray(qualified, dtype=np.int64)]))
-    if zone_us is not None:
-        valid = candidates[candidates > zone_us]
-        if valid.size:
-            best = int(valid[0])
-            recovered_us = best if recovered_us is None else min(recovered_us, best)
-    keep = np.ones(candidates.size, dtype=bool)
-    if zone_us is not None:
-        keep &= candidates <= zone_us
-    if recovered_us is not None:
-        keep &= candidates < recovered_us
-    return zone_us, recovered_us, [int(c) for c in candidates[keep]]
-
-
-def _detect(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = state.get if state.exists else None
-    current = before
-    for pdf in batches:
-        us = pdf["us"].to_numpy(dtype=np.int64)
-        is_zone = pdf["is_zone"].to_numpy(dtype=bool)
-        current = advance(current, us[is_zone], us[~is_zone])
-    state.update(current)
-    old = before[1] if before is not None else None
-    if current[1] is not None and current[1] != old:
-        yield pd.DataFrame({"deal_id": [key[0]], "business_line": [key[1]], "recovered_us": [current[1]]})
 
 
 def relevant_rows(
@@ -117,12 +40,15 @@ def relevant_rows(
     out_of_zone: int = OUT_OF_ZONE_STATE,
     qualified: Sequence[int] = QUALIFIED_STATES,
 ) -> DataFrame:
-    """Out-of-zone rows (any time) and qualified rows in the window, as instants."""
-    is_zone = F.col("state_id") == out_of_zone
-    keep = is_zone | (F.col("state_id").isin(*qualified) & in_days("changed_at", start, end))
-    return history.where(F.col("state_id").isNotNull() & keep).select(
-        *DEAL_KEYS, is_zone.alias("is_zone"), wall_micros(F.col("changed_at")).alias("us")
-    )
+    """Out-of-zone rows (any time) and qualified rows in the window."""
+    keep = (F.col("state_id") == out_of_zone) | (F.col("state_id").isin(*qualified) & in_days("changed_at", start, end))
+    return history.where(keep).select(*LOG_SCHEMA.names)
+
+
+def reduced(rows: DataFrame, out_of_zone: int = OUT_OF_ZONE_STATE) -> DataFrame:
+    """One out-of-zone row per deal, the earliest, and the other rows without repeats."""
+    instant = F.when(F.col("state_id") != out_of_zone, F.col("changed_at")).alias("_instant")
+    return rows.groupBy(*DEAL_KEYS, "state_id", instant).agg(F.min("changed_at").alias("changed_at")).drop("_instant")
 
 
 def start_recovery_stream(
@@ -137,34 +63,20 @@ def start_recovery_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    # Ship the per-deal state function with the job itself, so executors need
-    # no installed copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     lines = {"main": "state_history", "realty": "state_history_realty"}
     streams = [
         read_stream(spark, src, table, max_files_per_trigger).withColumn("business_line", F.lit(line))
         for line, table in lines.items()
     ]
-    history = streams[0].unionByName(streams[1])
-    rows = relevant_rows(history, start, end, out_of_zone, qualified)
-    detected = rows.groupBy(*DEAL_KEYS).applyInPandasWithState(
-        _detect, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        detected.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(table_path))
-        .option("checkpointLocation", checkpoint)
-    )
+    rows = relevant_rows(streams[0].unionByName(streams[1]), start, end, out_of_zone, qualified)
+    write = batch_writer(table_path)
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: write(reduced(batch, out_of_zone), batch_id))
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_recoveries(spark: SparkSession, table_path: str) -> DataFrame:
-    latest = read_latest(spark, table_path, DEAL_KEYS, OUTPUT_SCHEMA)
-    return latest.select(*DEAL_KEYS, from_wall_micros(F.col("recovered_us")).alias("recovered_at"))
-
-
 def recovery_detection_stream(
     spark: SparkSession,
     src: Source,
@@ -180,10 +92,10 @@ def recovery_detection_stream(
     """Process every history file available now and return the recovered deals."""
     if table_path is None or checkpoint is None:
         root = new_work_dir(spark, "recovery_detection_stream")
-        table_path = table_path or f"{root}/recovered"
+        table_path = table_path or f"{root}/instants"
         checkpoint = checkpoint or f"{root}/checkpoint"
     query = start_recovery_stream(
         spark, src, table_path, checkpoint, start, end, out_of_zone, qualified, max_files_per_trigger
     )
     run_until_caught_up(query)
-    return read_recoveries(spark, table_path)
+    return recovered_leads(read_log(spark, table_path, LOG_SCHEMA), start, end, out_of_zone, qualified)

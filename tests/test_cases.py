@@ -397,12 +397,14 @@ def test_zone_closure_owner_drift(spark):
         "deals": frame(spark, "deals", deals),
     }
     got = {(r.area_metropolitana, r.semana): tuple(r)[2:] for r in recovery.zone_closure_owner_drift(spark, src).collect()}
+    # Lead 124 has no deal id yet, so its closure cannot be dated.
     # Deal 21's latest closure (Wednesday 6 May) and deal 22's (Tuesday 5 May) share the
     # week of Monday 4 May; only lead 121 kept an owner.
     assert got == {
         ("Q", D(2026, 5, 4)): (2, 1, 50.0),
         ("Q", None): (1, 0, 0.0),
         ("R", D(2026, 5, 4)): (1, 1, 100.0),
+        (None, None): (1, 0, 0.0),
     }
 
 

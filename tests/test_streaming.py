@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import random
+from functools import reduce
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 
 from embudo.operators import assignments
+from embudo.operators.recovery import recovered_leads
 from embudo.plans import dashboard, recovery
 from embudo.streaming import daily_cube as cube_stream
 from embudo.streaming import first_assignment as mart_stream
@@ -103,37 +105,38 @@ def test_daily_cube_stream_restart_and_failure(spark, sf001, scratch):
         cube_stream.daily_cube_stream(spark, src, cube_path=cube, checkpoint=ck)
 
 
-def test_recovery_state_folding():
-    advance = recovery_stream.advance
-    # A qualified instant before any out-of-zone row waits; a late, earlier zone row releases it.
-    state = advance(None, [], [50])
-    assert state == (None, None, [50])
-    state = advance(state, [70], [80])
-    assert state == (70, 80, [50])
-    state = advance(state, [10], [])
-    assert state == (10, 50, [])
-    # Equal instants never count.
-    assert advance(None, [5], [5]) == (5, None, [5])
-
-
-@settings(max_examples=200, deadline=None)
-@given(
-    rows=st.lists(st.tuples(st.booleans(), st.integers(min_value=0, max_value=40)), max_size=30),
-    cuts=st.lists(st.integers(min_value=0, max_value=30), max_size=5),
-    seed=st.randoms(use_true_random=False),
-)
-def test_recovery_state_folding_any_arrival_order(rows, cuts, seed):
-    # Whatever the arrival order and batching, the fold ends at the brute-force
-    # recovery: the earliest qualified instant strictly after the earliest zone instant.
-    zone = [us for is_zone, us in rows if is_zone]
-    qualified = [us for is_zone, us in rows if not is_zone]
-    expected = min((q for q in qualified if zone and q > min(zone)), default=None)
-    shuffled = list(rows)
-    seed.shuffle(shuffled)
-    bounds = sorted({0, len(shuffled), *[c for c in cuts if c <= len(shuffled)]})
-    state = None
-    for lo, hi in zip(bounds, bounds[1:]):
-        part = shuffled[lo:hi]
-        state = recovery_stream.advance(state, [u for z, u in part if z], [u for z, u in part if not z])
-    got = state[1] if state is not None else None
+def test_recovery_log_in_any_arrival_order(spark):
+    # Made-up histories: whatever the order and the batches, the log gives each deal's
+    # earliest qualified instant strictly after its earliest out-of-zone one.
+    rng = random.Random(3)
+    rows = [(deal, "main", rng.choice([3, 20, 63]), dt.datetime(2026, 7, 8, rng.randrange(24))) for deal in range(150) for _ in range(rng.randrange(7))]
+    expected = {}
+    for deal in range(150):
+        zone = min((at for d, _, state, at in rows if d == deal and state == 3), default=dt.datetime.max)
+        later = [at for d, _, state, at in rows if d == deal and state != 3 and at > zone]
+        if later:
+            expected[deal] = min(later)
+    rng.shuffle(rows)
+    batches = [spark.createDataFrame(rows[i::3], recovery_stream.LOG_SCHEMA) for i in range(3)]
+    log = reduce(DataFrame.unionByName, [recovery_stream.reduced(b) for b in [*batches, batches[0]]])
+    got = {r["deal_id"]: r["recovered_at"] for r in recovered_leads(log, **WINDOW).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch, parts):
+    for name in ("funnel_events", "state_history", "state_history_realty", "daily_counts"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(parts).write.parquet(f"{scratch}/{name}.parquet")
+    same = [
+        (mart_stream.first_assignment_stream, recovery.first_assignment_mart, {}),
+        (recovery_stream.recovery_detection_stream, recovery.recovered_leads, WINDOW),
+        (cube_stream.daily_cube_stream, dashboard.daily_cube, {}),
+    ]
+    for stream, batch, options in same:
+        rows = rows_of_spark(stream(spark, scratch, **options))
+        assert rows and not diff(rows, rows_of_spark(batch(spark, sf0001, **options)))
+
+
+def test_stream_of_a_missing_table_fails(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        cube_stream.daily_cube_stream(spark, scratch)
