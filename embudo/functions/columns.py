@@ -149,11 +149,6 @@ def quarter_label(day: Column | str) -> Column:
     return F.format_string("Q%d %d", F.quarter(_c(day)), F.year(_c(day)))
 
 
-def year_label(day: Column | str) -> Column:
-    """The year as four digits."""
-    return F.lpad(F.year(_c(day)).cast("string"), 4, "0")
-
-
 def cycle_label(day: Column | str, cycles: Sequence[Cycle] = DEFAULT_CYCLES) -> Column:
     """Label of the first cycle whose closed interval holds the date, else 'Anterior'.
 

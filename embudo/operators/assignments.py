@@ -38,11 +38,6 @@ def new_mart_rows(mart: DataFrame, events: DataFrame, name: str = FIRST_ASSIGNME
     return first_assignment_mart(events, name).join(mart.select("nid"), "nid", "left_anti")
 
 
-def merged_mart(mart: DataFrame, events: DataFrame, name: str = FIRST_ASSIGNMENT_EVENT) -> DataFrame:
-    """Existing rows unchanged plus the new leads' rows; merging twice changes nothing."""
-    return mart.select("nid", "dia").unionByName(new_mart_rows(mart, events, name))
-
-
 def mart_reconciliation(mart: DataFrame, events: DataFrame, name: str = FIRST_ASSIGNMENT_EVENT) -> DataFrame:
     """Mart date against event-log date per lead: coincide, difiere, solo_mart, solo_eventos."""
     from_events = first_assignment_mart(events, name).withColumnRenamed("dia", "dia_evento")

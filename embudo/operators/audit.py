@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from embudo.operators.joins import bounded_broadcast
-
 
 def registered_names(campaigns: DataFrame) -> DataFrame:
     return campaigns.select(F.col("campana_mercadeo_original").alias("_name")).where(F.col("_name").isNotNull()).distinct()
@@ -23,7 +21,7 @@ def unregistered_campaigns(leads: DataFrame, campaigns: DataFrame) -> DataFrame:
     ``leads`` counts distinct lead ids, so repeated lead rows count once.
     """
     captured = leads.where(F.col("campana_mercadeo").isNotNull() & (F.col("campana_mercadeo") != ""))
-    names = bounded_broadcast(registered_names(campaigns))
+    names = registered_names(campaigns)
     unmatched = captured.join(names, captured["campana_mercadeo"] == names["_name"], "left_anti")
     return unmatched.groupBy("campana_mercadeo").agg(
         F.count_distinct("nid").alias("leads"),
@@ -45,7 +43,7 @@ def campaign_registration_conflicts(campaigns: DataFrame, leads: DataFrame) -> D
         )
         .where(F.col("registros") > 1)
     )
-    names = bounded_broadcast(dup.select(F.col("campana_mercadeo_original").alias("_name")))
+    names = dup.select(F.col("campana_mercadeo_original").alias("_name"))
     affected = (
         leads.join(names, leads["campana_mercadeo"] == names["_name"], "left_semi")
         .groupBy(F.col("campana_mercadeo").alias("_name"))
@@ -73,7 +71,7 @@ def multiplied_leads(classified: DataFrame, leads: DataFrame, campaigns: DataFra
         .groupBy("nid")
         .agg(F.count(F.lit(1)).alias("copias"), F.first("campana_mercadeo").alias("_cmp"))
     )
-    registrations = bounded_broadcast(
+    registrations = (
         campaigns.where(F.col("campana_mercadeo_original").isNotNull())
         .groupBy(F.col("campana_mercadeo_original").alias("_name"))
         .agg(F.count(F.lit(1)).alias("_regs"))

@@ -68,18 +68,6 @@ def created_between(ts: Column | str, start: dt.date, end: dt.date, whole_days:
     return (ts >= ntz(start)) & (ts <= ntz(end))
 
 
-def filter_created_window(
-    leads: DataFrame,
-    as_of: dt.date | None = None,
-    start: dt.date | None = None,
-    end: dt.date | None = None,
-    whole_days: bool = False,
-) -> DataFrame:
-    """Keep leads created in the closed window (defaults: 30 days ago to yesterday)."""
-    d_start, d_end = report_window(as_of)
-    return leads.where(created_between("fecha_creacion", start or d_start, end or d_end, whole_days))
-
-
 def filter_sources(leads: DataFrame, sources: Sequence[str] = REPORT_SOURCES) -> DataFrame:
     """Keep leads whose source is exactly one of ``sources`` (NULL never passes)."""
     return leads.where(F.col("fuente").isin(*sources))
@@ -92,7 +80,7 @@ def join_campaigns(leads: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.col("mkt_channel_medium").alias("_cmp_medium"),
         F.col("mkt_platform").alias("_cmp_platform"),
     ).where(F.col("_cmp_name").isNotNull())
-    return left_join_nullable_key(leads, lookup, "campana_mercadeo", "_cmp_name")
+    return left_join_nullable_key(leads, lookup, "campana_mercadeo", "_cmp_name", spread_by="nid")
 
 
 def join_deals(leads: DataFrame, deals: DataFrame) -> DataFrame:

@@ -1,47 +1,20 @@
-"""Join helpers: broadcast only behind a size check, keep NULL keys out of shuffles."""
+"""Join helper for keys that are often NULL."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (rows) that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 200_000
+# Parts that rows with a NULL key are spread over.
+NULL_PARTS = 256
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Runs a small job that stops reading after ``max_rows + 1`` rows, so the check
-    costs at most that many rows whatever the table's size.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged
-    (the planner then picks a shuffle join, and adaptive execution may still
-    broadcast it from runtime statistics)."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def left_join_nullable_key(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str, spread_by: str) -> DataFrame:
     """Left equi-join where many left rows may have a NULL key.
 
-    A NULL key never matches, so those rows bypass the join instead of piling into
-    one shuffle partition. Small right sides are broadcast after a size check.
+    Such rows match nothing. If the join shuffles, a second key taken from the column
+    ``spread_by`` keeps them from piling into one partition.
     """
-    cond: Column = left[left_key] == right[right_key]
-    if has_at_most(right, max_rows):
-        return left.join(F.broadcast(right), cond, "left")
-    nulls = left.where(F.col(left_key).isNull())
-    for field in right.schema.fields:
-        nulls = nulls.withColumn(field.name, F.lit(None).cast(field.dataType))
-    keyed = left.where(F.col(left_key).isNotNull()).join(right, cond, "left")
-    return keyed.unionByName(nulls)
+    part = F.when(left[left_key].isNull(), F.pmod(F.xxhash64(left[spread_by]), F.lit(NULL_PARTS))).otherwise(F.lit(0))
+    keyed = right.withColumn("_part", F.lit(0).cast("long"))
+    return left.join(keyed, (left[left_key] == keyed[right_key]) & (part == keyed["_part"]), "left").drop("_part")
