@@ -32,9 +32,13 @@ REPORT_COLUMNS = [
 ]
 
 
-def segment_counts(classified: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Rows counted per segment, reason and outcome (column ``n``)."""
-    keys = [*SEGMENT_KEYS, *extra_keys, "razon_rechazo", "estado_categorizado"]
+def segment_counts(classified: DataFrame, extra_keys: Sequence[str] = (), segment: Sequence[str] = SEGMENT_KEYS) -> DataFrame:
+    """Rows counted per segment, reason and outcome (column ``n``).
+
+    A result that needs fewer keys than the full segment passes those alone: campaign
+    names are many, so leaving them out keeps the shuffled groups few.
+    """
+    keys = [*segment, *extra_keys, "razon_rechazo", "estado_categorizado"]
     return classified.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -42,9 +42,11 @@ def shared_cube(spark: SparkSession, src: Source, path: str | None = None, fmt:
     return materialize(cube_of(spark, src, path, fmt))
 
 
-def daily_counts_typed(spark: SparkSession, src: Source) -> DataFrame:
+def daily_counts_typed(
+    spark: SparkSession, src: Source, counts_path: str | None = None, counts_format: str = "parquet"
+) -> DataFrame:
     """The export with DATE and BIGINT columns; fails on any malformed row."""
-    return dc.typed(_counts(spark, src))
+    return dc.typed(_counts(spark, src, counts_path, counts_format))
 
 
 def daily_counts_rejects(spark: SparkSession, src: Source) -> DataFrame:

@@ -18,7 +18,7 @@ from embudo.functions.columns import cycle_label_or_null, ntz, report_pct
 from embudo.operators import audit, enrich, report
 from embudo.sources.publish import publish_snapshot, read_published, write_csv_export
 from embudo.sources.tables import Source, scan_campaigns, scan_deals, scan_leads
-from embudo.session import checkpoint_root, materialize
+from embudo.session import checkpoint_root, materialize, new_work_dir
 
 
 def _tables(spark: SparkSession, src: Source) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -30,8 +30,14 @@ def classified(spark: SparkSession, src: Source, as_of: dt.date | None = None, w
     return enrich.classified_leads(leads, campaigns, deals, as_of=as_of, whole_days=whole_days)
 
 
-def segment_counts(spark: SparkSession, src: Source, as_of: dt.date | None = None, whole_days: bool = False) -> DataFrame:
-    return report.segment_counts(classified(spark, src, as_of, whole_days))
+def segment_counts(
+    spark: SparkSession,
+    src: Source,
+    as_of: dt.date | None = None,
+    whole_days: bool = False,
+    segment: Sequence[str] = report.SEGMENT_KEYS,
+) -> DataFrame:
+    return report.segment_counts(classified(spark, src, as_of, whole_days), segment=segment)
 
 
 def lead_universe(spark: SparkSession, src: Source, as_of: dt.date | None = None) -> DataFrame:
@@ -75,19 +81,19 @@ def anti_funnel_report_whole_days(spark: SparkSession, src: Source, as_of: dt.da
 
 
 def executive_summary(spark: SparkSession, src: Source, as_of: dt.date | None = None) -> DataFrame:
-    return report.executive_summary(segment_counts(spark, src, as_of))
+    return report.executive_summary(segment_counts(spark, src, as_of, segment=()))
 
 
 def source_breakdown(spark: SparkSession, src: Source, as_of: dt.date | None = None) -> DataFrame:
-    return report.source_breakdown(segment_counts(spark, src, as_of))
+    return report.order_by_volume(report.source_breakdown(segment_counts(spark, src, as_of, segment=report.SOURCE_KEYS)), "creados", [*report.SOURCE_KEYS])
 
 
 def reason_distribution(spark: SparkSession, src: Source, as_of: dt.date | None = None) -> DataFrame:
-    return report.reason_distribution(segment_counts(spark, src, as_of))
+    return report.reason_distribution(segment_counts(spark, src, as_of, segment=()))
 
 
 def granular_breakdown(spark: SparkSession, src: Source, as_of: dt.date | None = None) -> DataFrame:
-    return report.granular_breakdown(segment_counts(spark, src, as_of))
+    return report.order_by_volume(report.granular_breakdown(segment_counts(spark, src, as_of)), "creados", [*report.SEGMENT_KEYS])
 
 
 def attributed_segments(spark: SparkSession, src: Source, as_of: dt.date | None = None) -> DataFrame:
@@ -95,7 +101,7 @@ def attributed_segments(spark: SparkSession, src: Source, as_of: dt.date | None
 
 
 def top_rejection_reasons(spark: SparkSession, src: Source, as_of: dt.date | None = None, k: int = 10) -> DataFrame:
-    return report.top_reasons(report.reason_distribution(segment_counts(spark, src, as_of)), k)
+    return report.top_reasons(report.reason_distribution(segment_counts(spark, src, as_of, segment=())), k)
 
 
 def segment_reason_matrix(spark: SparkSession, src: Source, as_of: dt.date | None = None) -> DataFrame:
@@ -241,8 +247,8 @@ def source_channel_trend(spark: SparkSession, src: Source, cycles: Sequence[Cycl
 def lead_daily_counts(spark: SparkSession, src: Source, export_to: str | None = None) -> DataFrame:
     """Classified rows of every creation date counted in the daily-counts layout.
 
-    With ``export_to`` the counts are also written there as a UTF-8 CSV export
-    that the dashboard refresh reads.
+    The counts are written to ``export_to`` (default: a new folder under the shared work
+    folder) as a UTF-8 CSV export that the dashboard refresh reads.
     """
     leads, campaigns, deals = _tables(spark, src)
     rows = enrich.enriched_leads(leads, campaigns, deals, keep=None)
@@ -252,8 +258,8 @@ def lead_daily_counts(spark: SparkSession, src: Source, export_to: str | None =
         F.col("mkt_channel_medium").alias("canal"),
         F.col("razon_rechazo").alias("estado_especifico"),
     ).agg(F.count(F.lit(1)).alias("cantidad"))
-    if export_to:
-        write_csv_export(out, export_to)
+    out = materialize(out)
+    write_csv_export(out, export_to or new_work_dir(spark, "lead_daily_counts"))
     return out
 
 

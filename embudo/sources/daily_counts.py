@@ -31,7 +31,7 @@ def read_daily_counts(spark: SparkSession, src: Source | None = None, path: str
     if fmt == "csv":
         if path is None:
             raise ValueError("a CSV export needs a path")
-        return read_csv_export(spark, path, COLUMNS)
+        return read_csv_export(spark, path, COLUMNS, multiline=True)
     if path is not None:
         return read_table(spark, {"daily_counts": path}, "daily_counts")
     return read_table(spark, src, "daily_counts")
@@ -60,27 +60,22 @@ def problems(counts: DataFrame) -> DataFrame:
 
 
 def checked(counts: DataFrame) -> DataFrame:
-    """Text columns kept as they are, ``cantidad`` as BIGINT; the job fails on an invalid row."""
-    fecha, cantidad = F.col("fecha_creacion"), F.col("cantidad")
-    fecha_ok = F.when(valid_date(fecha), fecha).otherwise(
-        F.raise_error(F.concat(F.lit("daily counts: bad fecha_creacion "), F.coalesce(fecha, F.lit("NULL"))))
-    )
-    count_ok = F.when(valid_count(cantidad), _count_value(cantidad)).otherwise(
-        F.raise_error(F.concat(F.lit("daily counts: bad cantidad "), F.coalesce(cantidad, F.lit("NULL"))))
-    )
-    return counts.select(
-        fecha_ok.alias("fecha_creacion"),
-        "fuente",
-        "canal",
-        "estado_especifico",
-        count_ok.alias("cantidad"),
-    )
+    """Text columns kept as they are, ``cantidad`` as BIGINT; the job fails on an invalid row.
+
+    The rules are a filter, so they hold even if the result is only counted.
+    """
+
+    def refused(column: str) -> Column:
+        return F.raise_error(F.concat(F.lit(f"daily counts: bad {column} "), F.coalesce(F.col(column), F.lit("NULL")))).cast("boolean")
+
+    valid = F.when(~valid_date("fecha_creacion"), refused("fecha_creacion")).when(~valid_count("cantidad"), refused("cantidad"))
+    count = F.when(valid_count("cantidad"), _count_value(F.col("cantidad")))
+    return counts.where(valid.otherwise(F.lit(True))).select(*COLUMNS[:-1], count.alias("cantidad"))
 
 
 def typed(counts: DataFrame) -> DataFrame:
     """The export typed: DATE and BIGINT; the job fails on an invalid row."""
-    rows = checked(counts)
-    return rows.withColumn("fecha_creacion", F.to_date("fecha_creacion", "yyyy-MM-dd"))
+    return checked(counts).withColumn("fecha_creacion", F.try_to_date("fecha_creacion", "yyyy-MM-dd"))
 
 
 TEXT_SCHEMA = SCHEMAS["daily_counts"]

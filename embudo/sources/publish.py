@@ -2,9 +2,9 @@
 
 A published table is a folder of versions, ``<path>/version=<stamp>-<id>``. Each
 publish writes a complete new version in one Spark job; the output committer only
-moves files into the version folder when the job commits, so a stopped run leaves
-no visible files and readers keep seeing the previous version. Readers take the
-newest version present. A rerun writes a new version with the same content.
+moves files into the version folder when the job commits, and ends with a ``_SUCCESS``
+marker. Readers take the newest version that has one, so a publish that stopped halfway
+leaves them the previous version. A rerun writes a new version with the same content.
 """
 
 from __future__ import annotations
@@ -29,12 +29,21 @@ def publish_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return version
 
 
+def published_versions(spark: SparkSession, path: str) -> list[str]:
+    """The versions that were published whole, the oldest first."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{VERSION_COLUMN}=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+    return sorted(status.getPath().getParent().getName().partition("=")[2] for status in found)
+
+
 def read_published(spark: SparkSession, path: str, fmt: str = "parquet", version: str | None = None) -> DataFrame:
     """The newest (or the given) version of a published table."""
-    df = spark.read.format(fmt).load(path)
     if version is None:
-        version = df.agg(F.max(VERSION_COLUMN)).scalar()
-    return df.where(F.col(VERSION_COLUMN) == version).drop(VERSION_COLUMN)
+        versions = published_versions(spark, path)
+        if not versions:
+            raise FileNotFoundError(f"no published version at {path}")
+        version = versions[-1]
+    return spark.read.format(fmt).load(f"{path.rstrip('/')}/{VERSION_COLUMN}={version}")
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:

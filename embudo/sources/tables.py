@@ -97,10 +97,3 @@ def scan_campaigns(spark: SparkSession, src: Source) -> DataFrame:
 
 def scan_deals(spark: SparkSession, src: Source) -> DataFrame:
     return read_table(spark, src, "deals")
-
-
-def scan_recovery_input(spark: SparkSession, src: Source, kind: str) -> DataFrame:
-    """State history of either business line, the funnel events or the mart."""
-    if kind not in ("state_history", "state_history_realty", "funnel_events", "first_assignments"):
-        raise ValueError(f"unknown recovery input {kind!r}")
-    return read_table(spark, src, kind)
