@@ -92,9 +92,9 @@ def find_contamination(
     size = windows.agg(F.sum(F.length("window") + F.length(F.concat_ws(",", "items")) + 64)).first()[0] or 0
     slices = -(-size // slice_bytes) or 1
     context = docs.sparkSession.sparkContext
-    found = whole_rows(docs).withColumns(
-        {"n_words": F.lit(0).cast("long"), "spans": F.expr("cast(array() as array<struct<start: int, end: int>>)"), "items": F.expr("cast(array() as array<string>)")}
-    )
+    no_spans = F.expr("cast(array() as array<struct<start: int, end: int>>)").alias("spans")
+    no_items = F.expr("cast(array() as array<string>)").alias("items")
+    found = whole_rows(docs).select("doc", F.lit(0).cast("long").alias("n_words"), no_spans, no_items)
     for i in range(slices):
         part = windows.where(F.pmod(F.xxhash64("window"), F.lit(slices)) == i) if slices > 1 else windows
         sent = context.broadcast({bytes(r["window"]): list(r["items"]) for r in part.toLocalIterator()})

@@ -51,10 +51,11 @@ def host_links(pages: DataFrame) -> DataFrame:
     links = links.select("source", lower_ascii(F.regexp_replace("target", ":[0-9]+$", "")).alias("target")).distinct()
     known = pages.select("host").unionByName(links.select(F.col("target").alias("host"))).distinct()
     labels = F.split("host", r"\.")
-    above = F.explode(F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda i: F.struct(
-        F.array_join(F.slice(labels, i, F.size(labels)), ".").alias("a"), F.array_join(F.slice(labels, i + 1, F.size(labels)), ".").alias("b"))))
-    family = known.where(F.size(labels) > 1).select(above.alias("x")).select("x.*").where(F.col("b").contains(".")).distinct()
-    both = family.select(F.col("a").alias("source"), F.col("b").alias("target")).unionByName(family.select(F.col("b").alias("source"), F.col("a").alias("target")))
+    end_from = lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
+    steps = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda i: F.struct(end_from(i).alias("source"), end_from(i + 1).alias("target")))
+    family = known.where(F.size(labels) > 1).select(F.explode(steps).alias("step")).select("step.*")
+    family = family.where(F.col("target").contains(".")).distinct()
+    both = family.unionByName(family.select(F.col("target").alias("source"), F.col("source").alias("target")))
     return links.unionByName(both).where("source <> target and source <> '' and target <> ''").distinct()
 
 

@@ -116,8 +116,9 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
                 [pa.array([name] * len(some), pa.string()), pa.array(some), pa.array(counts[some])], ["lang", "bucket", "n"]
             )
 
-    named = docs.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).where("lang is not null and text is not null")
-    rows = named.mapInArrow(run, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    named = docs.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text"))
+    counted = named.where("lang is not null and text is not null").mapInArrow(run, "lang string, bucket long, n long")
+    rows = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(rows["lang"].unique())
     counts = np.zeros((BUCKETS + len(SCRIPTS), len(languages)))
     if languages:
@@ -182,15 +183,15 @@ def _label_together(texts: list[str], model: LanguageModel, penalty: float) -> l
     text, start, end = (np.concatenate(x) for x in zip(*parts))
     path = best_path(np.concatenate(scores), np.bincount(text, minlength=len(texts)), penalty)
     width = len(model.languages)
-    weight = np.bincount(text * width + path, (end - start) * np.concatenate(known), len(texts) * width).reshape(-1, width)
-    letters = np.bincount(text, end - start, len(texts))
-    for i in np.flatnonzero(weight.sum(1)):
-        top = weight[i].argmax()
-        out[i] = (model.languages[top], float(weight[i, top] / letters[i]), [])
+    cell, size, total = text * width + path, end - start, len(texts) * width
+    letters = np.bincount(cell, size, total).reshape(-1, width)
+    familiar = np.bincount(cell, size * np.concatenate(known), total).reshape(-1, width)
+    for i in np.flatnonzero(letters.sum(1)):
+        top = (familiar if familiar[i].any() else letters)[i].argmax()
+        out[i] = (model.languages[top], float(familiar[i, top] / letters[i].sum()), [])
     turns = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(path, prepend=-1))
     for a, b in zip(turns, [*turns[1:], len(text)]):
-        if out[text[a]][0] != UNKNOWN:
-            out[text[a]][2].append({"lang": model.languages[path[a]], "start": int(start[a]), "end": int(end[b - 1])})
+        out[text[a]][2].append({"lang": model.languages[path[a]], "start": int(start[a]), "end": int(end[b - 1])})
     return out
 
 
@@ -209,11 +210,11 @@ def label_texts(texts: list[str | None], model: LanguageModel, penalty: float =
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
     """``(doc, lang_pred, score, lang_spans)`` of every document; ``doc`` holds the whole input row.
 
-    ``score`` is the share of the text's letters in spans of ``lang_pred``; ``lang_spans``
-    are the spans in characters. Ties go to the language that comes first by name. A text
-    that is null, has no letters, or is only in scripts of no learned language is ``und``
-    with score 0 and no spans; so is every text if nothing was learned. Empty tables give
-    empty results and repeated rows equal ones.
+    ``score`` is the share of the text's letters that stand in spans of ``lang_pred`` and in
+    a script that a learned language uses; it is 0 if no letter does. ``lang_spans`` are the
+    spans in characters. Ties go to the language that comes first by name. A text that is
+    null or has no letters is ``und`` with score 0 and no spans; so is every text if nothing
+    was learned. Empty tables give empty results and repeated rows equal ones.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -233,5 +234,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The documents, with their own columns, in which a learned language was found."""
-    return identify_languages(docs, model, text).where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    """The documents, with their own columns, that have letters in a script of a learned language."""
+    return identify_languages(docs, model, text).where("score > 0").select("doc.*")

@@ -107,12 +107,10 @@ def mix(
     slim = stored(rows.drop("doc"), "mixture")
     leaves = slim.groupBy("leaf").agg(F.sum("tokens").alias("tokens"))
     budgets = leaf_budgets(leaves.select("leaf.*", "tokens"), names, weights, share, max_epochs)
-    epochs = budgets.where("budget > 0").select(
-        F.struct(*names).alias("leaf"),
-        "tokens",
-        F.expr("explode(transform(sequence(1, cast(ceil(budget / tokens) as int)), e -> (e as epoch, least(tokens, budget - (e - 1) * tokens) as wanted)))").alias("e"),
-    )
-    limits = stored(_limits(slim, epochs.select("leaf", "tokens", "e.*"), seed), "mixture")
+    epoch = F.expr("explode(sequence(1, cast(ceil(budget / tokens) as int)))").alias("epoch")
+    epochs = budgets.where("budget > 0").select(F.struct(*names).alias("leaf"), "tokens", "budget", epoch)
+    wanted = F.expr("least(tokens, budget - (epoch - 1) * tokens)").alias("wanted")
+    limits = stored(_limits(slim, epochs.select("leaf", "tokens", "epoch", wanted), seed), "mixture")
     taken = rows.join(limits, "leaf").where(_place(seed) <= F.col("place_limit"))
     return taken.select("doc", "leaf", "tokens", "epoch")
 

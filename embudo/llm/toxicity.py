@@ -67,14 +67,22 @@ def _telling_features(rows: DataFrame, categories: Sequence[str]) -> list[bytes]
     for category, positive in zip(categories, totals[1:]):
         share = (positive or 0) / max(1, totals[0])
         expected = F.col("n") * share
-        lead = F.when(F.col(category) > expected, (F.col(category) - expected) ** 2 / (expected * (1 - share) * (1 - F.col("n") / (totals[0] + 1))))
+        spread = expected * (1 - share) * (1 - F.col("n") / (totals[0] + 1))
+        lead = F.when(F.col(category) > expected, (F.col(category) - expected) ** 2 / spread)
         if 0 < share < 1:
             best = held.where(lead > 10.8).orderBy(lead.desc(), "feature").limit(MAX_FEATURES)
             found.update(bytes(r["feature"]) for r in best.select("feature").collect())
     return sorted(found)
 
 
-def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], key: str = "doc_id", text: str = "text", max_labelled: int = MAX_LABELLED) -> Chain:
+def fit_chain(
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    key: str = "doc_id",
+    text: str = "text",
+    max_labelled: int = MAX_LABELLED,
+) -> Chain:
     """Fits the chain on documents with labels, in the order of ``categories``.
 
     ``labels`` has the key and a 0/1 column for each category; a null counts as 0 and

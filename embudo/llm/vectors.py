@@ -77,7 +77,10 @@ def _blocks(vectors: DataFrame, pivots: np.ndarray, rows: int, name: str) -> Dat
             cuts = np.concatenate([[0], np.flatnonzero(np.diff(pivot)) + 1, [len(pivot)]])
             bounds = [(i, min(i + rows, b)) for a, b in zip(cuts[:-1], cuts[1:]) for i in range(a, b, rows)]
             norms = np.sqrt((body.astype(float) ** 2).sum(1))
-            made = [(int(pivot[a]), distance[a:b].min(), distance[a:b].max(), norms[a:b].max(), b - a, ids[a:b].tobytes(), body[a:b].tobytes()) for a, b in bounds]
+            made = [
+                (int(pivot[a]), distance[a], distance[b - 1], norms[a:b].max(), b - a, ids[a:b].tobytes(), body[a:b].tobytes())
+                for a, b in bounds
+            ]
             names = ["pivot", "near", "far", "norm", "size", "ids", "vectors"]
             kinds = [pa.int32(), *[pa.float64()] * 3, pa.int32(), pa.binary(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*made), kinds)], names)

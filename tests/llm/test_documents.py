@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from embudo.llm import simhash
 from embudo.llm.components import connected_components
 from embudo.llm.decontamination import find_contamination, remove_contamination
-from embudo.llm.language import UNKNOWN, identify_languages, learn_languages
+from embudo.llm.language import UNKNOWN, identify_languages, learn_languages, with_known_language
 from embudo.llm.passages import remove_repeated_passages
 from embudo.llm.simhash import near_duplicates, without_near_duplicates
 from embudo.llm.toxicity import fit_chain, score_toxicity
@@ -140,7 +140,8 @@ def test_languages_of_whole_and_mixed_texts(spark):
     first, second = " ".join(prose(rng, 30, "abcdefg")), " ".join(prose(rng, 60, "klmnopq"))
     given = {1: first, 2: second, 3: f"{first} {second}", 4: "где", 5: None, 6: "", 7: "12 !?", 8: "漢字", 9: "ab " * 40_000}
     found = {r["doc"]["doc_id"]: r for r in identify_languages(table(spark, given), model).collect()}
-    assert [found[i]["lang_pred"] for i in range(1, 10)] == ["aa", "bb", "bb", "cc", UNKNOWN, UNKNOWN, UNKNOWN, UNKNOWN, "aa"]
+    assert [found[i]["lang_pred"] for i in range(1, 10)] == ["aa", "bb", "bb", "cc", UNKNOWN, UNKNOWN, UNKNOWN, "aa", "aa"]
+    assert found[8]["score"] == 0 and with_known_language(table(spark, given), model).count() == 5
     assert all(0 <= r["score"] <= 1 for r in found.values())
     spans = [(s["lang"], s["start"], s["end"]) for s in found[3]["lang_spans"]]
     assert spans == [("aa", 0, len(first)), ("bb", len(first) + 1, len(first) + 1 + len(second))]
