@@ -37,6 +37,13 @@ def ntz(day: dt.date | dt.datetime) -> Column:
     return F.lit(day).cast(T.TimestampNTZType())
 
 
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds of a wall-clock timestamp since 1970, whatever the session's time zone."""
+    ts = _c(ts)
+    seconds = F.unix_date(F.to_date(ts)) * F.lit(86_400) + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds.cast("long") * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 # --- lead enrichment -------------------------------------------------------
 
 

@@ -19,7 +19,8 @@ from embudo.config import DASHBOARD_SOURCES, DEFAULT_CYCLES, Cycle
 from embudo.functions.columns import ntz, refresh_stamp
 from embudo.operators import dashboard as dash
 from embudo.operators import periods
-from embudo.session import checkpoint_root, materialize
+from embudo.plans.report import lead_daily_counts
+from embudo.session import checkpoint_root, materialize, new_work_dir
 from embudo.sources import daily_counts as dc
 from embudo.sources.publish import publish_snapshot, read_published
 from embudo.sources.tables import Source
@@ -191,3 +192,14 @@ def dashboard_refresh(
     path = publish_to or f"{checkpoint_root(spark)}/embudo/published/dashboard"
     version = publish_snapshot(row, path)
     return read_published(spark, path, version=version)
+
+
+def dashboard_from_leads(
+    spark: SparkSession, src: Source, refreshed_at: dt.datetime | None = None, publish_to: str | None = None
+) -> DataFrame:
+    """Whole route from leads to dashboard: classify every lead, export the daily counts as CSV,
+    and refresh the dashboard from that export. A rerun writes a new export and publishes again."""
+    export = new_work_dir(spark, "lead_daily_counts")
+    lead_daily_counts(spark, src, export_to=export)
+    path = publish_to or f"{checkpoint_root(spark)}/embudo/published/dashboard_from_leads"
+    return dashboard_refresh(spark, src, refreshed_at, export, "csv", path)

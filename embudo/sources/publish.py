@@ -47,14 +47,17 @@ def read_published(spark: SparkSession, path: str, fmt: str = "parquet", version
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header; embedded quotes are doubled, as common CSV readers expect,
-    and surrounding spaces are kept."""
+    """UTF-8 CSV with a header in a new folder; fails if ``path`` exists.
+
+    Every field is quoted, so line breaks and surrounding spaces are kept. Embedded quotes
+    are doubled, as common CSV readers expect."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
+        .option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
