@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from embudo.operators.joins import left_join_nullable_key
+
 
 def registered_names(campaigns: DataFrame) -> DataFrame:
     return campaigns.select(F.col("campana_mercadeo_original").alias("_name")).where(F.col("_name").isNotNull()).distinct()
@@ -59,35 +61,23 @@ def campaign_registration_conflicts(campaigns: DataFrame, leads: DataFrame) -> D
     )
 
 
-def multiplied_leads(classified: DataFrame, leads: DataFrame, campaigns: DataFrame, deals: DataFrame) -> DataFrame:
-    """Leads with more than one classified row and the three factors behind it.
+def multiplied_leads(leads: DataFrame, campaigns: DataFrame, deals: DataFrame) -> DataFrame:
+    """Leads that the report's joins turn into more than one row, and the three factors behind it.
 
-    filas = copias x max(campanas, 1) x max(deals, 1).
+    ``leads`` are the lead rows the report keeps. filas = copias x max(campanas, 1) x max(deals, 1).
     """
-    multi = classified.groupBy("nid").agg(F.count(F.lit(1)).alias("filas")).where(F.col("filas") > 1)
-    ids = multi.select("nid")
-    copies = (
-        leads.join(ids, "nid", "left_semi")
-        .groupBy("nid")
-        .agg(F.count(F.lit(1)).alias("copias"), F.first("campana_mercadeo").alias("_cmp"))
-    )
+    copies = leads.groupBy("nid").agg(F.count("*").alias("copias"), F.first("campana_mercadeo").alias("_cmp"))
     registrations = (
         campaigns.where(F.col("campana_mercadeo_original").isNotNull())
         .groupBy(F.col("campana_mercadeo_original").alias("_name"))
-        .agg(F.count(F.lit(1)).alias("_regs"))
+        .agg(F.count("*").alias("_regs"))
     )
-    deal_counts = deals.join(ids, "nid", "left_semi").groupBy("nid").agg(F.count(F.lit(1)).alias("deals"))
-    out = (
-        multi.join(copies, "nid", "left")
-        .join(registrations, F.col("_cmp") == F.col("_name"), "left")
-        .join(deal_counts, "nid", "left")
-    )
-    return out.select(
-        "nid",
-        F.col("filas").cast("long").alias("filas"),
-        F.col("copias").cast("long").alias("copias"),
-        F.coalesce(F.col("_regs"), F.lit(0)).cast("long").alias("campanas"),
-        F.coalesce(F.col("deals"), F.lit(0)).cast("long").alias("deals"),
+    deal_counts = deals.groupBy("nid").agg(F.count("*").alias("_deals"))
+    out = left_join_nullable_key(copies, registrations, "_cmp", "_name", spread_by="nid").join(deal_counts, "nid", "left")
+    rows = F.col("copias") * F.coalesce("_regs", F.lit(1)) * F.coalesce("_deals", F.lit(1))
+    none = F.lit(0).cast("long")
+    return out.withColumn("filas", rows).where(F.col("filas") > 1).select(
+        "nid", "filas", "copias", F.coalesce("_regs", none).alias("campanas"), F.coalesce("_deals", none).alias("deals")
     )
 
 

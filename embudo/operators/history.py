@@ -5,8 +5,8 @@ One deal may hold a large share of all history rows, so nothing here sorts or
 collects a whole deal in one task:
 
 - aggregates are plain ``groupBy`` with map-side combining;
-- "rows at the deal's latest instant" is an equi-join on (deal, instant), which
-  spreads a big deal over many partitions;
+- the states at a deal's latest instant are gathered per (deal, instant), which
+  spreads a big deal over many partitions, and then reduced to one row per deal;
 - the previous row of a deal is found per (deal, day) with a window; only each
   day's first and last rows go through a per-deal window, so a deal contributes
   at most two rows per day there.
@@ -103,13 +103,9 @@ def transition_counts(history: DataFrame) -> DataFrame:
 def states_at_latest(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``keys``: the latest ``changed_at`` and the sorted distinct states at it."""
     keys = list(keys)
-    h = with_state(history)
-    latest = h.groupBy(*keys).agg(F.max("changed_at").alias("changed_at"))
-    at = h.select(*keys, "changed_at", "state_id").join(latest, [*keys, "changed_at"], "inner")
-    return at.groupBy(*keys).agg(
-        F.max("changed_at").alias("changed_at"),
-        F.sort_array(F.collect_set("state_id")).alias("state_ids"),
-    )
+    at = with_state(history).groupBy(*keys, "changed_at").agg(F.sort_array(F.collect_set("state_id")).alias("state_ids"))
+    latest = at.groupBy(*keys).agg(F.max(F.struct("changed_at", "state_ids")).alias("_last"))
+    return latest.select(*keys, "_last.changed_at", "_last.state_ids")
 
 
 def state_as_of(history: DataFrame, at: dt.datetime) -> DataFrame:

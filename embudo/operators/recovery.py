@@ -549,10 +549,17 @@ def late_history_impact(
     More rows can only add a recovery or make it earlier, so a run over the rows
     loaded so far never reports one that disappears later; this lists what it misses.
     """
-    seen = recovered_leads(history.where(F.col("loaded_at") <= ntz(seen_at)), start, end, out_of_zone, qualified)
-    full = recovered_leads(history, start, end, out_of_zone, qualified)
-    joined = full.join(seen.withColumnRenamed("recovered_at", "visto_at"), DEAL_KEYS, "left")
-    changed = joined.where(F.col("visto_at").isNull() | (F.col("visto_at") != F.col("recovered_at")))
+    known = with_state(history).where(F.col("changed_at") < ntz(end + dt.timedelta(days=1)))
+    known = known.withColumn("_seen", F.col("loaded_at") <= ntz(seen_at))
+    at = F.col("changed_at")
+    zones = known.where(F.col("state_id") == out_of_zone).groupBy(*DEAL_KEYS)
+    zones = zones.agg(F.min(at).alias("_zone_at"), F.min(F.when(F.col("_seen"), at)).alias("_zone_seen_at"))
+    found = known.where(F.col("state_id").isin(*qualified) & in_days("changed_at", start, end)).select(*DEAL_KEYS, "changed_at", "_seen")
+    both = found.join(zones, DEAL_KEYS).groupBy(*DEAL_KEYS).agg(
+        F.min(F.when(at > F.col("_zone_at"), at)).alias("recovered_at"),
+        F.min(F.when(F.col("_seen") & (at > F.col("_zone_seen_at")), at)).alias("visto_at"),
+    )
+    changed = both.where(F.col("recovered_at").isNotNull() & ~F.col("recovered_at").eqNullSafe(F.col("visto_at")))
     cambio = F.when(F.col("visto_at").isNull(), F.lit("nueva")).otherwise(F.lit("movida"))
     return changed.select(*DEAL_KEYS, "recovered_at", "visto_at", cambio.alias("cambio"))
 

@@ -105,35 +105,30 @@ def refresh_summary(spark: SparkSession, src: Source, refreshed_at: dt.datetime
 
 
 def data_document(cube: DataFrame, refreshed_at: Column | None = None, sources: Sequence[str] = DASHBOARD_SOURCES) -> DataFrame:
-    """One row, ``datos``: the data document as JSON (non-ASCII text unescaped)."""
-    spark = cube.sparkSession
-    fuentes = dash.channels_by_source(cube, sources).agg(
-        F.map_from_entries(F.collect_list(F.struct("fuente", "canales")))
-    ).scalar()
-    series = dash.state_series(cube, sources)
-    data = (
-        series.groupBy("clave")
-        .agg(F.map_from_entries(F.collect_list(F.struct("estado", "valores"))).alias("m"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("clave", "m"))))
-        .scalar()
-    )
-    conversion = dash.daily_conversion(cube, sources)
-    metrics = F.struct("total", "calificados", "no_calificados", "pct_calificados", "cvr")
-    pcts = (
-        conversion.groupBy("clave")
-        .agg(F.map_from_entries(F.collect_list(F.struct("fecha", metrics))).alias("m"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("clave", "m"))))
-        .scalar()
-    )
+    """One row, ``datos``: the data document as JSON (non-ASCII text unescaped).
+
+    The parts are rows of one stacked frame that a single aggregate puts together, so
+    the series and rates never pass through the Spark driver; only the two axes do.
+    """
+    by_key = lambda rows, key, value: rows.agg(F.map_from_entries(F.collect_list(F.struct(key, value))).alias("m"))
+    metrics = F.struct("total", "calificados", "no_calificados", "pct_calificados", "cvr").alias("metrics")
+    parts = {
+        "fuentes": by_key(dash.channels_by_source(cube, sources), "fuente", "canales"),
+        "data": by_key(by_key(dash.state_series(cube, sources).groupBy("clave"), "estado", "valores"), "clave", "m"),
+        "porcentajes": by_key(by_key(dash.daily_conversion(cube, sources).groupBy("clave"), "fecha", metrics), "clave", "m"),
+    }
+    stacked = None
+    for name, part in parts.items():
+        part = part.withColumnRenamed("m", name)
+        stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
+    whole = stacked.agg(*[F.first(name, ignorenulls=True).alias(name) for name in parts])
     doc = F.struct(
         dash.date_axis_array(cube).alias("fechas"),
-        fuentes.alias("fuentes"),
-        F.coalesce(data, F.create_map().cast("map<string,map<string,array<bigint>>>")).alias("data"),
-        pcts.alias("porcentajes"),
+        *parts,
         dash.state_axis_array(cube).alias("estados_orden"),
         refresh_stamp(refreshed_at).alias("actualizado"),
     )
-    return spark.range(1).select(F.to_json(doc).alias("datos"))
+    return whole.select(F.to_json(doc).alias("datos"))
 
 
 def groupings_document(cube: DataFrame, cycles: Sequence[Cycle] = DEFAULT_CYCLES) -> DataFrame:
@@ -142,23 +137,14 @@ def groupings_document(cube: DataFrame, cycles: Sequence[Cycle] = DEFAULT_CYCLES
     Each bucket is a two-element array ``[label, [dates]]``; both elements are
     cast to ``variant`` so the mixed array serialises as such.
     """
-    spark = cube.sparkSession
-    groups = periods.period_groups(cube, cycles)
-    fields = [dash.date_axis_array(cube).alias("por_dia")]
     names = {"ciclo": "por_ciclo", "semana": "por_semana", "mes": "por_mes", "trimestre": "por_trimestre", "ano": "por_ano"}
-    for grain, name in names.items():
-        pairs = (
-            groups.where(F.col("grano") == grain)
-            .agg(
-                F.transform(
-                    F.sort_array(F.collect_list(F.struct("orden", "etiqueta", "fechas"))),
-                    lambda x: F.array(x["etiqueta"].cast("variant"), x["fechas"].cast("variant")),
-                )
-            )
-            .scalar()
-        )
-        fields.append(pairs.alias(name))
-    return spark.range(1).select(F.to_json(F.struct(*fields)).alias("agrupaciones"))
+    bucket = F.struct("orden", "etiqueta", "fechas")
+    pair = lambda x: F.array(x["etiqueta"].cast("variant"), x["fechas"].cast("variant"))
+    found = periods.period_groups(cube, cycles).agg(
+        *[F.sort_array(F.collect_list(F.when(F.col("grano") == grain, bucket))).alias(name) for grain, name in names.items()]
+    )
+    fields = [F.transform(name, pair).alias(name) for name in names.values()]
+    return found.select(F.to_json(F.struct(dash.date_axis_array(cube).alias("por_dia"), *fields)).alias("agrupaciones"))
 
 
 def dashboard_data_document(spark: SparkSession, src: Source, refreshed_at: dt.datetime | None = None) -> DataFrame:
@@ -188,7 +174,8 @@ def dashboard_refresh(
     stamp = _stamp(refreshed_at)
     datos = data_document(cube, stamp)
     agrupaciones = groupings_document(cube)
-    row = datos.select("datos", agrupaciones.select("agrupaciones").scalar().alias("agrupaciones"))
+    both = datos.unionByName(agrupaciones, allowMissingColumns=True)
+    row = both.agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("datos", "agrupaciones")])
     path = publish_to or f"{checkpoint_root(spark)}/embudo/published/dashboard"
     version = publish_snapshot(row, path)
     return read_published(spark, path, version=version)

@@ -277,5 +277,5 @@ def area_label_variants(spark: SparkSession, src: Source) -> DataFrame:
 
 def multiplied_leads(spark: SparkSession, src: Source, as_of: dt.date | None = None) -> DataFrame:
     leads, campaigns, deals = _tables(spark, src)
-    rows = enrich.classified_leads(leads, campaigns, deals, as_of=as_of)
-    return audit.multiplied_leads(rows, leads, campaigns, deals)
+    keep = enrich.created_between("fecha_creacion", *enrich.report_window(as_of))
+    return audit.multiplied_leads(enrich.filter_sources(leads).where(keep), campaigns, deals)
