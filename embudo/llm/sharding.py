@@ -2,18 +2,21 @@
 
 Documents with the same link value, such as a checksum of the text, are neighbours. They
 start in random shards. In every round, groups that are spread over several shards ask to
-join the shard that holds most of them, and a shard admits as many as its quota allows.
-The last step evens out the counts exactly, moving documents without neighbours first.
+join the shard that holds most of them, and a shard admits as many as it has room for once
+its own leaving documents are gone. Rounds end when no more groups come together. The last
+step evens out the counts exactly, moving documents without neighbours first, then whole groups.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from embudo.llm.stored import stored
 
-ROUNDS = 3
+# Part of a shard by which groups may overfill it until the last step moves whole groups on.
+SLACK = 0.01
 # Documents that one task numbers at a time, on average.
 NUMBERED = 2_000
 
@@ -33,28 +36,47 @@ def _counts(rows: DataFrame, shards: int) -> dict[int, int]:
     return {s: found.get(s, 0) for s in range(shards)}
 
 
-def propagate(linked: DataFrame, shards: int, share: float, rounds: int = ROUNDS) -> DataFrame:
+def admitted_parts(room: np.ndarray, flows: np.ndarray) -> np.ndarray:
+    """The largest part of the rows asking for each shard that it can admit.
+
+    ``flows`` counts the rows that want to go from one shard (row) to another (column).
+    A shard's room grows by the rows that leave it, which are those that others admit."""
+    parts, asked = np.ones(len(room)), np.maximum(1, flows.sum(0))
+    while True:
+        fewer = np.clip((room + flows @ parts) / asked, 0, parts)
+        if np.abs(parts - fewer).max() < 1e-4:
+            return fewer
+        parts = fewer
+
+
+def propagate(linked: DataFrame, quota: list[float]) -> DataFrame:
     """Moves ``(id..., unit, shard)`` rows towards the shard that holds most of their unit.
 
-    A unit moves as a whole. A shard has room for its even share of linked documents, as
-    the others give way to them in the end. If more ask for it, it admits the matching
-    part of the units, chosen at random."""
-    for turn in range(rounds):
+    A unit moves as a whole, so one that is together stays so. ``quota`` is the number of
+    linked rows that each shard takes; the others give way to them in the end. If more ask
+    for it than fit, it admits the matching part of the units, chosen at random. Ends when a
+    round brings no unit together."""
+    shards, before, turn = len(quota), None, 0
+    while True:
         cells = linked.groupBy("unit", "shard").agg(F.count("*").alias("n"))
-        wish = cells.groupBy("unit").agg(F.max_by("shard", F.struct("n", -F.col("shard"))).alias("shard"), F.max("n").alias("here"), F.sum("n").alias("all"))
-        wish = stored(wish.where("here < all"), "sharding")
-        asked = dict(wish.groupBy("shard").agg(F.sum(F.col("all") - F.col("here"))).collect())
-        if not asked:
-            break
+        most = F.max_by("shard", F.struct("n", F.xxhash64(F.lit(turn), "unit", "shard"))).alias("target")
+        wish = cells.groupBy("unit").agg(most, F.collect_list(F.struct("shard", "n")).alias("cells"))
+        wish = stored(wish.where(F.size("cells") > 1), "sharding")
+        split = wish.count()
+        if not split or split == before:
+            return linked
+        flows = np.zeros((shards, shards))
+        for shard, target, n in wish.select("target", F.inline("cells")).groupBy("shard", "target").agg(F.sum("n")).collect():
+            flows[shard, target] = n if shard != target else 0
         held = _counts(linked, shards)
-        room = {s: max(0.0, share - held[s]) for s in range(shards)}
-        admitted = wish.where(_fraction(F.lit(turn), "unit") < _by_shard({s: room[s] / asked.get(s, 1) for s in range(shards)}))
+        parts = admitted_parts(np.array([quota[s] - held[s] for s in range(shards)]), flows)
+        admitted = wish.withColumnRenamed("target", "shard").where(_fraction(F.lit(turn), "unit") < _by_shard(dict(enumerate(parts.tolist()))))
         moved = linked.join(admitted.select("unit", F.col("shard").alias("target")), "unit", "left")
         linked = stored(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"), "sharding")
-    return linked
+        before, turn = split, turn + 1
 
 
-def balanced_shards(docs: DataFrame, link: str, shards: int, key: str = "doc_id", rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(docs: DataFrame, link: str, shards: int, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` with ``shard``, from 0, and ``slot``, the row's place in its shard, from 0 without gaps.
 
     The counts of any two shards differ by at most one. Rows with the same ``link`` are
@@ -70,21 +92,31 @@ def balanced_shards(docs: DataFrame, link: str, shards: int, key: str = "doc_id"
     part = F.ceil(F.col("linked") / F.lit(max(2.0, share / 4)))
     unit = F.xxhash64(link, F.pmod(F.xxhash64(*docs.columns), part))
     start = F.floor(_fraction(F.lit("start"), *docs.columns) * shards).cast("int")
-    rows = docs.join(groups, link, "left").select("*", F.when(F.col("linked") > 1, unit).alias("unit"), start.alias("shard")).drop("linked")
+    rows = docs.join(groups, link, "left").withColumn("linked", F.col("linked") / part)
+    rows = rows.select("*", F.when(F.col("linked").isNotNull(), unit).alias("unit"), start.alias("shard"))
     rows = stored(rows, "sharding")
-    linked = propagate(rows.where("unit is not null"), shards, share, rounds)
+    linked = propagate(rows.where("unit is not null"), [share * (1 + SLACK)] * shards)
     return _even(rows.where("unit is null").unionByName(linked), shards, total, key).select(*docs.columns, "shard", "slot")
 
 
 def _even(rows: DataFrame, shards: int, total: int, key: str) -> DataFrame:
-    """Numbers the rows of each shard and moves its surplus to the shards that lack rows."""
-    chunk = F.pmod(F.xxhash64(key, "unit"), F.lit(max(1, total // shards // NUMBERED)))
-    rows = rows.withColumn("chunk", chunk.cast("int")).withColumn("tied", F.col("unit").isNotNull())
-    sizes = rows.groupBy("shard", "tied", "chunk").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("shard").orderBy("tied", "chunk").rowsBetween(Window.unboundedPreceding, -1)
+    """Numbers the rows of each shard and moves its surplus to the shards that lack rows.
+
+    Rows of a unit have consecutive numbers, so that they leave together. A unit that is large
+    for one task is numbered in several pieces."""
+    whole = [c for c in rows.columns if c not in ("unit", "shard", "linked")]
+    blocks, large = F.lit(max(1, total // shards // NUMBERED)), F.coalesce(F.col("linked") > NUMBERED, F.lit(False))
+    rows = rows.withColumns({
+        "tied": F.col("unit").isNotNull(),
+        "block": F.when(large, F.col("unit")).otherwise(F.pmod(F.coalesce("unit", F.xxhash64(*whole)), blocks)),
+        "piece": F.when(large, F.pmod(F.xxhash64(*whole), F.ceil(F.col("linked") / NUMBERED))).otherwise(0),
+    }).drop("linked")
+    part = ["shard", "tied", "block", "piece"]
+    sizes = stored(rows.groupBy(*part).agg(F.count("*").alias("n")), "sharding")
+    before = Window.partitionBy("shard").orderBy(*part[1:]).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-    inside = Window.partitionBy("shard", "tied", "chunk").orderBy("unit", key, *[c for c in rows.columns if c not in (key, "unit")])
-    rows = rows.withColumn("slot", F.row_number().over(inside) - 1).join(stored(offsets, "sharding"), ["shard", "tied", "chunk"])
+    inside = Window.partitionBy(*part).orderBy("unit", key, *[c for c in whole if c != key])
+    rows = rows.withColumn("slot", F.row_number().over(inside) - 1).join(stored(offsets, "sharding"), part)
     rows = rows.withColumn("slot", (F.col("slot") + F.col("offset")).cast("long"))
 
     held = {s: 0 for s in range(shards)} | dict(sizes.groupBy("shard").agg(F.sum("n")).collect())

@@ -87,6 +87,14 @@ def test_shards_are_even_and_keep_groups(spark, copies):
     assert rng and balanced_shards(docs.limit(0), "same", 7).count() == 0
 
 
+def test_copies_stay_together_when_every_row_has_one(spark):
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.floor(F.col("id") / 2).alias("same"))
+    placed = balanced_shards(docs, "same", 12)
+    assert {r["count"] for r in placed.groupBy("shard").count().collect()} == {1000}
+    apart = placed.groupBy("same").agg(F.count_distinct("shard").alias("n")).where("n > 1").count()
+    assert apart <= 24  # a cut for each shard that gives rows and each that takes them
+
+
 def test_sharded_documents_keep_their_columns(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, None), (2, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("slot", F.lit("old"))
