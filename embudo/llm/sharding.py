@@ -1,7 +1,7 @@
 """Deals documents into shards of equal counts that keep linked documents together.
 
-Documents with the same link value, such as a checksum of the text, are neighbours. They
-start in random shards. In every round, groups that are spread over several shards ask to
+Documents with the same link value, such as a checksum of the text, are neighbours. Groups
+above a quarter of a shard are placed first, the others start in random shards. In every round, groups that are spread over several shards ask to
 join the shard that holds most of them, and a shard admits as many as it has room for once
 its own leaving documents are gone. Rounds end when no more groups come together. The last
 step evens out the counts exactly, moving documents without neighbours first, then whole groups.
@@ -76,41 +76,65 @@ def propagate(linked: DataFrame, quota: list[float]) -> DataFrame:
         before, turn = split, turn + 1
 
 
+def place_large(sizes: list[float], share: float, shards: int) -> tuple[list[int], list[float]]:
+    """A shard for each group, the largest first, and what each shard then holds.
+
+    A group goes to the fullest shard that has room for it, or to the emptiest if none has."""
+    held, homes = [0.0] * shards, [0] * len(sizes)
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        fits = [s for s in range(shards) if held[s] + sizes[i] <= share]
+        homes[i] = max(fits, key=lambda s: held[s]) if fits else min(range(shards), key=lambda s: held[s])
+        held[homes[i]] += sizes[i]
+    return homes, held
+
+
 def balanced_shards(docs: DataFrame, link: str, shards: int, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` with ``shard``, from 0, and ``slot``, the row's place in its shard, from 0 without gaps.
 
     The counts of any two shards differ by at most one. Rows with the same ``link`` are
-    neighbours; a null ``link`` has none. A group larger than a quarter of a shard is split into
-    parts of about that size. The rows should be narrow, as they are written and read in
+    neighbours; a null ``link`` has none. Only a group larger than a shard is split from the
+    start, into as few parts as shards can hold. The rows should be narrow, as they are written and read in
     each round; join the texts afterwards. Rows with null or repeated keys are placed like
     any other, and an empty table stays empty.
     """
     total = docs.count()
     share = total / shards
-    size = F.count("*").alias("linked")
-    groups = stored(docs.where(F.col(link).isNotNull()).groupBy(link).agg(size).where("linked > 1"), "sharding")
-    part = F.ceil(F.col("linked") / F.lit(max(2.0, share / 4)))
-    unit = F.xxhash64(link, F.pmod(F.xxhash64(*docs.columns), part))
-    start = F.floor(_fraction(F.lit("start"), *docs.columns) * shards).cast("int")
-    rows = docs.join(groups, link, "left").withColumn("linked", F.col("linked") / part)
-    rows = rows.select("*", F.when(F.col("linked").isNotNull(), unit).alias("unit"), start.alias("shard"))
+    groups = docs.where(F.col(link).isNotNull()).groupBy(link).agg(F.count("*").alias("linked")).where("linked > 1")
+    parts = F.ceil(F.col("linked") / F.lit(max(2, total // shards)))
+    groups = stored(groups.withColumn("parts", parts).withColumn("linked", F.col("linked") / F.col("parts")), "sharding")
+    unit = lambda part: F.xxhash64(link, part.cast("long"))
+
+    # At most four units for each shard are that large.
+    large = groups.where(F.col("linked") > max(2.0, share / 4))
+    large = large.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    large = large.select(unit(F.col("part")).alias("unit"), "linked").orderBy("linked", "unit").collect()
+    homes, held = place_large([r["linked"] for r in large], share, shards)
+    home = docs.sparkSession.createDataFrame([(r["unit"], s) for r, s in zip(large, homes)], "unit long, home int")
+
+    # The others start in the room that is left.
+    room = np.maximum(0, share - np.array(held))
+    ends = np.cumsum(room) / max(room.sum(), 1e-9)
+    at = _fraction(F.lit("start"), *docs.columns)
+    start = F.least(F.lit(shards - 1), F.size(F.filter(F.array(*map(F.lit, ends.tolist())), lambda end: end <= at)))
+    rows = docs.join(groups, link, "left").withColumn("unit", F.when(F.col("linked").isNotNull(), unit(F.pmod(F.xxhash64(*docs.columns), "parts"))))
+    rows = rows.join(F.broadcast(home), "unit", "left").select(*docs.columns, "linked", "unit", F.coalesce("home", start).alias("shard"), F.col("home").isNotNull().alias("placed"))
     rows = stored(rows, "sharding")
-    linked = propagate(rows.where("unit is not null"), [share * (1 + SLACK)] * shards)
-    return _even(rows.where("unit is null").unionByName(linked), shards, total, key).select(*docs.columns, "shard", "slot")
+    linked = propagate(rows.where("unit is not null and not placed"), (room + share * SLACK).tolist())
+    return _even(rows.where("unit is null or placed").unionByName(linked), shards, total, key).select(*docs.columns, "shard", "slot")
 
 
 def _even(rows: DataFrame, shards: int, total: int, key: str) -> DataFrame:
     """Numbers the rows of each shard and moves its surplus to the shards that lack rows.
 
-    Rows of a unit have consecutive numbers, so that they leave together. A unit that is large
+    Rows without neighbours leave first and placed units last. Rows of a unit have consecutive numbers, so that they leave together. A unit that is large
     for one task is numbered in several pieces."""
-    whole = [c for c in rows.columns if c not in ("unit", "shard", "linked")]
+    whole = [c for c in rows.columns if c not in ("unit", "shard", "linked", "placed")]
     blocks, large = F.lit(max(1, total // shards // NUMBERED)), F.coalesce(F.col("linked") > NUMBERED, F.lit(False))
     rows = rows.withColumns({
-        "tied": F.col("unit").isNotNull(),
+        "tied": F.col("unit").isNotNull().cast("int") + F.col("placed").cast("int"),
         "block": F.when(large, F.col("unit")).otherwise(F.pmod(F.coalesce("unit", F.xxhash64(*whole)), blocks)),
         "piece": F.when(large, F.pmod(F.xxhash64(*whole), F.ceil(F.col("linked") / NUMBERED))).otherwise(0),
-    }).drop("linked")
+    }).drop("linked", "placed")
     part = ["shard", "tied", "block", "piece"]
     sizes = stored(rows.groupBy(*part).agg(F.count("*").alias("n")), "sharding")
     before = Window.partitionBy("shard").orderBy(*part[1:]).rowsBetween(Window.unboundedPreceding, -1)

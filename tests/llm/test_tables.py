@@ -95,6 +95,13 @@ def test_copies_stay_together_when_every_row_has_one(spark):
     assert apart <= 24  # a cut for each shard that gives rows and each that takes them
 
 
+def test_groups_that_fit_in_a_shard_stay_whole(spark):
+    same = F.when(F.col("id") < 900, 1).when(F.col("id") < 1500, 2).when(F.col("id") < 1900, 3).when(F.col("id") < 4400, 4)
+    placed = balanced_shards(spark.range(8000).select(F.col("id").alias("doc_id"), same.alias("same")), "same", 8)
+    found = {r["same"]: r["n"] for r in placed.where("same is not null").groupBy("same").agg(F.count_distinct("shard").alias("n")).collect()}
+    assert found[1] == found[2] == found[3] == 1 and found[4] == 3
+
+
 def test_sharded_documents_keep_their_columns(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, None), (2, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("slot", F.lit("old"))
