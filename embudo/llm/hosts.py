@@ -88,9 +88,12 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], url: str = "url", htm
     """``(page, host, path, rule, verdict, trust, distrust)`` of every page; ``page`` holds the whole input row but its ``html``.
 
     ``rules`` gives ``allow`` or ``block`` for rules such as ``example.com/en/``. Where none
-    fits, the host's reputation decides. Seeds are the hosts of which rules allow, or block,
-    more than half of the pages. A host is blocked if its distrust exceeds ``ratio`` times its trust. Hosts that
-    neither reaches, and URLs without a host, are allowed. Repeated pages count each time.
+    fits, the host's reputation decides. Seeds are all hosts with pages that rules decide,
+    weighted by the shares of their pages that are allowed and blocked. A host is blocked if
+    its distrust exceeds ``ratio`` times its trust. If rules decide some of its pages, the
+    others speak for it: its distrust must also outweigh what their share would give if they
+    were blocked. Hosts that neither reaches, and URLs without a host, are allowed. Repeated
+    pages count each time.
     """
     host, path = host_and_path(F.col(f"`{url}`"))
     own = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != html]).alias("page")
@@ -98,11 +101,14 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], url: str = "url", htm
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None).cast("string"))
     judged = judged.withColumn("ruled", ruled)
-    ruled_so = lambda verdict: F.count(F.when(F.col("ruled") == verdict, 1))
-    counts = lambda verdict: F.when(ruled_so(verdict) * 2 > F.count("*"), ruled_so(verdict)).otherwise(0)
-    seeds = judged.where("host <> ''").groupBy("host").agg(counts("allow").alias("trusted"), counts("block").alias("distrusted"))
-    reputation = stored(host_reputation(host_links(judged.select("host", "html")), seeds), "hosts")
-    method = F.when(F.col("distrust") > F.col("trust") * ratio, "block").otherwise("allow")
+    share = lambda verdict: F.count(F.when(F.col("ruled") == verdict, 1)) / F.count("*")
+    seeds = judged.where("host <> ''").groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("distrusted"))
+    seeds = stored(seeds.where("trusted + distrusted > 0"), "hosts")
+    blocked = seeds.agg(F.sum("distrusted")).first()[0] or 1.0
+    spared = (1 - F.col("trusted") - F.col("distrusted")) * (1 - DAMPING) / blocked
+    reputation = host_reputation(host_links(judged.select("host", "html")), seeds)
+    reputation = stored(reputation.join(seeds.select("host", spared.alias("spared")), "host", "left"), "hosts")
+    method = F.when(F.col("distrust") > F.col("trust") * ratio + F.coalesce("spared", F.lit(0.0)), "block").otherwise("allow")
     return judged.drop("html").join(reputation, "host", "left").select(
         "page", "host", "path", "rule", F.coalesce("ruled", method).alias("verdict"), "trust", "distrust"
     )

@@ -186,5 +186,11 @@ def test_hosts_without_rules_are_judged_by_their_links(spark):
     found = {r["page"]["page_id"]: r["verdict"] for r in judge_urls(pages, RULES).collect()}
     assert found == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow"}
     assert judge_urls(pages.limit(0), RULES).count() == 0
+    # A fifth of the pages of mixed.net is blocked: it sends out distrust, but its other pages stay.
+    rows = [(i, f"http://mixed.net/{'fr' if i < 2 else 'en'}/{i}", None, "z") for i in range(10)]
+    rows.append((10, "http://farm.org/", page.format("http://mixed.net/"), "z"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, verdict string")
+    found = {r["page"]["page_id"]: r["verdict"] for r in judge_urls(pages, RULES).collect()}
+    assert {i for i in found if found[i] == "block"} == {0, 1, 10}
     family = host_links(spark.createDataFrame([("a.b.example.com", None)], "host string, html string"))
     assert {tuple(r) for r in family.collect()} >= {("a.b.example.com", "b.example.com"), ("example.com", "b.example.com")}
