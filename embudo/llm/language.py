@@ -24,6 +24,8 @@ from embudo.llm.batches import pieces, whole_rows
 UNKNOWN = "und"
 BUCKETS = 1 << 15  # hashed trigrams
 SWITCH_PENALTY = 12.0
+# Least share of a text's letters in scripts of learned languages for its language to count as known.
+KNOWN_SHARE = 0.5
 # A word's lead of one language over another counts this much at most, in natural logarithms.
 WORD_LIMIT = 6.0
 # Characters of the texts whose paths are searched side by side; this bounds a task's memory.
@@ -167,9 +169,9 @@ def best_path(scores: np.ndarray, counts: np.ndarray, penalty: float = SWITCH_PE
     return path
 
 
-def _label_together(texts: list[str], model: LanguageModel, penalty: float) -> list[tuple[str, float, list]]:
-    """``(language, share, spans)`` of texts whose paths are searched side by side."""
-    out = [(UNKNOWN, 0.0, [])] * len(texts)
+def _label_together(texts: list[str], model: LanguageModel, penalty: float) -> list[tuple[str, float, float, list]]:
+    """``(language, share, known share, spans)`` of texts whose paths are searched side by side."""
+    out = [(UNKNOWN, 0.0, 0.0, [])] * len(texts)
     parts, scores, known = [], [], []
     for a, b in pieces(texts):
         words = split_words(texts[a:b])
@@ -188,31 +190,31 @@ def _label_together(texts: list[str], model: LanguageModel, penalty: float) -> l
     familiar = np.bincount(cell, size * np.concatenate(known), total).reshape(-1, width)
     for i in np.flatnonzero(letters.sum(1)):
         top = (familiar if familiar[i].any() else letters)[i].argmax()
-        out[i] = (model.languages[top], float(familiar[i, top] / letters[i].sum()), [])
+        out[i] = (model.languages[top], float(familiar[i, top] / letters[i].sum()), float(familiar[i].sum() / letters[i].sum()), [])
     turns = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(path, prepend=-1))
     for a, b in zip(turns, [*turns[1:], len(text)]):
-        out[text[a]][2].append({"lang": model.languages[path[a]], "start": int(start[a]), "end": int(end[b - 1])})
+        out[text[a]][3].append({"lang": model.languages[path[a]], "start": int(start[a]), "end": int(end[b - 1])})
     return out
 
 
-def label_texts(texts: list[str | None], model: LanguageModel, penalty: float = SWITCH_PENALTY) -> tuple[list, list, list]:
-    """Main language, its share of the letters, and the spans of each text."""
+def label_texts(texts: list[str | None], model: LanguageModel, penalty: float = SWITCH_PENALTY) -> tuple[list, list, list, list]:
+    """Main language, its share of the letters, that of all learned scripts, and the spans of each text."""
     full = [t or "" for t in texts]
-    langs, shares, spans = [UNKNOWN] * len(full), [0.0] * len(full), [[] for _ in full]
+    langs, shares, known, spans = [UNKNOWN] * len(full), [0.0] * len(full), [0.0] * len(full), [[] for _ in full]
     if not model.languages:
-        return langs, shares, spans
+        return langs, shares, known, spans
     for a, b in pieces(full, PATH_CHARACTERS):
-        for i, (lang, share, found) in enumerate(_label_together(full[a:b], model, penalty), start=a):
-            langs[i], shares[i], spans[i] = lang, share, found
-    return langs, shares, spans
+        for i, (lang, share, familiar, found) in enumerate(_label_together(full[a:b], model, penalty), start=a):
+            langs[i], shares[i], known[i], spans[i] = lang, share, familiar, found
+    return langs, shares, known, spans
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = SWITCH_PENALTY) -> DataFrame:
-    """``(doc, lang_pred, score, lang_spans)`` of every document; ``doc`` holds the whole input row.
+    """``(doc, lang_pred, score, known_share, lang_spans)`` of every document; ``doc`` holds the whole input row.
 
     ``score`` is the share of the text's letters that stand in spans of ``lang_pred`` and in
-    a script that a learned language uses; it is 0 if no letter does. ``lang_spans`` are the
-    spans in characters. Ties go to the language that comes first by name. A text that is
+    a script that a learned language uses; it is 0 if no letter does. ``known_share`` is the share
+    of letters in such scripts in spans of any language. ``lang_spans`` are the spans in characters. Ties go to the language that comes first by name. A text that is
     null or has no letters is ``und`` with score 0 and no spans; so is every text if nothing
     was learned. Empty tables give empty results and repeated rows equal ones.
     """
@@ -220,19 +222,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs, shares, spans = label_texts(batch.column(0).field(text).to_pylist(), sent.value, penalty)
+            langs, shares, known, spans = label_texts(batch.column(0).field(text).to_pylist(), sent.value, penalty)
             kind = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-            columns = [batch.column(0), pa.array(langs, pa.string()), pa.array(shares, pa.float64()), pa.array(spans, kind)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "lang_pred", "score", "lang_spans"])
+            columns = [batch.column(0), pa.array(langs, pa.string()), pa.array(shares, pa.float64()), pa.array(known, pa.float64()), pa.array(spans, kind)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "lang_pred", "score", "known_share", "lang_spans"])
 
     rows = whole_rows(docs)
     schema = rows.select(
-        "doc", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"),
+        "doc", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("known_share"),
         F.expr("cast(array() as array<struct<lang: string, start: int, end: int>>)").alias("lang_spans"),
     ).schema
     return rows.mapInArrow(run, schema)
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The documents, with their own columns, that have letters in a script of a learned language."""
-    return identify_languages(docs, model, text).where("score > 0").select("doc.*")
+def with_known_language(docs: DataFrame, model: LanguageModel, text: str = "text", least: float = KNOWN_SHARE) -> DataFrame:
+    """The documents, with their own columns, that have letters, at least the share ``least`` of them in scripts of learned languages."""
+    found = identify_languages(docs, model, text)
+    return found.where((F.col("known_share") > 0) & (F.col("known_share") >= least)).select("doc.*")

@@ -147,6 +147,13 @@ def test_languages_of_whole_and_mixed_texts(spark):
     assert spans == [("aa", 0, len(first)), ("bb", len(first) + 1, len(first) + 1 + len(second))]
 
 
+def test_a_few_known_letters_do_not_make_a_known_language(spark):
+    rows = [(1, "abc bca cab " * 9, "aa"), (2, "где беда вега " * 9, "cc")]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    given = {1: "漢字" * 40 + " abc", 2: "abc cab " * 9 + "где беда " * 9, 3: "abc cab bca 漢字", 4: "漢字", 5: "12"}
+    assert {r["doc_id"] for r in with_known_language(table(spark, given), model).collect()} == {2, 3}
+
+
 def test_held_out_languages(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = learn_languages(docs.where("doc_id % 3 > 0"))
