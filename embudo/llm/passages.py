@@ -2,8 +2,9 @@
 
 A gear hash rolls over the bytes of a text and ends a chunk where its upper bits are
 zero. The ends depend on the last sixteen bytes alone, so the same passage is cut alike
-wherever it stands, and an insertion changes only the chunks it touches. Chunks are
-compared by digest. The first document with a chunk keeps it.
+wherever it stands, and an insertion changes only the chunks it touches. Chunks are short,
+so passages are compared: the shortest runs of neighbouring chunks that reach a least
+length, by digest. The first document with a passage keeps it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from embudo.llm.stored import stored
 REACH = 16  # bytes that the rolling hash covers
 END_BITS = 5  # a chunk can end at one byte in 32
 LEAST_CHUNK = 8
-# Shortest run of repeated chunks that is taken out, in bytes: some twelve words.
+# Shortest passage that is compared and taken out, in bytes: some twelve words.
 LEAST_RUN = 64
 GEAR = np.random.Generator(np.random.PCG64(1)).integers(0, 1 << 16, 256, np.uint16)
 GEAR[0] = 0
@@ -47,16 +48,28 @@ def chunk_ends(texts: list[bytes]) -> list[np.ndarray]:
     return ends
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    """``(id, copy, start, end, digest)`` of every chunk of ``(id, copy, text)`` rows."""
+def passage_bounds(ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of chunks of at least ``least`` bytes, from every chunk on and up to every chunk.
+
+    Any longer run is the union of such runs inside it."""
+    bounds = np.append(0, ends)
+    after = np.searchsorted(bounds, bounds + least)
+    before = np.searchsorted(bounds, bounds - least, "right") - 1
+    at = np.arange(len(bounds))
+    pairs = np.concatenate([(at * len(bounds) + after)[after < len(bounds)], (before * len(bounds) + at)[before >= 0]])
+    first, last = np.divmod(np.unique(pairs), len(bounds))
+    return bounds[first], bounds[last]
+
+
+def _passages(docs: DataFrame, least: int) -> DataFrame:
+    """``(id, copy, start, end, digest)`` of every shortest passage of ``(id, copy, text)`` rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = text_bytes(batch.column(2))
             for a, b in pieces(texts):
                 part = texts[a:b]
-                ends = chunk_ends(part)
-                starts = [np.concatenate([[0], e[:-1]]) if len(e) else e for e in ends]
+                starts, ends = zip(*[passage_bounds(e, least) for e in chunk_ends(part)])
                 digests = [xxhash.xxh3_128_digest(t[i:j]) for t, s, e in zip(part, starts, ends) for i, j in zip(s.tolist(), e.tolist())]
                 rows = pa.array(np.repeat(np.arange(a, b), [len(e) for e in ends]))
                 columns = [batch.column(0).take(rows), batch.column(1).take(rows)]
@@ -72,23 +85,25 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
 
     Earlier means a smaller id, or an earlier place in the same text. ``copy`` is a
     checksum of the text that tells rows with one id apart; rows equal in both count as one
-    document. ``spans`` are in bytes of the UTF-8 text and at least ``least_run`` long.
+    document. ``spans`` are in bytes of the UTF-8 text. Each is made up of passages of at least
+    ``least_run`` bytes that one earlier place holds in one piece.
     """
     body = F.col(f"`{text}`")
-    chunks = _chunks(docs.where(body.isNotNull()).select(F.col(f"`{key}`").alias("id"), F.xxhash64(body).alias("copy"), body.alias("text")))
+    passages = _passages(docs.where(body.isNotNull()).select(F.col(f"`{key}`").alias("id"), F.xxhash64(body).alias("copy"), body.alias("text")), least_run)
     place = F.struct("id", "copy", "start")
-    first = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    first = stored(first.where("first < last").drop("last"), "passages")
-    later = chunks.join(first, "digest").where(place > F.col("first"))
+    first = passages.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    first = stored(first.where("n > 1").drop("n"), "passages")
+    # A passage that overlaps its first occurrence is part of what stays.
+    apart = "not (id <=> first.id and copy = first.copy and start < first.start + end - start)"
+    later = passages.join(first, "digest").where(place > F.col("first")).where(apart)
     found = later.groupBy("id", "copy").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            joined = [merge([(s["start"], s["end"]) for s in spans]) for spans in batch.column(2).to_pylist()]
-            runs = [[{"start": a, "end": b} for a, b in spans if b - a >= least_run] for spans in joined]
+            runs = [[{"start": a, "end": b} for a, b in merge([(s["start"], s["end"]) for s in spans])] for spans in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(runs, batch.schema.field(2).type)], batch.schema.names)
 
-    return found.mapInArrow(run, found.schema).where(F.size("spans") > 0)
+    return found.mapInArrow(run, found.schema)
 
 
 def _cut(text: str | None, spans: list | None) -> str | None:

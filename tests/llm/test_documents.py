@@ -14,7 +14,7 @@ from embudo.llm import simhash
 from embudo.llm.components import connected_components
 from embudo.llm.decontamination import find_contamination, remove_contamination
 from embudo.llm.language import UNKNOWN, identify_languages, learn_languages, with_known_language
-from embudo.llm.passages import remove_repeated_passages
+from embudo.llm.passages import chunk_ends, remove_repeated_passages
 from embudo.llm.simhash import near_duplicates, without_near_duplicates
 from embudo.llm.toxicity import fit_chain, score_toxicity
 
@@ -176,6 +176,18 @@ def test_repeated_passages_are_cut_once(spark):
     assert remove_repeated_passages(table(spark, docs).limit(0)).count() == 0
 
 
+def test_short_phrases_of_different_documents_are_no_passage(spark):
+    rng = random.Random(9)
+    text = " ".join(prose(rng, 400)).encode()
+    ends = chunk_ends([text])[0].tolist()
+    short = next(i for i in range(1, len(ends) - 2) if ends[i + 1] - ends[i - 1] >= 64 and max(ends[i] - ends[i - 1], ends[i + 1] - ends[i]) < 48)
+    a, b, c = ends[short - 1 : short + 2]
+    # Each earlier document holds one of two neighbouring phrases, after the same sixteen bytes that end a chunk.
+    docs = {1: text[a - 16 : b].decode() + " ".join(prose(rng, 50)), 2: text[b - 16 : c].decode() + " ".join(prose(rng, 50)), 3: text.decode()}
+    found = {r["doc"]["doc_id"]: r["text"] for r in remove_repeated_passages(table(spark, docs)).collect()}
+    assert found == docs
+
+
 def test_toxicity_chain_on_unseen_documents(spark):
     rng = random.Random(6)
     rows = []
