@@ -29,15 +29,15 @@ GEAR = np.random.Generator(np.random.PCG64(1)).integers(0, 1 << 16, 256, np.uint
 GEAR[0] = 0
 
 
-def chunk_ends(texts: list[bytes]) -> list[np.ndarray]:
-    """Where the chunks of each text end. No end splits a character."""
+def chunk_ends(texts: list[bytes], end_bits: int = END_BITS) -> list[np.ndarray]:
+    """Where the chunks of each text end, at one byte in ``2 ** end_bits``. No end splits a character."""
     gap = bytes(REACH)
     body = np.frombuffer(gap + gap.join([*texts, b""]), np.uint8)
     rolled, reach = GEAR[body], 1
     while reach < REACH:
         rolled[reach:] += rolled[:-reach] << np.uint16(reach)
         reach *= 2
-    possible = np.flatnonzero((rolled[:-1] >> np.uint16(16 - END_BITS) == 0) & (body[1:] & 0xC0 != 0x80)) + 1
+    possible = np.flatnonzero((rolled[:-1] >> np.uint16(16 - end_bits) == 0) & (body[1:] & 0xC0 != 0x80)) + 1
     ends, at = [], REACH
     for text in texts:
         a, b = np.searchsorted(possible, (at + 1, at + len(text)))

@@ -9,14 +9,23 @@ step evens out the counts exactly, moving documents without neighbours first, th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from embudo.llm.batches import pieces, text_bytes
+from embudo.llm.components import connected_components
+from embudo.llm.passages import chunk_ends
 from embudo.llm.stored import stored
 
 # Part of a shard by which groups may overfill it until the last step moves whole groups on.
 SLACK = 0.01
+# Chunks that link documents end at one byte in 128, so most passages of some 300 bytes hold a whole one.
+LINK_BITS = 7
 # Documents that one task numbers at a time, on average.
 NUMBERED = 2_000
 
@@ -88,12 +97,12 @@ def place_large(sizes: list[float], share: float, shards: int) -> tuple[list[int
     return homes, held
 
 
-def balanced_shards(docs: DataFrame, link: str, shards: int, key: str = "doc_id") -> DataFrame:
+def balanced_shards(docs: DataFrame, link: str, shards: int, key: str = "doc_id", near: str | None = None) -> DataFrame:
     """The rows of ``docs`` with ``shard``, from 0, and ``slot``, the row's place in its shard, from 0 without gaps.
 
     The counts of any two shards differ by at most one. Rows with the same ``link`` are
     neighbours; a null ``link`` has none. Only a group larger than a shard is split from the
-    start, into as few parts as shards can hold. The rows should be narrow, as they are written and read in
+    start, into as few parts as shards can hold; rows with the same ``near`` share a part. The rows should be narrow, as they are written and read in
     each round; join the texts afterwards. Rows with null or repeated keys are placed like
     any other, and an empty table stays empty.
     """
@@ -116,7 +125,9 @@ def balanced_shards(docs: DataFrame, link: str, shards: int, key: str = "doc_id"
     ends = np.cumsum(room) / max(room.sum(), 1e-9)
     at = _fraction(F.lit("start"), *docs.columns)
     start = F.least(F.lit(shards - 1), F.size(F.filter(F.array(*map(F.lit, ends.tolist())), lambda end: end <= at)))
-    rows = docs.join(groups, link, "left").withColumn("unit", F.when(F.col("linked").isNotNull(), unit(F.pmod(F.xxhash64(*docs.columns), "parts"))))
+    every = F.xxhash64(*docs.columns)
+    pick = F.when(F.col(near).isNotNull(), F.xxhash64(near)).otherwise(every) if near else every
+    rows = docs.join(groups, link, "left").withColumn("unit", F.when(F.col("linked").isNotNull(), unit(F.pmod(pick, "parts"))))
     rows = rows.join(F.broadcast(home), "unit", "left").select(*docs.columns, "linked", "unit", F.coalesce("home", start).alias("shard"), F.col("home").isNotNull().alias("placed"))
     rows = stored(rows, "sharding")
     linked = propagate(rows.where("unit is not null and not placed"), (room + share * SLACK).tolist())
@@ -164,14 +175,43 @@ def _even(rows: DataFrame, shards: int, total: int, key: str) -> DataFrame:
     return rows.withColumns({name: column.cast("int" if name == "shard" else "long") for name, column in moved.items()})
 
 
-def shard_documents(docs: DataFrame, link: Column, shards: int) -> DataFrame:
-    """The documents, with their own columns, and their ``shard`` and ``slot``.
+def text_links(docs: DataFrame, most: float) -> DataFrame:
+    """``(id, link, near)`` of the documents that share passages with others, from ``(id, text)`` rows with long ids.
+
+    Texts are cut whole into content-defined chunks. Documents that share a chunk have the
+    same ``link``, and links chain; ``near`` is the rarest chunk that a document shares. A chunk
+    in more than ``most`` documents chains nothing, as one shard cannot hold them all; it
+    links the documents that share nothing else."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = text_bytes(batch.column(1))
+            for a, b in pieces(texts):
+                found = []
+                for text, ends in zip(texts[a:b], chunk_ends(texts[a:b], LINK_BITS)):
+                    bounds = [0, *ends.tolist()]
+                    found.append(np.unique(np.array([xxhash.xxh3_64_intdigest(text[i:j]) for i, j in zip(bounds, bounds[1:])], np.uint64)))
+                rows = pa.array(np.repeat(np.arange(a, b), [len(f) for f in found]))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(np.concatenate(found).view(np.int64))], ["id", "chunk"])
+
+    chunks = stored(docs.select("id", "text").mapInArrow(run, "id long, chunk long"), "sharding")
+    shared = chunks.groupBy("chunk").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    held = stored(chunks.join(stored(shared, "sharding"), "chunk"), "sharding")
+    chained = connected_components(held.where(F.col("n") <= most).select(F.col("id").alias("u"), F.col("first").alias("v")))
+    near = held.groupBy("id").agg(F.min_by("chunk", F.struct("n", "chunk")).alias("near"))
+    found = near.join(chained.withColumnRenamed("node", "id"), "id", "left")
+    return found.select("id", F.coalesce("component", "near").alias("link"), F.when(F.col("component").isNotNull(), F.col("near")).alias("near"))
+
+
+def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
+    """The documents, with their own columns, and their ``shard`` and ``slot``; those that share passages together.
 
-    Rows equal in ``doc_id`` and ``text`` count as copies, and one of them stays; with a
-    null ``doc_id`` too. Input columns named ``shard`` or ``slot`` are replaced.
+    Every row stays, copies too. Input columns named ``shard`` or ``slot`` are replaced.
     """
     own = [c for c in docs.columns if c not in ("shard", "slot", "row key")]
-    rows = docs.select(*own, F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row key"), link.alias("link key"))
-    rows = rows.dropDuplicates(["row key"])
-    placed = stored(balanced_shards(rows.select("row key", "link key"), "link key", shards, "row key").drop("link key"), "sharding")
+    # Written first, so that the numbers stay the same whenever the rows are read.
+    rows = stored(docs.select(*own, F.monotonically_increasing_id().alias("row key")), "sharding")
+    links = text_links(rows.select(F.col("row key").alias("id"), "text"), max(2, rows.count() // shards))
+    slim = stored(rows.select(F.col("row key").alias("id")).join(links, "id", "left"), "sharding")
+    placed = stored(balanced_shards(slim, "link", shards, "id", "near").select(F.col("id").alias("row key"), "shard", "slot"), "sharding")
     return rows.join(placed, "row key").select(*own, "shard", "slot")

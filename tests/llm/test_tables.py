@@ -105,9 +105,19 @@ def test_groups_that_fit_in_a_shard_stay_whole(spark):
 def test_sharded_documents_keep_their_columns(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "c"), (None, None), (2, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("slot", F.lit("old"))
-    got = shard_documents(docs, F.col("text"), 3)
+    got = shard_documents(docs, 3)
     assert got.columns == ["doc_id", "text", "shard", "slot"]
-    assert {(r["doc_id"], r["text"]) for r in got.collect()} == set(rows) and got.count() == 5
+    assert {(r["doc_id"], r["text"]) for r in got.collect()} == set(rows) and got.count() == len(rows)
+
+
+def test_documents_that_share_a_later_passage_are_neighbours(spark):
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    passages = [words(200) for _ in range(40)]
+    rows = [(i, f"{words(60)} {passages[i]} {words(20)}" if i < 40 else f"{words(50)} {passages[i - 40]}" if i < 80 else words(80)) for i in range(400)]
+    got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 8)
+    shard = {r["doc_id"]: r["shard"] for r in got.collect()}
+    assert len(shard) == 400 and sum(shard[i] != shard[i + 40] for i in range(40)) <= 2
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
