@@ -161,9 +161,10 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with one row of each group of near duplicates: that of the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` count as copies. Rows without one cannot be told apart and stay.
+    Rows with one ``doc_id`` but different texts are different documents. A row without a
+    ``doc_id`` stays only if its group has no other.
     """
-    groups = near_duplicates(docs, "doc_id", "text", shingle, max_bits)
-    first = groups.select(F.col("component").alias("doc_id")).distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("copy"))
+    keyed = docs.withColumn("row key", key)
+    first = near_duplicates(keyed, "row key", "text", shingle, max_bits).select(F.col("component").alias("row key")).distinct()
+    return keyed.join(first, "row key", "left_semi").dropDuplicates(["row key"]).select(docs.columns)

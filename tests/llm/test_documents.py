@@ -86,7 +86,11 @@ def test_one_of_each_group_stays(spark):
     docs = docs.unionByName(docs.where("doc_id = 1")).unionByName(docs.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")))
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "3", "None"]
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["1", "3"]
+    other = table(spark, {1: "one more text that shares only its id"})
+    unnamed = table(spark, {5: "a text of its own without an id"}).withColumn("doc_id", F.lit(None).cast("long"))
+    more = without_near_duplicates(docs.unionByName(other).unionByName(unnamed).unionByName(unnamed)).collect()
+    assert sorted(str(r["doc_id"]) for r in more) == ["1", "1", "3", "None"]
     assert without_near_duplicates(docs.limit(0)).count() == 0
 
 
