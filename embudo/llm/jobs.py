@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from embudo.llm.mixture import mix
 from embudo.llm.passages import remove_repeated_passages
 from embudo.llm.sharding import balanced_shards
 from embudo.llm.simhash import near_duplicates
+from embudo.llm.tokens import Encoder, decode_texts, encode_texts, read_ranks
 from embudo.llm.toxicity import fit_chain, score_toxicity
 from embudo.llm.vectors import top_products
+from embudo.llm.whitening import fit_whitening, whiten
 
 
 def read(spark: SparkSession, src: str, table: str) -> DataFrame:
@@ -92,19 +96,47 @@ def repeated_passages(spark: SparkSession, src: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, src: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector, in steps of 1/256 for each component."""
+    vectors = whole_vectors(spark, src).withColumnRenamed("vec_id", "id")
+    return top_products(vectors, vectors.where("id % 50 = 0"))
+
+
+def whole_vectors(spark: SparkSession, src: str) -> DataFrame:
+    """The embeddings as whole numbers, in steps of 1/256; those with missing or infinite components are left out."""
     finite = "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
     usable = read(spark, src, "embeddings").where(f"embedding is not null and {finite}")
-    vectors = usable.select(F.col("vec_id").alias("id"), F.expr("transform(embedding, x -> floor(256 * double(x)))").alias("vector"))
-    return top_products(vectors, vectors.where("id % 50 = 0"))
+    return usable.select("vec_id", F.expr("transform(embedding, x -> floor(256 * double(x)))").alias("vector"))
+
+
+def whitened_vectors(spark: SparkSession, src: str, components: int = 4) -> DataFrame:
+    """Per embedding and principal component: its whitened coordinate, and how much of all variance the component explains."""
+    vectors = whole_vectors(spark, src)
+    fitted = fit_whitening(vectors)
+    error, explained = fitted.identity_error, (fitted.variances / (fitted.variances.sum() or 1.0)).tolist()
+    rows = whiten(vectors, fitted).select("doc.vec_id", "deviation", F.posexplode(F.slice("whitened", 1, components)).alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, explained[:components] or [0.0])), "at").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
 
+def token_digests(spark: SparkSession, src: str, ranks: str | None = None) -> DataFrame:
+    """Per document: how many tokens its text has, and checksums of their ids and of the text decoded from them.
 
-URL_RULES = {
-    "com/": "allow",
-    "example.com/en/": "block",
-    "www.example.com/en/": "allow",
-    "net/es/": "block",
-    "net/fr/": "block",
-}
+    ``ranks`` is the path of a rank file on the driver; by default the one of English texts in ``TOKENIZER_DIR``.
+    """
+    encoder = Encoder(read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    encoded = encode_texts(read(spark, src, "documents").select("doc_id", "text"), encoder)
+    return decode_texts(encoded, encoder).select(
+        "doc.doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def url_verdicts(spark: SparkSession, src: str) -> DataFrame:
