@@ -27,7 +27,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # Characters behind a piece that can decide where it ends.
 LOOK_AHEAD = 3
 # Pieces, and pairs of tokens, that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -114,45 +114,43 @@ class Encoder:
 
 
 class LastTokens:
-    """The last token of every prefix of one piece; ``starts[i]`` is where the one that ends at ``i`` begins."""
+    """The last token of every prefix of one piece; ``last[i]`` is the one that ends at ``i``."""
 
     def __init__(self, encoder: Encoder, piece: bytes = b""):
-        self.encoder, self.piece, self.starts = encoder, b"", [0]
+        self.encoder, self.piece, self.last = encoder, b"", [b""]
         self.append(piece)
 
-    def _start(self, end: int) -> int:
-        piece, starts, ranks, pairs = self.piece, self.starts, self.encoder.ranks, self.encoder.pairs
-        for start in range(end - 1, -1, -1):
-            token = piece[start:end]
-            if token in ranks:
-                if pairs[piece[starts[start] : start], token]:
-                    return start
-            elif token not in self.encoder.endings:
-                break
-        raise ValueError("the ranks lack a single byte")
-
     def append(self, more: bytes) -> None:
         self.replace(len(self.piece), len(self.piece), more)
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Puts ``new`` in place of the bytes from ``start`` to ``end``."""
-        shift, old = len(new) - (end - start), self.starts
-        self.piece = self.piece[:start] + new + self.piece[end:]
-        self.starts, alike = old[: start + 1], 0
-        for at in range(start + 1, len(self.piece) + 1):
-            self.starts.append(self._start(at))
-            # A token depends on those that end within the longest token's length before it.
-            alike = alike + 1 if at - shift > end and self.starts[at] == old[at - shift] + shift else 0
-            if alike == self.encoder.longest:
-                self.starts += [begin + shift for begin in old[at - shift + 1 :]]
-                return
+        ranks, pairs, endings = self.encoder.ranks, self.encoder.pairs, self.encoder.endings
+        piece, shift, old = self.piece[:start] + new + self.piece[end:], len(new) - (end - start), self.last
+        self.piece, self.last, alike = piece, old[: start + 1], 0
+        last = self.last
+        for at in range(start + 1, len(piece) + 1):
+            for begin in range(at - 1, -1, -1):
+                token = piece[begin:at]
+                if token in ranks:
+                    if pairs[last[begin], token]:
+                        break
+                elif token not in endings:
+                    raise ValueError("the ranks lack a single byte")
+            last.append(token)
+            if at - shift > end:
+                # A token depends on those that end within the longest token's length before it.
+                alike = alike + 1 if token == old[at - shift] else 0
+                if alike == self.encoder.longest:
+                    last += old[at - shift + 1 :]
+                    return
 
     def ids(self, end: int | None = None) -> list[int]:
         """The encoding of the first ``end`` bytes; of all by default."""
         at, found = len(self.piece) if end is None else end, []
         while at:
-            found.append(self.encoder.ranks[self.piece[self.starts[at] : at]])
-            at = self.starts[at]
+            found.append(self.encoder.ranks[self.last[at]])
+            at -= len(self.last[at])
         return found[::-1]
 
 

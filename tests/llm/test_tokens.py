@@ -63,7 +63,7 @@ def test_a_table_can_grow_and_change(encoder):
         b = min(b, a + 5)
         table.replace(a, b, letters(rng.randrange(6)))
         table.append(letters(2))
-        assert table.starts == LastTokens(encoder, table.piece).starts
+        assert table.last == LastTokens(encoder, table.piece).last
 
 
 def test_a_text_can_grow_and_change(encoder, other):
