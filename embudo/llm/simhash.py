@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from embudo.llm.batches import text_bytes
+from embudo.llm.batches import text_bytes, whole_rows
 from embudo.llm.components import connected_components
 from embudo.llm.stored import stored
 from embudo.session import materialize
@@ -164,7 +164,13 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = M
     Rows with one ``doc_id`` but different texts are different documents. A row without a
     ``doc_id`` stays only if its group has no other.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("copy"))
-    keyed = docs.withColumn("row key", key)
-    first = near_duplicates(keyed, "row key", "text", shingle, max_bits).select(F.col("component").alias("row key")).distinct()
-    return keyed.join(first, "row key", "left_semi").dropDuplicates(["row key"]).select(docs.columns)
+    named = whole_rows(docs).select(
+        "doc", F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), F.xxhash64("doc.text").alias("copy")
+    )
+    key = F.struct("unnamed", "id", "copy").alias("key")
+    first = near_duplicates(named.select(key, "doc.text"), "key", "text", shingle, max_bits).select("component").distinct()
+    # Plain columns without nulls, so that the last step finds equal rows where the join has put them.
+    parts = lambda unnamed, name, copy: [F.coalesce(unnamed, F.lit(True)).alias("unnamed"), F.coalesce(name.cast("string"), F.lit("")).alias("id"), F.coalesce(copy, F.lit(0)).alias("copy")]
+    first = first.select(*parts(*[F.col(f"component.{c}") for c in ("unnamed", "id", "copy")]))
+    rows = named.select("doc", *parts(F.col("unnamed"), F.col("id"), F.col("copy")))
+    return rows.join(first, ["unnamed", "id", "copy"], "left_semi").dropDuplicates(["unnamed", "id", "copy"]).select("doc.*")

@@ -213,3 +213,11 @@ def test_toxicity_chain_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert len(score_toxicity(data, fit_chain(data, none, ["toxic"])).collect()) == 1
 
+
+
+def test_one_row_of_each_group_stays_whatever_the_columns_are_called(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(2, text, 1), (2, text, 1), (1, f"{text} more", 2), (None, text, 3), (7, "something else", 4), (7, "and another one", 5), (None, "alone", 6), (None, "alone", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `row key` int").selectExpr("*", "1 as id", "2 as copy", "3 as unnamed", "4 as doc")
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r["row key"] for r in kept.collect()) == [2, 4, 5, 6]
