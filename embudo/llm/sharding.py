@@ -9,23 +9,19 @@ step evens out the counts exactly, moving documents without neighbours first, th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from embudo.llm.batches import pieces, text_bytes
+from embudo.llm.batches import whole_rows
 from embudo.llm.components import connected_components
-from embudo.llm.passages import chunk_ends
 from embudo.llm.stored import stored
 
 # Part of a shard by which groups may overfill it until the last step moves whole groups on.
 SLACK = 0.01
-# Chunks that link documents end at one byte in 128, so most passages of some 300 bytes hold a whole one.
-LINK_BITS = 7
+# Documents are linked by runs of eight words, of which one in 16 counts: most passages of 50 words hold one.
+PASSAGE_WORDS = 8
+PASSAGE_SHARE = 16
 # Documents that one task numbers at a time, on average.
 NUMBERED = 2_000
 
@@ -104,14 +100,20 @@ def balanced_shards(docs: DataFrame, link: str, shards: int, key: str = "doc_id"
     neighbours; a null ``link`` has none. Only a group larger than a shard is split from the
     start, into as few parts as shards can hold; rows with the same ``near`` share a part. The rows should be narrow, as they are written and read in
     each round; join the texts afterwards. Rows with null or repeated keys are placed like
-    any other, and an empty table stays empty.
+    any other, and an empty table stays empty. Input columns named ``shard`` or ``slot``, in any case, are replaced.
     """
+    rows = whole_rows(docs).select("doc", *[F.col(f"doc.`{c}`").alias(name) for name, c in {"link": link, "id": key, "near": near}.items() if c])
+    return _placed(rows, shards).select(*_own_columns(docs), "shard", "slot")
+
+
+def _placed(docs: DataFrame, shards: int) -> DataFrame:
+    """``docs`` has the columns ``doc``, ``link``, ``id`` and perhaps ``near``."""
     total = docs.count()
     share = total / shards
-    groups = docs.where(F.col(link).isNotNull()).groupBy(link).agg(F.count("*").alias("linked")).where("linked > 1")
+    groups = docs.where("link is not null").groupBy("link").agg(F.count("*").alias("linked")).where("linked > 1")
     parts = F.ceil(F.col("linked") / F.lit(max(2, total // shards)))
     groups = stored(groups.withColumn("parts", parts).withColumn("linked", F.col("linked") / F.col("parts")), "sharding")
-    unit = lambda part: F.xxhash64(link, part.cast("long"))
+    unit = lambda part: F.xxhash64("link", part.cast("long"))
 
     # At most four units for each shard are that large.
     large = groups.where(F.col("linked") > max(2.0, share / 4))
@@ -126,15 +128,15 @@ def balanced_shards(docs: DataFrame, link: str, shards: int, key: str = "doc_id"
     at = _fraction(F.lit("start"), *docs.columns)
     start = F.least(F.lit(shards - 1), F.size(F.filter(F.array(*map(F.lit, ends.tolist())), lambda end: end <= at)))
     every = F.xxhash64(*docs.columns)
-    pick = F.when(F.col(near).isNotNull(), F.xxhash64(near)).otherwise(every) if near else every
-    rows = docs.join(groups, link, "left").withColumn("unit", F.when(F.col("linked").isNotNull(), unit(F.pmod(pick, "parts"))))
+    pick = F.when(F.col("near").isNotNull(), F.xxhash64("near")).otherwise(every) if "near" in docs.columns else every
+    rows = docs.join(groups, "link", "left").withColumn("unit", F.when(F.col("linked").isNotNull(), unit(F.pmod(pick, "parts"))))
     rows = rows.join(F.broadcast(home), "unit", "left").select(*docs.columns, "linked", "unit", F.coalesce("home", start).alias("shard"), F.col("home").isNotNull().alias("placed"))
     rows = stored(rows, "sharding")
     linked = propagate(rows.where("unit is not null and not placed"), (room + share * SLACK).tolist())
-    return _even(rows.where("unit is null or placed").unionByName(linked), shards, total, key).select(*docs.columns, "shard", "slot")
+    return _even(rows.where("unit is null or placed").unionByName(linked), shards, total)
 
 
-def _even(rows: DataFrame, shards: int, total: int, key: str) -> DataFrame:
+def _even(rows: DataFrame, shards: int, total: int) -> DataFrame:
     """Numbers the rows of each shard and moves its surplus to the shards that lack rows.
 
     Rows without neighbours leave first and placed units last. Rows of a unit have consecutive numbers, so that they leave together. A unit that is large
@@ -150,7 +152,7 @@ def _even(rows: DataFrame, shards: int, total: int, key: str) -> DataFrame:
     sizes = stored(rows.groupBy(*part).agg(F.count("*").alias("n")), "sharding")
     before = Window.partitionBy("shard").orderBy(*part[1:]).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-    inside = Window.partitionBy(*part).orderBy("unit", key, *[c for c in whole if c != key])
+    inside = Window.partitionBy(*part).orderBy("unit", "id", *[c for c in whole if c != "id"])
     rows = rows.withColumn("slot", F.row_number().over(inside) - 1).join(stored(offsets, "sharding"), part)
     rows = rows.withColumn("slot", (F.col("slot") + F.col("offset")).cast("long"))
 
@@ -175,30 +177,34 @@ def _even(rows: DataFrame, shards: int, total: int, key: str) -> DataFrame:
     return rows.withColumns({name: column.cast("int" if name == "shard" else "long") for name, column in moved.items()})
 
 
-def text_links(docs: DataFrame, most: float) -> DataFrame:
-    """``(id, link, near)`` of the documents that share passages with others, from ``(id, text)`` rows with long ids.
-
-    Texts are cut whole into content-defined chunks. Documents that share a chunk have the
-    same ``link``, and links chain; ``near`` is the rarest chunk that a document shares. A chunk
-    in more than ``most`` documents chains nothing, as one shard cannot hold them all; it
-    links the documents that share nothing else."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = text_bytes(batch.column(1))
-            for a, b in pieces(texts):
-                found = []
-                for text, ends in zip(texts[a:b], chunk_ends(texts[a:b], LINK_BITS)):
-                    bounds = [0, *ends.tolist()]
-                    found.append(np.unique(np.array([xxhash.xxh3_64_intdigest(text[i:j]) for i, j in zip(bounds, bounds[1:])], np.uint64)))
-                rows = pa.array(np.repeat(np.arange(a, b), [len(f) for f in found]))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(np.concatenate(found).view(np.int64))], ["id", "chunk"])
-
-    chunks = stored(docs.select("id", "text").mapInArrow(run, "id long, chunk long"), "sharding")
-    shared = chunks.groupBy("chunk").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    held = stored(chunks.join(stored(shared, "sharding"), "chunk"), "sharding")
+def passages(rows: DataFrame, words: int = PASSAGE_WORDS, one_in: int = PASSAGE_SHARE) -> DataFrame:
+    """``(id, passage)``: checksums of runs of ``words`` words of the whole texts of ``(id, text)`` rows.
+
+    One checksum in ``one_in`` is kept, by its value, so texts that share a run both keep it or both drop it. Shorter texts have none.
+    """
+    hashed = rows.select("id", F.expr(r"transform(split(text, '\\s+'), w -> xxhash64(w))").alias("words")).where(F.size("words") >= words)
+    run = ", ".join(f"words[i + {k}]" for k in range(words))
+    runs = F.expr(f"transform(sequence(0, size(words) - {words}), i -> xxhash64({run}))")
+    kept = F.array_distinct(F.filter(runs, lambda h: F.pmod(h, F.lit(one_in)) == 0))
+    return hashed.select("id", F.explode(kept).alias("passage"))
+
+
+def common_passages(held: DataFrame, most: float) -> DataFrame:
+    """``(passage, documents)``: the passages in more than ``most`` documents, which :func:`text_links` leaves unchained."""
+    return held.groupBy("passage").agg(F.count("*").alias("documents")).where(F.col("documents") > most)
+
+
+def text_links(held: DataFrame, most: float) -> DataFrame:
+    """``(id, link, near)`` of the documents that share passages with others, from ``(id, passage)`` rows with long ids.
+
+    Documents that share a passage have the same ``link``, and links chain; ``near`` is the rarest
+    passage that a document shares. A passage in more than ``most`` documents chains nothing, as one
+    shard cannot hold them all; it links the documents that share nothing else.
+    """
+    shared = held.groupBy("passage").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    held = stored(held.join(stored(shared, "sharding"), "passage"), "sharding")
     chained = connected_components(held.where(F.col("n") <= most).select(F.col("id").alias("u"), F.col("first").alias("v")))
-    near = held.groupBy("id").agg(F.min_by("chunk", F.struct("n", "chunk")).alias("near"))
+    near = held.groupBy("id").agg(F.min_by("passage", F.struct("n", "passage")).alias("near"))
     found = near.join(chained.withColumnRenamed("node", "id"), "id", "left")
     return found.select("id", F.coalesce("component", "near").alias("link"), F.when(F.col("component").isNotNull(), F.col("near")).alias("near"))
 
@@ -206,12 +212,16 @@ def text_links(docs: DataFrame, most: float) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """The documents, with their own columns, and their ``shard`` and ``slot``; those that share passages together.
 
-    Every row stays, copies too. Input columns named ``shard`` or ``slot`` are replaced.
+    Every row stays, copies too. Input columns named ``shard`` or ``slot``, in any case, are replaced.
     """
-    own = [c for c in docs.columns if c not in ("shard", "slot", "row key")]
     # Written first, so that the numbers stay the same whenever the rows are read.
-    rows = stored(docs.select(*own, F.monotonically_increasing_id().alias("row key")), "sharding")
-    links = text_links(rows.select(F.col("row key").alias("id"), "text"), max(2, rows.count() // shards))
-    slim = stored(rows.select(F.col("row key").alias("id")).join(links, "id", "left"), "sharding")
-    placed = stored(balanced_shards(slim, "link", shards, "id", "near").select(F.col("id").alias("row key"), "shard", "slot"), "sharding")
-    return rows.join(placed, "row key").select(*own, "shard", "slot")
+    rows = stored(whole_rows(docs).withColumn("id", F.monotonically_increasing_id()), "sharding")
+    held = stored(passages(rows.select("id", "doc.text")), "sharding")
+    links = text_links(held, max(2, rows.count() // shards))
+    slim = stored(rows.select("id").join(links, "id", "left"), "sharding")
+    placed = stored(balanced_shards(slim, "link", shards, "id", "near").select("id", "shard", "slot"), "sharding")
+    return rows.join(placed, "id").select(*_own_columns(docs), "shard", "slot")
+
+
+def _own_columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from embudo.llm.hosts import host_and_path, host_links, host_reputation, judge_urls, matching_rule
 from embudo.llm.mixture import mix
 from embudo.llm.revisits import canonical_url, resolve_revisits
-from embudo.llm.sharding import balanced_shards, shard_documents
+from embudo.llm.sharding import balanced_shards, common_passages, passages, shard_documents
 from embudo.llm.vectors import top_products
 
 
@@ -110,6 +110,23 @@ def test_sharded_documents_keep_their_columns(spark):
     assert {(r["doc_id"], r["text"]) for r in got.collect()} == set(rows) and got.count() == len(rows)
 
 
+def test_clashing_columns_survive_sharding(spark):
+    docs = spark.range(40).selectExpr("id as doc_id", "'t' as text", "id % 9 as same", "1 as Slot", "2 as `row key`", "3 as unit", "4 as linked", "5 as placed", "6 as link", "7 as id", "8 as doc")
+    kept = ["doc_id", "text", "same", "row key", "unit", "linked", "placed", "link", "id", "doc", "shard", "slot"]
+    for got in (balanced_shards(docs, "same", 3), shard_documents(docs, 3)):
+        assert got.columns == kept and {tuple(r)[3:10] for r in got.collect()} == {(2, 3, 4, 5, 6, 7, 8)} and got.count() == 40
+
+
+def test_passages_in_too_many_documents_are_reported(spark):
+    words = lambda start, n: " ".join(f"w{i}" for i in range(start, start + n))
+    rows = [(i, f"{words(0, 100)} {words(1000 * i, 100)}") for i in range(1, 30)] + [(50, None), (51, "short text")]
+    held = passages(spark.createDataFrame(rows, "id long, text string"))
+    found = common_passages(held, 20).collect()
+    # 93 runs of eight words are in every long text; about a 16th of them counts.
+    assert 1 <= len(found) <= 20 and {r["documents"] for r in found} == {29}
+    assert common_passages(held, 29).count() == 0
+
+
 def test_documents_that_share_a_later_passage_are_neighbours(spark):
     rng = random.Random(3)
     words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
