@@ -39,39 +39,36 @@ def anomalous_segments(cells: DataFrame, columns: Sequence[str] = SEGMENT_COLUMN
     effect is what its rows add to the change of the overall rate, beyond what they would at
     the earlier overall rate. The segment with the lowest effect takes its rows, and the search goes on
     among the others until no segment lowers the rate by ``least_fall`` points. Each round
-    needs one grouping of the cells; there are fewer than ``100 / least_fall`` rounds that
-    find one, as every segment found holds at least that share of a period's rows.
+    needs one grouping of the cells. At most ``100 / least_fall`` segments can be found, as
+    together they cannot lower the rate by more than 100 points.
     """
     columns = list(columns)
     cells = materialize(cells)
     counts = ["n_antes", "n_ahora", "c_antes", "c_ahora"]
-    before, now, good, _ = cells.agg(*[F.sum(c) for c in counts]).first()
+    before, now, good, _ = cells.agg(*[F.sum(c) for c in ("n_antes", "n_ahora", "c_antes", "c_ahora")]).first()
     kinds = {c: cells.schema[c].dataType.simpleString() for c in columns}
     schema = "orden long, fijas array<string>, " + ", ".join(f"`{c}` {k}" for c, k in kinds.items())
     schema += ", creados_antes long, creados_ahora long, efecto double"
     found: list[tuple] = []
     if before and now:
-        good = cells.agg(F.sum("c_antes")).first()[0]
         rate = good / before
         effect = 100 * ((F.col("c_ahora") - rate * F.col("n_ahora")) / now - (F.col("c_antes") - rate * F.col("n_antes")) / before)
         fixed_sets = [list(s) for size in range(1, len(columns) + 1) for s in combinations(columns, size)]
-        place = {tuple(s): i for i, s in enumerate(fixed_sets)}
+        which = F.coalesce(*[F.when(_fixes(columns, fixed), F.lit(i)) for i, fixed in enumerate(fixed_sets)])
+        in_order = lambda row: (row["which"], [(row[c] is not None, row[c]) for c in columns])
         while True:
-            which = F.coalesce(*[F.when(_fixes(columns, s), F.lit(i)) for s, i in place.items()])
-            sums = [F.sum(c).alias(c) for c in counts]
-            cube = cells.groupingSets([[F.col(c) for c in s] for s in fixed_sets], *columns).agg(*sums, which.alias("which"))
-            scored = cube.withColumn("efecto", effect).where(F.col("efecto") <= -least_fall + TIE)
-            lowest = scored.agg(F.min("efecto")).first()[0]
-            if lowest is None or lowest > -least_fall:
+            cube = cells.groupingSets([[F.col(c) for c in s] for s in fixed_sets], *columns).agg(*[F.sum(c).alias(c) for c in counts], which.alias("which"))
+            # At most 100 / least_fall segments of each set of columns pass, for the same reason.
+            falls = cube.withColumn("efecto", effect).where(F.col("efecto") <= -least_fall + TIE).collect()
+            if not falls:
                 break
-            order = ["which", *[F.col(c).asc_nulls_first() for c in columns]]
-            best = scored.where(F.col("efecto") <= lowest + TIE).orderBy(*order).first()
+            lowest = min(row["efecto"] for row in falls)
+            best = min((row for row in falls if row["efecto"] <= lowest + TIE), key=in_order)
             fixed = fixed_sets[best["which"]]
-            values = [best[c] if c in fixed else None for c in columns]
-            found.append((len(found) + 1, fixed, *values, best["n_antes"], best["n_ahora"], best["efecto"]))
-            same = F.lit(True)
+            found.append((len(found) + 1, fixed, *[best[c] for c in columns], best["n_antes"], best["n_ahora"], best["efecto"]))
             for c in fixed:
-                same = same & F.col(c).eqNullSafe(F.lit(best[c]).cast(kinds[c]))
+                best_value = F.lit(best[c]).cast(kinds[c])
+                same = F.col(c).eqNullSafe(best_value) if c == fixed[0] else same & F.col(c).eqNullSafe(best_value)
             cells = cells.where(~same)
     return cells.sparkSession.createDataFrame(found, schema)
 
@@ -138,13 +135,13 @@ def stay_moves(stays: DataFrame) -> DataFrame:
     return moved.unionByName(stopped).groupBy("business_line", "state_id", "next_state").agg(F.count("*").alias("n"))
 
 
-def eventual_qualification(moves: DataFrame, qualified: Sequence[int] = QUALIFIED_STATES, tolerance: float = 1e-10) -> DataFrame:
+def eventual_qualification(moves: DataFrame, qualified: Sequence[int] = QUALIFIED_STATES, tolerance: float = 1e-12) -> DataFrame:
     """Per business line and state: stays, stays after which the deal stops, the probability of qualifying in the end, and the expected moves.
 
     ``moves`` comes from :func:`stay_moves`. The states form a Markov chain that ends when a
     deal qualifies or stops. Each round joins the chain with itself, which doubles the moves it
-    looks ahead, until less than ``tolerance`` of every state's deals is still on the way. States that
-    never end have probability 0 and no expected number of moves.
+    looks ahead, until less than ``tolerance`` of every state's deals is still on the way. That
+    always comes, as every deal's last stay is followed by a stop.
     """
     moves = moves.where(~F.col("state_id").isin(*qualified))
     whole = moves.groupBy("business_line", "state_id").agg(
@@ -157,12 +154,8 @@ def eventual_qualification(moves: DataFrame, qualified: Sequence[int] = QUALIFIE
     # What is known after the moves looked ahead so far: qualified share and moves made; and where the others are.
     known = materialize(part.groupBy("business_line", "state_id").agg(total(ends).alias("prob"), total(F.col("next_state").isNotNull()).alias("steps")))
     chain = materialize(part.where(F.col("next_state").isNotNull() & ~ends).select("business_line", "state_id", "next_state", "p"))
-    left = None
-    while True:
-        share = chain.groupBy("business_line", "state_id").agg(F.sum("p").alias("left")).agg(F.max("left")).first()[0] or 0.0
-        if share < tolerance or share == left:
-            break
-        left = share
+    left = F.max("left")
+    while (chain.groupBy("business_line", "state_id").agg(F.sum("p").alias("left")).agg(left).first()[0] or 0.0) >= tolerance:
         ahead = known.withColumnRenamed("state_id", "next_state").withColumnsRenamed({"prob": "next_prob", "steps": "next_steps"})
         gained = chain.join(ahead, ["business_line", "next_state"]).groupBy("business_line", "state_id").agg(
             F.sum(F.col("p") * F.col("next_prob")).alias("more_prob"), F.sum(F.col("p") * F.col("next_steps")).alias("more_steps")

@@ -45,12 +45,17 @@ def cohort_maturity(leads: DataFrame, history: DataFrame, as_of: dt.date, qualif
     )
 
 
-def state_stays(history: DataFrame, at: dt.datetime) -> DataFrame:
-    """First row of every stay before ``at``: a run of one deal's rows with the same state, by time and row id."""
-    rows = with_state(history).where(F.col("changed_at") < ntz(at)).select(*DEAL_KEYS, "history_id", "changed_at", "state_id")
+def stay_starts(history: DataFrame) -> DataFrame:
+    """First row of every stay, with the state before it: a stay is a run of one deal's rows with the same state, by time and row id."""
+    rows = with_state(history).select(*DEAL_KEYS, "history_id", "changed_at", "state_id")
     rows = rows.withColumn("_day", F.to_date("changed_at")).repartition(*DEAL_KEYS, "_day").dropDuplicates()
     paired = with_previous(rows, DEAL_KEYS, ["changed_at", "history_id"], ["state_id"], day="_day")
-    return paired.where(~F.col("state_id").eqNullSafe(F.col("prev_state_id"))).drop("prev_state_id")
+    return paired.where(~F.col("state_id").eqNullSafe(F.col("prev_state_id")))
+
+
+def state_stays(history: DataFrame, at: dt.datetime) -> DataFrame:
+    """First row of every stay before ``at``."""
+    return stay_starts(history.where(F.col("changed_at") < ntz(at))).drop("prev_state_id")
 
 
 def stay_lengths(stays: DataFrame, at: dt.datetime) -> DataFrame:
