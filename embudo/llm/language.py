@@ -199,7 +199,8 @@ def _label_together(texts: list[str], model: LanguageModel, penalty: float) -> l
 
 def label_texts(texts: list[str | None], model: LanguageModel, penalty: float = SWITCH_PENALTY) -> tuple[list, list, list, list]:
     """Main language, its share of the letters, that of all learned scripts, and the spans of each text."""
-    full = [t or "" for t in texts]
+    # Marks belong to words, but a text of marks and other signs alone has none.
+    full = [t if t and any(map(str.isalpha, t)) else "" for t in texts]
     langs, shares, known, spans = [UNKNOWN] * len(full), [0.0] * len(full), [0.0] * len(full), [[] for _ in full]
     if not model.languages:
         return langs, shares, known, spans

@@ -221,3 +221,10 @@ def test_one_row_of_each_group_stays_whatever_the_columns_are_called(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, `row key` int").selectExpr("*", "1 as id", "2 as copy", "3 as unnamed", "4 as doc")
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r["row key"] for r in kept.collect()) == [2, 4, 5, 6]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(0, "the cat and the dog", "en"), (1, "der hund und die katze", "de"), (2, "\u0301 12 \u0301!", None), (3, "1\u0301a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc"].doc_id: (r["lang_pred"], r["score"]) for r in identify_languages(docs, learn_languages(docs)).collect()}
+    assert found[2] == (UNKNOWN, 0.0) and found[3][0] != UNKNOWN
