@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from embudo.llm.stored import stored
 
 DAMPING = 0.85
-STEPS = 10
+# Steps end when they change all scores of a kind, which add up to 1 at most, by less than this together.
+TOLERANCE = 1e-5
+# Steps between two looks at the change; each look writes the scores.
+STEPS_AT_ONCE = 5
 LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -59,11 +62,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.unionByName(both).where("source <> target and source <> '' and target <> ''").distinct()
 
 
-def host_reputation(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFrame:
+def host_reputation(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``(host, trust, distrust)`` from ``(host, trusted, distrusted)`` seed weights.
 
     Each kind of seed weights is scaled to a sum of 1. The weight that reaches a host
-    without links ends there.
+    without links ends there. Every step changes the scores by at most ``DAMPING`` times the
+    change before it, so the steps come to an end on any graph.
     """
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("target"))
@@ -75,11 +79,15 @@ def host_reputation(links: DataFrame, seeds: DataFrame, steps: int = STEPS) -> D
     weights = seeds.select("host", kinds).where("weight > 0")
     sums = weights.groupBy("kind").agg(F.sum("weight").alias("all"))
     start = stored(weights.join(F.broadcast(sums), "kind").select("kind", "host", (F.col("weight") / F.col("all")).alias("score")), "hosts")
-    now = start
-    for _ in range(steps):
-        passed = now.join(ways, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") / F.col("ways") * DAMPING).alias("score"))
-        seeded = start.withColumn("score", F.col("score") * (1 - DAMPING))
-        now = stored(passed.unionByName(seeded).groupBy("kind", "host").agg(F.sum("score").alias("score")), "hosts")
+    seeded, now, change = start.withColumn("score", F.col("score") * (1 - DAMPING)), start, 1.0
+    while change >= tolerance:
+        before = now.withColumn("score", -F.col("score"))
+        for _ in range(STEPS_AT_ONCE):
+            passed = now.join(ways, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") / F.col("ways") * DAMPING).alias("score"))
+            now = passed.unionByName(seeded).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        now = stored(now, "hosts")
+        moved = now.unionByName(before).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("moved"))
+        change = moved.groupBy("kind").agg(F.sum("moved").alias("moved")).agg(F.max("moved")).first()[0] or 0.0
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return now.groupBy("host").agg(of("trust"), of("distrust"))
 

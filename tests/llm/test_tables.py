@@ -199,6 +199,16 @@ def test_reputation_follows_links(spark):
     assert found["farm"] == pytest.approx((0, 0.15 * 0.85)) and "loop" not in found
 
 
+def test_reputation_reaches_distant_hosts_and_settles(spark):
+    links = [(f"h{i}", f"h{i + 1}") for i in range(25)] + [("a", "b"), ("b", "a"), ("b", "c")]
+    seeds = spark.createDataFrame([("h25", 0, 1), ("a", 1, 0)], "host string, trusted long, distrusted long")
+    found = {r["host"]: r for r in host_reputation(spark.createDataFrame(links, "source string, target string"), seeds).collect()}
+    assert found["h0"]["distrust"] == pytest.approx(0.15 * 0.85**25, abs=1e-4) and found["h0"]["distrust"] > 0
+    # b gets all that a passes on, and a gets half of what b has.
+    a = 0.15 / (1 - 0.85**2 / 2)
+    assert found["a"]["trust"] == pytest.approx(a, abs=1e-4) and found["b"]["trust"] == pytest.approx(0.85 * a, abs=1e-4)
+
+
 def test_hosts_without_rules_are_judged_by_their_links(spark):
     page = '<a href="{}">x</a>'
     rows = [
