@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embudo.operators import enrich, outcomes, ranking, trends, zones
+from embudo.operators import enrich, outcomes, ranking, reach, trends, zones
 from embudo.plans.recovery import histories
 from embudo.plans.report import classified
 from embudo.session import materialize, new_work_dir
@@ -74,3 +74,14 @@ def reopening_effect(spark: SparkSession, src: Source, *, inicio: dt.date, reabi
 def segment_rate_ranking(spark: SparkSession, src: Source, as_of: dt.date | None = None) -> DataFrame:
     """Campaign segments ranked by a qualified rate that small numbers of leads don't distort."""
     return ranking.segment_rate_ranking(materialize(ranking.segment_counts(classified(spark, src, as_of))))
+
+
+def daily_reach_sketches(spark: SparkSession, src: Source, summaries_path: str | None = None) -> DataFrame:
+    """About how many distinct leads reached each funnel event per day, cycle, week, month, quarter and year.
+
+    The events of ``src`` are merged into the daily summaries under ``summaries_path`` first; by default
+    a new folder under the session's shared work folder.
+    """
+    path = summaries_path or new_work_dir(spark, "daily_reach_sketches")
+    reach.add_events(spark, read_table(spark, src, "funnel_events"), path)
+    return reach.period_reach(reach.stored_summaries(spark, path))

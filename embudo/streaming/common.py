@@ -64,9 +64,16 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Per key, the values written by the highest batch (empty when nothing was written)."""
-    log = read_log(spark, path, T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())]))
+def with_batch(schema: T.StructType) -> T.StructType:
+    """The schema of a log's rows with the batch that wrote them."""
+    return T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Per key, the values written by the highest batch, or the highest below ``before`` (empty when nothing was written)."""
+    log = read_log(spark, path, with_batch(schema))
+    if before is not None:
+        log = log.where(F.col(BATCH_COLUMN) < before)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[v].alias(v) for v in values])

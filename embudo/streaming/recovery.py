@@ -2,9 +2,10 @@
 
 Every micro-batch of both business lines is reduced with built-in expressions to the
 instants that can matter: each deal's earliest out-of-zone row of the batch, and its
-distinct qualified instants inside the window. They are kept in a log. Reading the
-recoveries applies the batch job's search to that log, so late rows still create or move
-a recovery, no row is dropped for lateness, and no deal's rows are gathered in one task.
+distinct qualified instants inside the window. They are kept in a log. The batch job's search
+then runs over the log for the deals of the batch alone, and the recoveries that it creates or
+moves are added to the result table. So late rows still count, none is dropped for lateness, no deal's
+rows are gathered in one task, and readers only take each deal's latest recovery.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from embudo.operators.history import DEAL_KEYS
 from embudo.operators.recovery import in_days, recovered_leads
 from embudo.session import new_work_dir
 from embudo.sources.tables import Source
-from embudo.streaming.common import batch_writer, read_log, read_stream, run_until_caught_up
+from embudo.streaming.common import BATCH_COLUMN, batch_writer, read_latest, read_log, read_stream, run_until_caught_up, with_batch
 
 LOG_SCHEMA = T.StructType(
     [
@@ -51,6 +52,14 @@ def reduced(rows: DataFrame, out_of_zone: int = OUT_OF_ZONE_STATE) -> DataFrame:
     return rows.groupBy(*DEAL_KEYS, "state_id", instant).agg(F.min("changed_at").alias("changed_at")).drop("_instant")
 
 
+RECOVERY_SCHEMA = T.StructType([*LOG_SCHEMA.fields[:2], T.StructField("recovered_at", T.TimestampNTZType())])
+
+
+def recoveries(spark: SparkSession, table_path: str) -> DataFrame:
+    """The result table as it is now: every recovered deal with its recovery."""
+    return read_latest(spark, f"{table_path}/recoveries", DEAL_KEYS, RECOVERY_SCHEMA)
+
+
 def start_recovery_stream(
     spark: SparkSession,
     src: Source,
@@ -69,8 +78,19 @@ def start_recovery_stream(
         for line, table in lines.items()
     ]
     rows = relevant_rows(streams[0].unionByName(streams[1]), start, end, out_of_zone, qualified)
-    write = batch_writer(table_path)
-    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: write(reduced(batch, out_of_zone), batch_id))
+    keep_instants, keep_recoveries = batch_writer(f"{table_path}/instants"), batch_writer(f"{table_path}/recoveries")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        keep_instants(reduced(batch, out_of_zone), batch_id)
+        spark = batch.sparkSession
+        log = read_log(spark, f"{table_path}/instants", with_batch(LOG_SCHEMA))
+        touched = log.where(F.col(BATCH_COLUMN) == batch_id).select(*DEAL_KEYS).distinct()
+        found = recovered_leads(log.join(touched, DEAL_KEYS, "left_semi"), start, end, out_of_zone, qualified)
+        # Compared with earlier batches alone, so that a batch that is run again writes the same rows.
+        known = read_latest(spark, f"{table_path}/recoveries", DEAL_KEYS, RECOVERY_SCHEMA, before=batch_id)
+        keep_recoveries(found.join(known, [*DEAL_KEYS, "recovered_at"], "left_anti"), batch_id)
+
+    writer = rows.writeStream.foreachBatch(update)
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -92,10 +112,10 @@ def recovery_detection_stream(
     """Process every history file available now and return the recovered deals."""
     if table_path is None or checkpoint is None:
         root = new_work_dir(spark, "recovery_detection_stream")
-        table_path = table_path or f"{root}/instants"
+        table_path = table_path or f"{root}/table"
         checkpoint = checkpoint or f"{root}/checkpoint"
     query = start_recovery_stream(
         spark, src, table_path, checkpoint, start, end, out_of_zone, qualified, max_files_per_trigger
     )
     run_until_caught_up(query)
-    return recovered_leads(read_log(spark, table_path, LOG_SCHEMA), start, end, out_of_zone, qualified)
+    return recoveries(spark, table_path)

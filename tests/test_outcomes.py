@@ -279,3 +279,35 @@ def test_ranking_counts_each_lead_once(spark, folder):
             good.add(r["nid"])
     found = outcomes.segment_rate_ranking(spark, folder, D(2026, 7, 22)).collect()
     assert {tuple(r)[:4]: tuple(r)[4:6] for r in found} == {k: (len(a), len(b)) for k, (a, b) in held.items()}
+
+
+def reached(rows) -> dict:
+    """Distinct leads per event name and period."""
+    found = defaultdict(set)
+    for nid, name, day in rows:
+        week, quarter = day - day.weekday() * DAY, (day.month - 1) // 3 * 3 + 1
+        starts = {"dia": day, "semana": week, "mes": day.replace(day=1), "trimestre": D(day.year, quarter, 1), "ano": D(day.year, 1, 1)}
+        if D(2026, 5, 6) <= day <= D(2026, 7, 28):
+            starts["ciclo"] = day - (day - D(2026, 5, 6)).days % 7 * DAY
+        for grain, start in starts.items():
+            found[name, grain, start].add(nid)
+    return {key: len(nids) for key, nids in found.items()}
+
+
+def test_reach_is_close_to_the_exact_count(spark, sf001):
+    rows = read_table(spark, sf001, "funnel_events").where("nid is not null").collect()
+    exact = reached((r["nid"], r["event_name"], r["event_at"].date()) for r in rows)
+    found = {tuple(r)[:3]: r["leads_aprox"] for r in outcomes.daily_reach_sketches(spark, sf001).collect()}
+    assert found.keys() == exact.keys() and all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_new_events_change_only_their_own_days(spark, scratch):
+    event = lambda i, nid, day: (i, nid, "Contacto", T(2026, 7, day), T(2026, 7, day))
+    path, first = f"{scratch}/summaries", [event(1, 1, 1), event(2, 2, 1), event(3, 1, 2), event(4, None, 2)]
+    src = lambda rows: tables(spark, funnel_events=rows)
+    outcomes.daily_reach_sketches(spark, src(first), path)
+    found = outcomes.daily_reach_sketches(spark, src([event(2, 2, 1), event(5, 3, 1)]), path).collect()
+    assert {r["inicio"].day: r["leads_aprox"] for r in found if r["grano"] == "dia"} == {1: 3, 2: 1}
+    assert {r["leads_aprox"] for r in found if r["grano"] == "mes"} == {3}
+    written = spark.read.parquet(path).where("batch = 1").collect()
+    assert [r["dia"] for r in written] == [D(2026, 7, 1)]
