@@ -139,6 +139,15 @@ def token_digests(spark: SparkSession, src: str, ranks: str | None = None) -> Da
     )
 
 
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
 def url_verdicts(spark: SparkSession, src: str) -> DataFrame:
     """Per page: host, path, the longest rule that fits, and whether the page is allowed; without a rule the host's reputation decides."""
     judged = judge_urls(read(spark, src, "pages"), URL_RULES)
