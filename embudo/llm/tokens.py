@@ -10,8 +10,9 @@ after an edit it is filled again only up to where it agrees with the old one.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator, Mapping
-from itertools import chain, pairwise
+from itertools import pairwise
 from math import inf
 
 import numpy as np
@@ -27,7 +28,9 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # Characters behind a piece that can decide where it ends.
 LOOK_AHEAD = 3
 # Pieces, and pairs of tokens, that a task remembers.
-REMEMBERED = 250_000
+REMEMBERED = 400_000
+# What comes before the first token of a piece, and the factor that makes one number of two ids.
+START, PAIR = -1, 1 << 32
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,12 +57,14 @@ class Encoder:
 
     def __init__(self, ranks: Mapping[bytes, int], pieces: str = PIECES):
         self.ranks, self.pattern = dict(ranks), pieces
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
         self.endings = {token[i:] for token in self.ranks for i in range(len(token))}
         self.longest = max(map(len, self.ranks))
         self.split = regex.compile(pieces)
-        self.known = _Known(self.encode_piece)
-        self.pairs = _Known(lambda pair: self.fits(*pair))
+        self.known = _Known(self.pack_piece)
+        self.pairs = _Known(lambda pair: self.fits(*divmod(pair, PAIR)))
         self.merges: dict[bytes, list[tuple[float, bytes, bytes]]] = {}
 
     def __reduce__(self):
@@ -79,8 +84,9 @@ class Encoder:
             self.merges[piece] = found
         return self.merges[piece]
 
-    def fits(self, before: bytes, token: bytes) -> bool:
-        """Whether ``token`` can follow ``before``, which is empty at the start of a piece: no merge joins them first."""
+    def fits(self, before_id: int, token_id: int) -> bool:
+        """Whether a token can follow another, or stand at the start of a piece after ``START``: no merge joins them first."""
+        before, token = b"" if before_id == START else self.tokens[before_id], self.tokens[token_id]
         right = self.steps(token)
         if right[-1][1] != token:
             return False
@@ -99,25 +105,27 @@ class Encoder:
             else:
                 j += 1
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def pack_piece(self, piece: str) -> bytes:
         body = piece.encode()
-        return [self.ranks[body]] if body in self.ranks else LastTokens(self, body).ids()
+        ids = [self.ranks[body]] if body in self.ranks else LastTokens(self, body).ids()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def ids_of(self, pieces: list[str]) -> Iterator[int]:
-        return chain.from_iterable(map(self.known.__getitem__, pieces))
+    def pack(self, pieces: list[str]) -> bytes:
+        """The ids of all pieces, as little-endian unsigned 32-bit integers."""
+        return b"".join(map(self.known.__getitem__, pieces))
 
     def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(self.ids_of(self.split.findall(text)), "<u4")
+        return np.frombuffer(self.pack(self.split.findall(text)), "<u4")
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 class LastTokens:
-    """The last token of every prefix of one piece; ``last[i]`` is the one that ends at ``i``."""
+    """The last token of every prefix of one piece; ``last[i]`` is the id of the one that ends at ``i``."""
 
     def __init__(self, encoder: Encoder, piece: bytes = b""):
-        self.encoder, self.piece, self.last = encoder, b"", [b""]
+        self.encoder, self.piece, self.last = encoder, b"", [START]
         self.append(piece)
 
     def append(self, more: bytes) -> None:
@@ -131,11 +139,11 @@ class LastTokens:
         last = self.last
         for at in range(start + 1, len(piece) + 1):
             for begin in range(at - 1, -1, -1):
-                token = piece[begin:at]
-                if token in ranks:
-                    if pairs[last[begin], token]:
+                token = ranks.get(piece[begin:at])
+                if token is not None:
+                    if pairs[last[begin] * PAIR + token]:
                         break
-                elif token not in endings:
+                elif piece[begin:at] not in endings:
                     raise ValueError("the ranks lack a single byte")
             last.append(token)
             if at - shift > end:
@@ -149,8 +157,8 @@ class LastTokens:
         """The encoding of the first ``end`` bytes; of all by default."""
         at, found = len(self.piece) if end is None else end, []
         while at:
-            found.append(self.encoder.ranks[self.last[at]])
-            at -= len(self.last[at])
+            found.append(self.last[at])
+            at -= len(self.encoder.tokens[self.last[at]])
         return found[::-1]
 
 
@@ -179,7 +187,7 @@ class EncodedText:
         self.pieces[first:] = fresh
 
     def ids(self) -> list[int]:
-        return list(self.encoder.ids_of(self.pieces))
+        return np.frombuffer(self.encoder.pack(self.pieces), "<u4").tolist()
 
 
 def encode_texts(docs: DataFrame, encoder: Encoder, text: str = "text") -> DataFrame:
@@ -193,7 +201,8 @@ def encode_texts(docs: DataFrame, encoder: Encoder, text: str = "text") -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [sent.value.encode(t.decode()).tobytes() for t in text_bytes(batch.column(1))]
+            encoder = sent.value
+            ids = [encoder.pack(encoder.split.findall(t.decode())) for t in text_bytes(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc", "ids"])
 
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("doc")
