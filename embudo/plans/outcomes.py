@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embudo.operators import enrich, outcomes, ranking, reach, trends, zones
+from embudo.operators import enrich, forecast, outcomes, ranking, reach, timeline, trends, zones
+from embudo.plans.dashboard import cube_of
 from embudo.plans.recovery import histories
 from embudo.plans.report import classified
 from embudo.session import materialize, new_work_dir
@@ -85,3 +86,35 @@ def daily_reach_sketches(spark: SparkSession, src: Source, summaries_path: str |
     path = summaries_path or new_work_dir(spark, "daily_reach_sketches")
     reach.add_events(spark, read_table(spark, src, "funnel_events"), path)
     return reach.period_reach(reach.stored_summaries(spark, path))
+
+
+def lead_timeline(spark: SparkSession, src: Source, path: str | None = None) -> DataFrame:
+    """Each lead's steps across all systems in time order, with the state in force at each.
+
+    Written as a table to ``path``, by default to a new folder under the session's shared work folder, and read from there.
+    """
+    mart, events = read_table(spark, src, "first_assignments"), read_table(spark, src, "funnel_events")
+    rows = timeline.lead_timeline(timeline.lead_steps(scan_leads(spark, src), histories(spark, src), events, mart))
+    path = path or f"{new_work_dir(spark, 'lead_timeline')}/timeline"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def daily_state_stock(spark: SparkSession, src: Source) -> DataFrame:
+    """How many deals stand in each state at the end of every day, and how many came and left."""
+    history = histories(spark, src)
+    last = history.where("state_id is not null").agg(F.max(F.to_date("changed_at"))).first()[0]
+    return timeline.daily_state_stock(materialize(timeline.daily_moves(history)), last or enrich.today())
+
+
+def channel_forecast(spark: SparkSession, src: Source, corte: dt.date | None = None, errors_path: str | None = None) -> DataFrame:
+    """The leads expected per dashboard channel on each of the 14 days from ``corte`` on, learned from the days before it.
+
+    The errors of all methods on past days, among them that of repeating the week before, are written to
+    ``errors_path``, by default to a new folder under the session's shared work folder.
+    """
+    corte = corte or enrich.today()
+    series = materialize(forecast.channel_series(cube_of(spark, src), corte))
+    errors = materialize(forecast.forecast_errors(series))
+    errors.write.parquet(errors_path or f"{new_work_dir(spark, 'channel_forecast')}/errors")
+    return forecast.channel_forecast(series, {r["metodo"]: r["error"] for r in errors.collect()}, corte)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,21 @@ def reduced(rows: DataFrame, out_of_zone: int = OUT_OF_ZONE_STATE) -> DataFrame:
     return rows.groupBy(*DEAL_KEYS, "state_id", instant).agg(F.min("changed_at").alias("changed_at")).drop("_instant")
 
 
+def arrived_within(arrived: str, happened: str, days: int) -> Column:
+    """Whether a row arrived at most ``days`` days after what it tells."""
+    return F.col(arrived) <= F.col(happened) + F.expr(f"interval {days} days")
+
+
+def history_streams(spark: SparkSession, src: Source, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The state histories of both business lines as one stream."""
+    lines = {"main": "state_history", "realty": "state_history_realty"}
+    streams = [
+        read_stream(spark, src, table, max_files_per_trigger).withColumn("business_line", F.lit(line))
+        for line, table in lines.items()
+    ]
+    return streams[0].unionByName(streams[1])
+
+
 RECOVERY_SCHEMA = T.StructType([*LOG_SCHEMA.fields[:2], T.StructField("recovered_at", T.TimestampNTZType())])
 
 
@@ -71,13 +86,12 @@ def start_recovery_stream(
     qualified: Sequence[int] = QUALIFIED_STATES,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    most_late: int | None = None,
 ):
-    lines = {"main": "state_history", "realty": "state_history_realty"}
-    streams = [
-        read_stream(spark, src, table, max_files_per_trigger).withColumn("business_line", F.lit(line))
-        for line, table in lines.items()
-    ]
-    rows = relevant_rows(streams[0].unionByName(streams[1]), start, end, out_of_zone, qualified)
+    history = history_streams(spark, src, max_files_per_trigger)
+    if most_late is not None:
+        history = history.where(arrived_within("loaded_at", "changed_at", most_late))
+    rows = relevant_rows(history, start, end, out_of_zone, qualified)
     keep_instants, keep_recoveries = batch_writer(f"{table_path}/instants"), batch_writer(f"{table_path}/recoveries")
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -108,14 +122,18 @@ def recovery_detection_stream(
     table_path: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    most_late: int | None = None,
 ) -> DataFrame:
-    """Process every history file available now and return the recovered deals."""
+    """Process every history file available now and return the recovered deals.
+
+    Rows that were loaded more than ``most_late`` days after the change they tell don't count; by default all do.
+    """
     if table_path is None or checkpoint is None:
         root = new_work_dir(spark, "recovery_detection_stream")
         table_path = table_path or f"{root}/table"
         checkpoint = checkpoint or f"{root}/checkpoint"
     query = start_recovery_stream(
-        spark, src, table_path, checkpoint, start, end, out_of_zone, qualified, max_files_per_trigger
+        spark, src, table_path, checkpoint, start, end, out_of_zone, qualified, max_files_per_trigger, most_late=most_late
     )
     run_until_caught_up(query)
     return recoveries(spark, table_path)

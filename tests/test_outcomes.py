@@ -311,3 +311,77 @@ def test_new_events_change_only_their_own_days(spark, scratch):
     assert {r["leads_aprox"] for r in found if r["grano"] == "mes"} == {3}
     written = spark.read.parquet(path).where("batch = 1").collect()
     assert [r["dia"] for r in written] == [D(2026, 7, 1)]
+
+
+def test_timeline_matches_a_direct_sort(spark, folder):
+    leads = {r["nid"]: r for r in scan_leads(spark, folder).collect()}
+    of_deal, steps = defaultdict(list), defaultdict(set)
+    for nid, r in leads.items():
+        of_deal[r["id_negocio"]].append(nid)
+        steps[nid].add((r["fecha_creacion"], 0, 0, "lead", None, None))
+        if r["fecha_a_pricing"]:
+            steps[nid].add((r["fecha_a_pricing"], 1, 0, "pricing", None, None))
+    for r in histories(spark, folder).where("state_id is not null").collect():
+        for nid in of_deal.get(r["deal_id"], ()):
+            steps[nid].add((r["changed_at"], 2 + (r["business_line"] == "realty"), r["history_id"], "estado", str(r["state_id"]), r["state_id"]))
+    for r in read_table(spark, folder, "funnel_events").collect():
+        if r["nid"] in leads:
+            steps[r["nid"]].add((r["event_at"], 4, r["event_id"], "evento", r["event_name"], None))
+    for r in read_table(spark, folder, "first_assignments").collect():
+        if r["nid"] in leads:
+            steps[r["nid"]].add((T.combine(r["dia"], dt.time()), 5, 0, "mart", None, None))
+    wanted = set()
+    for nid, found in steps.items():
+        state = None
+        for number, (at, _, _, origin, detail, entered) in enumerate(sorted(found, key=lambda x: x[:3]), 1):
+            state = state if entered is None else entered
+            wanted.add((nid, number, at, origin, detail, state))
+    rows = [tuple(r) for r in outcomes.lead_timeline(spark, folder).collect()]
+    assert len(rows) == len(wanted) and set(rows) == wanted
+
+
+def test_stock_matches_a_daily_count(spark, folder):
+    latest = defaultdict(dict)
+    for r in histories(spark, folder).where("state_id is not null").collect():
+        held, day, row = latest[r["business_line"], r["deal_id"]], r["changed_at"].date(), (r["changed_at"], r["history_id"], r["state_id"])
+        held[day] = max(held.get(day, row), row)
+    first, last = min(min(h) for h in latest.values()), max(max(h) for h in latest.values())
+    stock, moves = Counter(), defaultdict(Counter)
+    for (line, _), held in latest.items():
+        state, day = None, first
+        while day <= last:
+            now = held[day][2] if day in held else state
+            if now is not None:
+                stock[line, now, day] += 1
+            if now != state:
+                moves[line, now, day]["in"] += 1
+                if state is not None:
+                    moves[line, state, day]["out"] += 1
+            state, day = now, day + DAY
+    wanted = {(*key, stock[key], moves[key]["in"], moves[key]["out"]) for key in stock.keys() | moves.keys()}
+    assert {tuple(r) for r in outcomes.daily_state_stock(spark, folder).collect()} == wanted
+
+
+def test_forecast_holds_up_against_what_came(spark, sf001, scratch):
+    cutoff = D(2026, 7, 22)
+    totals = Counter()
+    for r in read_table(spark, sf001, "daily_counts").collect():
+        if r["fuente"] in ("WEB", "Lead Forms", "Estudio Inmueble") and r["canal"].startswith(r["fuente"]):
+            totals[r["fuente"], r["canal"], D.fromisoformat(r["fecha_creacion"])] += int(r["cantidad"])
+    channels = {(source, channel) for source, channel, day in totals if day < cutoff}
+    found = {tuple(r)[:3]: r["pronostico"] for r in outcomes.channel_forecast(spark, sf001, cutoff, f"{scratch}/errors").collect()}
+    assert found.keys() == {(*c, cutoff + i * DAY) for c in channels for i in range(14)} and min(found.values()) >= 0
+    recent = lambda s, c, day: sum(totals[s, c, day - 7 * k * DAY] for k in range(1 + (day - cutoff).days // 7, 9 + (day - cutoff).days // 7)) / 8
+    error = lambda guess: sum((guess(*key) - totals[key]) ** 2 for key in found)
+    assert error(lambda *key: found[key]) <= 1.05 * error(recent)
+    errors = {r["metodo"]: r["error"] for r in spark.read.parquet(f"{scratch}/errors").collect()}
+    assert min(errors.values()) < errors["semana anterior"]
+
+
+def test_forecast_of_an_even_week_repeats_it(spark):
+    days = [D(2026, 7, 21) - i * DAY for i in range(100)]
+    rows = [(str(day), "WEB", "WEB Paid", "Duplicado", str(1 + day.weekday())) for day in days] + [("2026-07-21", "Otro", "Otro", "x", "9")]
+    src = tables(spark, daily_counts=rows)
+    for r in outcomes.channel_forecast(spark, src, D(2026, 7, 22)).collect():
+        assert (r["fuente"], r["pronostico"]) == ("WEB", pytest.approx(1 + r["fecha"].weekday()))
+    assert outcomes.channel_forecast(spark, src, D(2020, 1, 1)).count() == 0

@@ -18,6 +18,7 @@ from embudo.operators.recovery import recovered_leads
 from embudo.plans import dashboard, recovery
 from embudo.streaming import daily_cube as cube_stream
 from embudo.streaming import first_assignment as mart_stream
+from embudo.streaming import reassignments as reassignment_stream
 from embudo.streaming import recovery as recovery_stream
 from tests.compare import diff, rows_of_spark
 
@@ -140,3 +141,23 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch, parts):
 def test_stream_of_a_missing_table_fails(spark, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         cube_stream.daily_cube_stream(spark, scratch)
+
+
+def test_reassignments_meet_recoveries_whichever_comes_first(spark, sf001, scratch):
+    orders = {"state_history": "loaded_at", "state_history_realty": "loaded_at", "funnel_events": "ingested_at"}
+    files = {name: split_by_arrival(f"{sf001}/{name}.parquet", f"{scratch}/all/{name}", name, order, 3) for name, order in orders.items()}
+    src = {name: f"{scratch}/live/{name}" for name in files} | {"leads": f"{sf001}/leads.parquet"}
+    options = {"table_path": f"{scratch}/out", "checkpoint": f"{scratch}/ck", "max_files_per_trigger": 1, **WINDOW}
+    for name in files:
+        stage(files[name][:2], src[name])
+    reassignment_stream.assignments_after_recovery_stream(spark, src, **options)
+    for name in files:
+        stage(files[name][2:], src[name])
+    forget_last_commit(f"{scratch}/ck/pairs")
+    found = reassignment_stream.assignments_after_recovery_stream(spark, src, **options)
+    events = spark.read.parquet(f"{sf001}/funnel_events.parquet").where("event_name = 'Reasignacion'").distinct()
+    leads = spark.read.parquet(f"{sf001}/leads.parquet").selectExpr("nid", "id_negocio as deal_id").distinct()
+    wanted = recovery.recovered_leads(spark, sf001, **WINDOW).join(leads, "deal_id").join(events, "nid")
+    wanted = wanted.where("event_at > recovered_at and event_at <= recovered_at + interval 30 days")
+    rows = rows_of_spark(found)
+    assert rows and not diff(rows, rows_of_spark(wanted.select(found.columns)))
