@@ -12,6 +12,7 @@ from embudo.config import DEFAULT_TAXONOMY, OUT_OF_ZONE_STATE, QUALIFIED_STATES
 from embudo.functions.columns import week_start
 from embudo.operators.assignments import first_assignment_events
 from embudo.operators.history import with_state
+from embudo.operators.joins import left_join_nullable_key
 from embudo.operators.recovery import distinct_leads, reactivation_episodes
 
 
@@ -68,7 +69,7 @@ def unassigned_qualified_leads(
     missing = checked.withColumn("motivo", reason).where(F.col("motivo").isNotNull())
     last = history.where(F.col("state_id").isin(*qualified)).groupBy("deal_id").agg(F.max("changed_at").alias("calificado_at"))
     out = missing.join(mart.select("nid", F.col("dia").alias("dia_mart")), "nid", "left")
-    out = out.join(last, F.col("id_negocio") == F.col("deal_id"), "left")
+    out = left_join_nullable_key(out, last, "id_negocio", "deal_id", spread_by="nid")
     wait = F.datediff(F.lit(as_of), F.to_date("calificado_at")).cast("long")
     return out.select("nid", "fuente", "area_metropolitana", "motivo", "dia_mart", "calificado_at", wait.alias("dias_espera"))
 

@@ -26,6 +26,7 @@ from embudo.config import (
 )
 from embudo.functions.columns import cycle_label_or_null, ntz, report_pct, week_start
 from embudo.operators.history import DEAL_KEYS, with_previous, with_state
+from embudo.operators.joins import left_join_nullable_key
 
 
 def in_days(ts: Column | str, start: dt.date, end: dt.date) -> Column:
@@ -45,8 +46,7 @@ def earliest_after_zone(
     deal's earliest out-of-zone instant, with the deal's ``first_qualified_at``.
 
     One aggregate, combined map-side, finds both instants of every deal. The candidates
-    are a second scan that their filter prunes, reduced to distinct instants before they
-    meet the deal's row. ``group`` maps names to expressions over ``changed_at``.
+    are a second scan that their filter prunes. ``group`` maps names to expressions over ``changed_at``.
     """
     group = group or {}
     rows = history.where(F.col("state_id").isin(out_of_zone, *qualified))
@@ -518,7 +518,7 @@ def zone_closure_owner_drift(
     owned = deals.where(F.col("owner_id").isNotNull()).select("nid").join(zone_leads.select("nid"), "nid", "left_semi")
     owned = owned.distinct().select("nid", F.lit(True).alias("_owned"))
     rows = (
-        zone_leads.join(closed, zone_leads["id_negocio"] == closed["deal_id"], "left")
+        left_join_nullable_key(zone_leads, closed, "id_negocio", "deal_id", spread_by="nid")
         .join(owned, "nid", "left")
         .select(
             "area_metropolitana",

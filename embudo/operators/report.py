@@ -234,5 +234,5 @@ def outcome_breakdown(classified: DataFrame, keys: Sequence[str], with_pending:
 
 
 def totals_between(daily: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Executive totals of the whole days ``start``..``end`` from :func:`daily_outcomes`."""
+    """Executive totals of the whole days ``start``..``end`` of ``daily``, rows counted per date ``dia`` and outcome."""
     return executive_summary(daily.where(F.col("dia").between(F.lit(start), F.lit(end))))
