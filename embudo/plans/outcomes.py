@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from embudo.operators import enrich, forecast, outcomes, ranking, reach, timeline, trends, zones
+from embudo.operators import enrich, forecast, outcomes, paths, ranking, reach, timeline, trends, zones
 from embudo.plans.dashboard import cube_of
 from embudo.plans.recovery import histories
 from embudo.plans.report import classified
@@ -36,6 +36,13 @@ def eventual_qualification(spark: SparkSession, src: Source) -> DataFrame:
     return outcomes.eventual_qualification(materialize(outcomes.stay_moves(stays)))
 
 
+def state_path_patterns(spark: SparkSession, src: Source) -> DataFrame:
+    """Which sequences of states are common in deals' paths, and how much more often than others they end in a rejection."""
+    stays = materialize(trends.stay_starts(histories(spark, src)))
+    ends = materialize(paths.deal_ends(stays))
+    return paths.state_path_patterns(paths.state_paths(stays, ends, paths.longest_pattern(ends)))
+
+
 def _zone_changes(spark: SparkSession, src: Source) -> tuple[DataFrame, DataFrame]:
     """The changes of all zones, and the dates at which they gathered."""
     rows = materialize(zones.zone_rows(histories(spark, src)))

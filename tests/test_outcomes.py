@@ -5,12 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from embudo.operators import enrich, ranking, zones
+from embudo.operators import enrich, paths, ranking, zones
 from embudo.plans import outcomes
 from embudo.plans.recovery import histories
 from embudo.plans.report import classified
@@ -138,6 +138,56 @@ def test_chances_match_the_solved_chain(spark, folder):
     assert np.allclose([found[k]["pasos"] for k in keys], np.linalg.solve(system, steps), atol=1e-9)
 
 
+def holds(path, pattern) -> bool:
+    left = iter(path)
+    return all(state in left for state in pattern)
+
+
+def test_patterns_match_a_direct_search(spark, folder):
+    deals = [(stays[:-1], outcome(stays[-1])) for stays in stays_of(histories(spark, folder).collect()).values() if len(stays) > 1]
+    # A path of more than ten states is no help here: such paths are fewer than one in a hundred.
+    assert sum(len(path) > 10 for path, _ in deals) * 100 < len(deals)
+    candidates = {tuple(path[i] for i in places) for path, _ in deals if len(path) <= 10 for n in range(1, 11) for places in combinations(range(len(path)), n)}
+    overall = sum(end == "Rechazado" for _, end in deals) / len(deals)
+    wanted = {}
+    for pattern in candidates:
+        ends = [end for path, end in deals if holds(path, pattern)]
+        if len(ends) * 100 >= len(deals):
+            rejected = ends.count("Rechazado")
+            wanted[pattern] = (len(ends), rejected, ends.count("Calificado"), 100 * rejected / len(ends), rejected / len(ends) / overall)
+    found = {tuple(r["patron"]): tuple(r)[1:] for r in outcomes.state_path_patterns(spark, folder).collect()}
+    assert found.keys() == wanted.keys() and len(found) > 20
+    for pattern, values in found.items():
+        assert values == pytest.approx(wanted[pattern])
+
+
+def test_shortened_paths_keep_all_short_patterns(spark):
+    draw = np.random.default_rng(5)
+    rows = [([int(s) for s in draw.integers(0, kinds, size)], ) for kinds in (1, 2, 3, 5) for size in (0, 1, 7, 60)]
+    for longest in (1, 3):
+        for path, short in spark.createDataFrame(rows, "path array<long>").select("path", paths.shortened("path", longest)).collect():
+            patterns = {p for n in range(1, longest + 1) for p in product(set(path), repeat=n)}
+            assert {p for p in patterns if holds(short, p)} == {p for p in patterns if holds(path, p)}
+            assert holds(path, short) and len(short) <= 40
+
+
+def test_long_paths_are_put_together_from_pieces(spark):
+    # Made-up deals: one goes round three states every 50 seconds, over several days.
+    steps = [(i, 1, [2, 3, 4][i % 3] if i < 9000 else 5, T(2026, 1, 1) + i * dt.timedelta(seconds=50), "main") for i in range(9001)]
+    steps += [(10_000 + d * 10 + i, d, s, T(2026, 1, d, i), "main") for d in (2, 3) for i, s in enumerate([2, 4, 3, 1])]
+    stays = spark.createDataFrame(steps, "history_id long, deal_id long, state_id long, changed_at timestamp_ntz, business_line string")
+    ends = paths.deal_ends(stays)
+    assert paths.longest_pattern(ends) == 9000 and paths.longest_pattern(ends, 50) == 3
+    rows = paths.state_path_patterns(paths.state_paths(stays, ends, 3), 50).collect()
+    # Of the 39 patterns of up to three states, the large deal has all; two of three deals share those of 2, 4, 3.
+    assert {tuple(r["patron"]): r["deals"] for r in rows} == {p: 3 for p in [(2,), (3,), (4,), (2, 4), (2, 3), (4, 3), (2, 4, 3)]}
+
+
+def test_no_patterns_without_paths(spark):
+    src = tables(spark, state_history=changes(1, (2, T(2026, 1, 1)), (2, T(2026, 1, 2))))
+    assert outcomes.state_path_patterns(spark, src).count() == 0
+
+
 def cheapest_runs(counts: list[int]) -> tuple[float, list[tuple[int, int]]]:
     """The best cut of a daily series, over all last runs of all shorter series."""
     fee = 3 * math.log(len(counts))
