@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embudo.llm.batches import merge, text_bytes, whole_rows
+from embudo.llm.stored import stored
+from embudo.session import materialize
 
 # Digits, letters and every byte of a non-ASCII character make words; A-Z count as a-z.
 FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -86,9 +88,10 @@ def find_contamination(
     Repeated items and documents are treated alike.
 
     The windows are measured before they are broadcast. If they exceed ``slice_bytes``, the
-    documents pass through one scan per slice of the set, without a shuffle.
+    documents pass through one scan per slice of the set, without a shuffle. What a scan found is
+    written before the next one starts, so executors hold one slice at a time.
     """
-    windows = benchmark_windows(benchmark, item, item_text, window)
+    windows = stored(benchmark_windows(benchmark, item, item_text, window), "decontamination")
     size = windows.agg(F.sum(F.length("window") + F.length(F.concat_ws(",", "items")) + 64)).first()[0] or 0
     slices = -(-size // slice_bytes) or 1
     context = docs.sparkSession.sparkContext
@@ -99,6 +102,9 @@ def find_contamination(
         part = windows.where(F.pmod(F.xxhash64("window"), F.lit(slices)) == i) if slices > 1 else windows
         sent = context.broadcast({bytes(r["window"]): list(r["items"]) for r in part.toLocalIterator()})
         found = found.mapInArrow(_scan(sent, text), found.schema)
+        if i + 1 < slices:
+            found = materialize(found)
+            sent.destroy()
     return found
 
 

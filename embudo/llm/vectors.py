@@ -1,17 +1,17 @@
 """Exact search for the vectors with the highest inner product, through a pivot-distance index.
 
-A few of the vectors serve as pivots. Every vector is filed under its nearest pivot, in
+Some of the vectors serve as pivots. Every vector is filed under its nearest pivot, in
 order of its distance to it, and the sorted list is cut into rings. For a query at
 distance d from a pivot, no vector of a ring from r1 to r2 can be nearer than the gap
 between d and the ring (triangle inequality), which with the ring's largest norm bounds
-every inner product in it. Queries first search the most promising rings. The scores
-found there rule out all rings whose bound is lower, and the rest are searched in falling
-order of their bounds.
+every inner product in it. Each query searches the rings in falling order of their bounds, a few at first and
+then more a round, and stops at the first ring whose bound is below the lowest score it would still return.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,19 @@ from pyspark.sql import functions as F
 
 from embudo.llm.stored import stored
 
-PIVOTS = 32
-RING_ROWS = 2048
+# The number of pivots is the square root of the number of vectors, up to this one.
+MAX_PIVOTS = 512
+RING_ROWS = 512
 QUERY_ROWS = 256
-# Rings that each block of queries searches before others are ruled out.
+# Every task knows the bounds of all rings. Beyond about this many, neighbouring rings are joined.
+MAX_RINGS = 32_768
+# Rings that each query searches in the first round, and by how much their number grows from round to round.
 FIRST_RINGS = 4
+GROWTH = 8
+LOWEST = -(1 << 63)
+DUE_COLUMNS = ["ring", "block", "q_ids", "least", "q_vectors"]
+DUE = "ring long, block long, q_ids binary, least binary, q_vectors binary"
+FOUND = "block long, query_id long, vec_id long, score long"
 BLOCK = "pivot int, near double, far double, norm double, size int, ids binary, vectors binary"
 
 
@@ -91,80 +99,137 @@ def _blocks(vectors: DataFrame, pivots: np.ndarray, rows: int, name: str) -> Dat
     return stored(sorted_rows.mapInArrow(pack, BLOCK).withColumn(name, F.monotonically_increasing_id()), "vectors")
 
 
-def _search(pairs: DataFrame, queries: DataFrame, rings: DataFrame, k: int) -> DataFrame:
-    """``(query_id, vec_id, score)``: the best of each ring for the queries of each ``(block, ring)`` pair."""
+@dataclass
+class Rings:
+    """What is known of all rings, an entry for each: its name, pivot, nearest and farthest distance, and largest norm."""
+
+    ring: np.ndarray
+    pivot: np.ndarray
+    near: np.ndarray
+    far: np.ndarray
+    norm: np.ndarray
+
+    def bounds(self, norms: np.ndarray, away: np.ndarray, pivot_norms: np.ndarray) -> np.ndarray:
+        """For every query (row) and ring (column), a number that no inner product in the ring exceeds.
+
+        ``away`` has the distance of each query to each pivot. Only operations on single numbers
+        are used, so the bounds are the same whenever they are computed.
+        """
+        own, pivots, away = norms[:, None], pivot_norms[self.pivot], away[:, self.pivot]
+        gap = np.maximum(np.maximum(self.near - away, away - self.far), 0)
+        # 2 q.v = |q|^2 + |v|^2 - |q - v|^2, and q.v = q.p + q.(v - p) for a pivot p.
+        by_gap = (own**2 + self.norm**2 - gap**2) / 2
+        by_pivot = (own**2 + pivots**2 - away**2) / 2 + own * self.far
+        rounding = 1 + 1e-5 * (own + self.norm + pivots) ** 2
+        return np.minimum(np.minimum(by_gap, by_pivot), own * self.norm) + rounding
+
+
+def ring_pieces(pieces: DataFrame, most: int = MAX_RINGS) -> DataFrame:
+    """``(ring, piece, pivot, near, far, norm)``: the ring of each piece; neighbouring pieces share one if there are more than ``most``."""
+    joined = -(-pieces.count() // most) or 1
+    place = F.row_number().over(Window.partitionBy("pivot").orderBy("near", "far", "piece")) - 1
+    ring = F.col("pivot").cast("long") * (1 << 32) + F.floor(place / joined)
+    return stored(pieces.select(ring.alias("ring"), "piece", "pivot", "near", "far", "norm"), "vectors")
+
+
+def _due(rings: Rings, pivot_norms: np.ndarray, start: int, stop: int):
+    """For blocks of queries, the rings that each query searches next: those from ``start`` to ``stop`` in order of its bounds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                q_ids, q_body, ids, body = (batch.column(i)[row].as_py() for i in range(4))
-                q_ids, ids = np.frombuffer(q_ids, np.int64), np.frombuffer(ids, np.int64)
-                left = np.frombuffer(q_body, np.int64).reshape(len(q_ids), -1)
-                right = np.frombuffer(body, np.int64).reshape(len(ids), -1)
-                scores = products(left, right)
+                block, ids, body, away, limits = (batch.column(i)[row].as_py() for i in range(5))
+                ids, limits = np.frombuffer(ids, np.int64), dict(limits or [])
+                body, away = (np.frombuffer(x, t).reshape(len(ids), -1) for x, t in ((body, np.int64), (away, np.float64)))
+                least = np.array([limits.get(i, LOWEST) for i in ids.tolist()], np.int64)
+                bounds = rings.bounds(np.sqrt((body.astype(float) ** 2).sum(1)), away, pivot_norms)
+                next_ones = np.argsort(-bounds, axis=1, kind="stable")[:, start:stop]
+                query, place = np.nonzero(np.take_along_axis(bounds, next_ones, 1) >= least[:, None])
+                ring = next_ones[query, place]
+                order = np.argsort(ring, kind="stable")
+                for part in np.split(order, np.flatnonzero(np.diff(ring[order])) + 1):
+                    if len(part):
+                        who = query[part]
+                        values = [int(rings.ring[ring[part[0]]]), block, ids[who].tobytes(), least[who].tobytes(), body[who].tobytes()]
+                        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 3]
+                        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, kinds)], DUE_COLUMNS)
+
+    return run
+
+
+def _search(due: DataFrame, members: DataFrame, pieces: DataFrame, k: int) -> DataFrame:
+    """``(block, query_id, vec_id, score)``: the best of each piece of a ring for the queries that search it, if they can still count."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block, *packed = (batch.column(i)[row].as_py() for i in range(6))
+                q_ids, least, left, ids, right = (np.frombuffer(x, np.int64) for x in packed)
+                scores = products(left.reshape(len(q_ids), -1), right.reshape(len(ids), -1))
                 top = best(scores, ids, k + 1)  # one of them may be the query itself
                 found = [np.repeat(q_ids, top.shape[1]), ids[top].ravel(), np.take_along_axis(scores, top, 1).ravel()]
-                other = found[0] != found[1]
-                yield pa.RecordBatch.from_arrays([pa.array(x[other]) for x in found], ["query_id", "vec_id", "score"])
+                kept = (found[0] != found[1]) & (found[2] >= np.repeat(least, top.shape[1]))
+                columns = [np.full(kept.sum(), block, np.int64), *(x[kept] for x in found)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["block", "query_id", "vec_id", "score"])
 
-    left = queries.select("block", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
-    full = pairs.join(left, "block").join(rings.select("ring", "ids", "vectors"), "ring")
-    return full.select("q_ids", "q_vectors", "ids", "vectors").mapInArrow(run, "query_id long, vec_id long, score long")
+    full = due.join(members.select("ring", "piece"), "ring").join(pieces.select("piece", "ids", "vectors"), "piece")
+    return full.select(*DUE_COLUMNS[1:], "ids", "vectors").mapInArrow(run, FOUND)
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
+def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int | None = None, searched: list[int] | None = None) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for every query the ``k`` other vectors with the highest inner product.
 
     Both inputs are ``(id long, vector array<long>)``; ids are unique within each. Ranks
     start at 1 and ties go to the smaller id. A vector with the query's id is not a
     candidate. If there are fewer than ``k`` others, all are returned. Null vectors, and vectors with null
     components, take no part; missing components at the end count as zero.
+
+    To ``searched``, if given, each round appends how many pairs of a query and a ring it searched,
+    and the last entry is the number of all such pairs.
     """
     whole = "id is not null and vector is not null and not exists(vector, x -> x is null)"
     vectors, queries = vectors.where(whole), queries.where(whole)
-    size = vectors.select(F.size("vector").alias("n")).unionByName(queries.select(F.size("vector").alias("n"))).agg(F.max("n")).first()[0]
-    pad = F.expr(f"concat(vector, array_repeat(0L, {size or 0} - size(vector)))").alias("vector")
+    longest, rows = vectors.agg(F.max(F.size("vector")), F.count("*")).first()
+    asked_longest, asked_rows = queries.agg(F.max(F.size("vector")), F.count("*")).first()
+    size = max(longest or 0, asked_longest or 0)
+    pad = F.expr(f"concat(vector, array_repeat(0L, {size} - size(vector)))").alias("vector")
     vectors, queries = vectors.select("id", pad), queries.select("id", pad)
-    chosen = [r["vector"] for r in vectors.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()] or [[0] * (size or 0)]
+    pivots = pivots or min(MAX_PIVOTS, int(rows**0.5) + 1)
+    chosen = [r["vector"] for r in vectors.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()] or [[0] * size]
     centres = np.array(chosen, np.int64).reshape(len(chosen), -1)
-    rings = _blocks(vectors, centres, RING_ROWS, "ring")
-    asked = _blocks(queries, centres, QUERY_ROWS, "block")
 
-    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The range of distances from the queries of a block to every pivot."""
+    pieces = _blocks(vectors, centres, RING_ROWS, "piece")
+    members = ring_pieces(pieces)
+    of_ring = members.groupBy("ring", "pivot").agg(F.min("near"), F.max("far"), F.max("norm")).orderBy("ring").collect()
+    rings = Rings(*[np.array([r[i] for r in of_ring], t) for i, t in enumerate((np.int64, np.int64, float, float, float))])
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds the distance of each query to each pivot."""
         for batch in batches:
-            for row in range(batch.num_rows):
-                block, n, body, norm = (batch.column(i)[row].as_py() for i in range(4))
-                away = _distances(np.frombuffer(body, np.int64).reshape(n, -1), centres)
-                columns = [[block] * len(centres), range(len(centres)), away.min(0), away.max(0), [norm] * len(centres)]
-                kinds = [pa.int64(), pa.int32(), *[pa.float64()] * 3]
-                names = ["block", "pivot", "q_near", "q_far", "q_norm"]
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds)], names)
-
-    reached = asked.select("block", "size", "vectors", "norm").mapInArrow(reach, "block long, pivot int, q_near double, q_far double, q_norm double")
-    gap = F.greatest(F.col("near") - F.col("q_far"), F.col("q_near") - F.col("far"), F.lit(0.0))
-    # 2 q.v = |q|^2 + |v|^2 - |q - v|^2; one is added for rounding.
-    most = (F.col("q_norm") ** 2 + F.col("norm") ** 2 - gap**2) / 2 + 1
-    bound = F.least(most, F.col("q_norm") * F.col("norm") + 1)
-    pairs = reached.join(rings.select("ring", "pivot", "near", "far", "norm"), "pivot").select("block", "ring", bound.alias("bound"))
-    turn = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("bound"), "ring"))
-    pairs = stored(pairs.withColumn("turn", turn), "vectors")
+            bodies = [np.frombuffer(b, np.int64).reshape(n, -1) for n, b in zip(batch.column("size").to_pylist(), batch.column("vectors").to_pylist())]
+            away = pa.array([_distances(b, centres).tobytes() for b in bodies], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("block", "ids", "vectors")), away], ["block", "ids", "vectors", "away"])
+
+    asked = _blocks(queries, centres, QUERY_ROWS, "block").select("block", "size", "ids", "vectors")
+    asked = stored(asked.mapInArrow(measured, "block long, ids binary, vectors binary, away binary"), "vectors")
+    pivot_norms = np.sqrt((centres.astype(float) ** 2).sum(1))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = lambda found: found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-
-    first = stored(ranked(_search(pairs.where(F.col("turn") <= FIRST_RINGS), asked, rings, k)), "vectors")
-    members = asked.select("block", "ids").mapInArrow(_members, "block long, query_id long")
-    least = first.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"))
-    least = members.join(least, "query_id", "left").groupBy("block").agg(
-        F.min(F.when(F.col("n") == k, F.col("least")).otherwise(F.lit(-(1 << 63)))).alias("least")
-    )
-    rest = pairs.where(F.col("turn") > FIRST_RINGS).join(least, "block").where("bound >= least")
-    found = first.drop("rank").unionByName(_search(rest.select("block", "ring"), asked, rings, k))
-    return ranked(found).select("query_id", "rank", "vec_id", "score")
-
-
-def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            ids = np.frombuffer(ids, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), block)), pa.array(ids)], ["block", "query_id"])
+    found = asked.sparkSession.createDataFrame([], FOUND)
+    start, stop = 0, FIRST_RINGS
+    while start < len(of_ring):
+        # A query with k results needs no lower score than its last one. A block has few queries.
+        last = found.groupBy("block", "query_id").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") == k)
+        limits = last.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("query_id", "least"))).alias("limits"))
+        due = asked.join(limits, "block", "left").select("block", "ids", "vectors", "away", "limits")
+        due = stored(due.mapInArrow(_due(rings, pivot_norms, start, stop), DUE), "vectors")
+        pairs = due.agg(F.sum(F.length("q_ids") / 8)).first()[0]
+        if searched is not None:
+            searched.append(int(pairs or 0))
+        if not pairs:
+            break
+        ranked = found.unionByName(_search(due, members, pieces, k)).withColumn("rank", F.row_number().over(best_first))
+        found = stored(ranked.where(F.col("rank") <= k).drop("rank"), "vectors")
+        start, stop = stop, stop * GROWTH
+    if searched is not None:
+        searched.append(asked_rows * len(of_ring))
+    return found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")

@@ -14,7 +14,7 @@ from embudo.llm.hosts import host_and_path, host_links, host_reputation, judge_u
 from embudo.llm.mixture import mix
 from embudo.llm.revisits import canonical_url, resolve_revisits
 from embudo.llm.sharding import balanced_shards, common_passages, passages, shard_documents
-from embudo.llm.vectors import top_products
+from embudo.llm.vectors import ring_pieces, top_products
 
 
 def test_search_matches_brute_force(spark):
@@ -32,6 +32,31 @@ def test_search_matches_brute_force(spark):
         assert hits == [(i, scores[i]) for i in sorted(range(900), key=lambda i: (-scores[i], i)) if i != q][:5]
 
 
+def test_search_skips_the_rings_of_other_clusters(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(0, 1, (40, 24))
+    centres *= 5000 / np.linalg.norm(centres, axis=1)[:, None]
+    body = np.round(np.repeat(centres, 60, 0) + rng.normal(0, 30, (2400, 24))).astype(int)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(body)], "id long, vector array<long>")
+    searched = []
+    rows = top_products(vectors, vectors.where("id % 50 = 0"), 5, searched=searched).collect()
+    for q in range(0, 2400, 50):
+        scores = body @ body[q]
+        wanted = [i for i in sorted(range(2400), key=lambda i: (-scores[i], i)) if i != q][:5]
+        assert [r["vec_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["query_id"] == q] == wanted
+    *rounds, every = searched
+    assert sum(rounds) < every / 4
+
+
+def test_many_pieces_share_rings(spark):
+    rows = [(p, i % 2, float(i), i + 0.5, 1.0) for i, p in enumerate(range(100, 120))]
+    pieces = spark.createDataFrame(rows, "piece long, pivot int, near double, far double, norm double")
+    rings = defaultdict(list)
+    for r in ring_pieces(pieces, 5).orderBy("near").collect():
+        rings[r["ring"]].append(r["piece"])
+    assert sorted(rings.values()) == [[100, 102, 104, 106], [101, 103, 105, 107], [108, 110, 112, 114], [109, 111, 113, 115], [116, 118], [117, 119]]
+
+
 def test_search_in_few_or_no_vectors(spark):
     two = spark.createDataFrame([(0, [1, 2]), (1, [3, 1 << 40])], "id long, vector array<long>")
     assert [tuple(r) for r in top_products(two, two.where("id = 0")).collect()] == [(0, 1, 1, 3 + (2 << 40))]
