@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
@@ -58,7 +60,7 @@ class Chain:
         return scores
 
 
-def _telling_features(rows: DataFrame, categories: Sequence[str]) -> list[bytes]:
+def _telling_features(rows: DataFrame, categories: Sequence[str], most: int) -> list[bytes]:
     """The features whose presence depends most on each category, by the chi-squared statistic, if they speak for it."""
     totals = rows.agg(F.count("*"), *[F.sum(c) for c in categories]).first()
     held = rows.select(F.explode("features").alias("feature"), *categories).groupBy("feature")
@@ -70,7 +72,7 @@ def _telling_features(rows: DataFrame, categories: Sequence[str]) -> list[bytes]
         spread = expected * (1 - share) * (1 - F.col("n") / (totals[0] + 1))
         lead = F.when(F.col(category) > expected, (F.col(category) - expected) ** 2 / spread)
         if 0 < share < 1:
-            best = held.where(lead > 10.8).orderBy(lead.desc(), "feature").limit(MAX_FEATURES)
+            best = held.where(lead > 10.8).orderBy(lead.desc(), "feature").limit(most)
             found.update(bytes(r["feature"]) for r in best.select("feature").collect())
     return sorted(found)
 
@@ -82,17 +84,19 @@ def fit_chain(
     key: str = "doc_id",
     text: str = "text",
     max_labelled: int = MAX_LABELLED,
+    max_features: int = MAX_FEATURES,
 ) -> Chain:
     """Fits the chain on documents with labels, in the order of ``categories``.
 
     ``labels`` has the key and a 0/1 column for each category; a null counts as 0 and
     repeated keys as 1 if any row says so. If more than ``max_labelled`` keys are labelled, a
-    seeded sample of that size is used. A category that all or none of them have is
-    predicted as its share.
+    seeded sample of that size is used. Repeated document rows all count. A category that all or none of them have is
+    predicted as its share. Each model sees the ``max_features`` most telling features of every category, so a larger
+    number fits rarer words at the price of larger models.
     """
-    categories = list(categories)
-    columns = [F.max(F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("int")).alias(c) for c in categories]
-    chosen = labels.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(*columns)
+    names, categories = list(categories), [f"category{i}" for i in range(len(categories))]
+    columns = [F.max(F.coalesce(F.col(f"`{name}`"), F.lit(0)).cast("int")).alias(c) for name, c in zip(names, categories)]
+    chosen = labels.where(F.col(f"`{key}`").isNotNull()).groupBy(F.col(f"`{key}`").alias("id")).agg(*columns)
     chosen = stored(chosen.orderBy(F.xxhash64("id"), "id").limit(max_labelled), "toxicity")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +108,7 @@ def fit_chain(
     joined = named.join(chosen, "id").select("id", *categories, "text")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name != "text")
     rows = stored(joined.mapInArrow(run, f"{kinds}, features array<binary>"), "toxicity")
-    features = {f: i for i, f in enumerate(_telling_features(rows, categories))}
+    features = {f: i for i, f in enumerate(_telling_features(rows, categories, max_features))}
     size = len(features) + len(categories)
     sent = rows.sparkSession.sparkContext.broadcast(features)
 
@@ -118,11 +122,15 @@ def fit_chain(
     weights, intercepts = np.zeros((size, len(categories))), np.zeros(len(categories))
     for i, category in enumerate(categories):
         ready = stored(rows.select("fold", category, vector("features", "earlier").alias("vector"), "id"), "toxicity")
-        weights[:, i], intercepts[i] = _fit(ready, category, size)
-        if i + 1 < len(categories):
-            fitted = [_fit(ready.where(F.col("fold") != f), category, size) for f in range(FOLDS)]
+        more = i + 1 < len(categories)
+        # The models of a category do not depend on each other, and each fit is a long row of small jobs.
+        parts = [ready, *(ready.where(F.col("fold") != f) for f in range(FOLDS if more else 0))]
+        with ThreadPool(len(parts)) as pool:
+            whole, *fitted = pool.map(inheritable_thread_target(lambda part: _fit(part, category, size)), parts)
+        weights[:, i], intercepts[i] = whole
+        if more:
             rows = stored(_with_predictions(rows, features, fitted), "toxicity")
-    return Chain(categories, features, weights, intercepts)
+    return Chain(names, features, weights, intercepts)
 
 
 def _fit(ready: DataFrame, category: str, size: int) -> tuple[np.ndarray, float]:

@@ -214,6 +214,13 @@ def test_toxicity_chain_without_labels(spark):
     assert len(score_toxicity(data, fit_chain(data, none, ["toxic"])).collect()) == 1
 
 
+def test_toxicity_labels_of_any_name_and_repeated_documents(spark):
+    docs = table(spark, {1: "one text", 2: "another text", 3: None})
+    labels = spark.createDataFrame([(1, 1, 0), (2, 1, None), (2, 1, 0), (None, 0, 1)], "doc_id long, id int, text int")
+    found = score_toxicity(docs, fit_chain(docs.union(docs), labels, ["id", "text"])).collect()
+    # All labelled documents have the first label and none has the second: shares of 4 rows, smoothed.
+    assert [r["probabilities"] for r in found] == [pytest.approx({"id": 0.9, "text": 0.1})] * 3
+
 
 def test_one_row_of_each_group_stays_whatever_the_columns_are_called(spark):
     text = " ".join(f"word{i}" for i in range(80))
