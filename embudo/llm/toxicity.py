@@ -126,7 +126,7 @@ def fit_chain(
         # The models of a category do not depend on each other, and each fit is a long row of small jobs.
         parts = [ready, *(ready.where(F.col("fold") != f) for f in range(FOLDS if more else 0))]
         with ThreadPool(len(parts)) as pool:
-            whole, *fitted = pool.map(inheritable_thread_target(lambda part: _fit(part, category, size)), parts)
+            whole, *fitted = pool.map(inheritable_thread_target(rows.sparkSession)(lambda part: _fit(part, category, size)), parts)
         weights[:, i], intercepts[i] = whole
         if more:
             rows = stored(_with_predictions(rows, features, fitted), "toxicity")
