@@ -45,14 +45,16 @@ def shortened(path: Column, longest: int) -> Column:
     same state occurred before. Deeper places than ``longest`` are never reached, so they can go. This also holds
     for a piece of a path, as a search that enters the piece goes on from its start.
     """
+    # The distinct states travel along, as they would be found anew at each step otherwise.
     states = F.array_distinct(path)
-    start = F.struct(F.transform(states, lambda _: F.lit(0)).alias("near"), F.slice(path, 1, 0).alias("kept"))
+    start = F.struct(states.alias("states"), F.transform(states, lambda _: F.lit(0)).alias("near"), F.slice(path, 1, 0).alias("kept"))
 
     def step(seen: Column, state: Column) -> Column:
+        states = seen["states"]
         depth = F.element_at(seen["near"], F.array_position(states, state).cast("int")) + 1
         near = F.zip_with(states, seen["near"], lambda s, least: F.when(s == state, depth).otherwise(F.least(least, depth)))
         kept = F.when(depth <= longest, F.concat(seen["kept"], F.array(state))).otherwise(seen["kept"])
-        return F.struct(near.alias("near"), kept.alias("kept"))
+        return F.struct(states.alias("states"), near.alias("near"), kept.alias("kept"))
 
     return F.aggregate(path, start, step, lambda seen: seen["kept"])
 
