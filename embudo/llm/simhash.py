@@ -131,7 +131,8 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     near = F.expr(f"u < v and bit_count(u ^ v) <= {max_bits}")
     lookup = _keyed(distinct, False).withColumnRenamed("fingerprint", "u")
     filed = _keyed(distinct, True).withColumnRenamed("fingerprint", "v")
-    return lookup.join(filed, "key").where(near).select("u", "v")
+    # The planner takes the keys to be as few as the fingerprints, and would send all of them through the driver.
+    return lookup.join(filed.hint("merge"), "key").where(near).select("u", "v")
 
 
 def near_duplicates(

@@ -81,6 +81,13 @@ def test_every_pair_within_four_bits_shares_a_key():
         assert all(filed[i] & set(looked_up[at == i].tolist()) for i in range(len(bits)))
 
 
+def test_lookup_keys_of_few_fingerprints_are_not_broadcast(spark, capsys):
+    # A fingerprint has some 80 keys, which the planner does not know.
+    simhash.linked_fingerprints(spark.range(1000).withColumnRenamed("id", "fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_of_each_group_stays(spark):
     docs = table(spark, {1: "a b c d e", 2: "A b c d e", 3: "quite another text here"})
     docs = docs.unionByName(docs.where("doc_id = 1")).unionByName(docs.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")))
