@@ -19,9 +19,10 @@ from embudo.llm.stored import stored
 
 # Part of a shard by which groups may overfill it until the last step moves whole groups on.
 SLACK = 0.01
-# Documents are linked by runs of eight words, of which one in 16 counts: most passages of 50 words hold one.
+# Documents are linked by runs of that many words.
 PASSAGE_WORDS = 8
-PASSAGE_SHARE = 16
+# Passages that one task counts, if a word has six characters.
+COUNTED = 500_000
 # Documents that one task numbers at a time, on average.
 NUMBERED = 2_000
 
@@ -177,16 +178,29 @@ def _even(rows: DataFrame, shards: int, total: int) -> DataFrame:
     return rows.withColumns({name: column.cast("int" if name == "shard" else "long") for name, column in moved.items()})
 
 
-def passages(rows: DataFrame, words: int = PASSAGE_WORDS, one_in: int = PASSAGE_SHARE) -> DataFrame:
-    """``(id, passage)``: checksums of runs of ``words`` words of the whole texts of ``(id, text)`` rows.
+def passages(rows: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
+    """``(id, passage)``: checksums of all runs of ``words`` words of the whole texts of ``(id, text)`` rows, each once a text.
 
-    One checksum in ``one_in`` is kept, by its value, so texts that share a run both keep it or both drop it. Shorter texts have none.
+    Shorter texts have none.
     """
     hashed = rows.select("id", F.expr(r"transform(split(text, '\\s+'), w -> xxhash64(w))").alias("words")).where(F.size("words") >= words)
     run = ", ".join(f"words[i + {k}]" for k in range(words))
     runs = F.expr(f"transform(sequence(0, size(words) - {words}), i -> xxhash64({run}))")
-    kept = F.array_distinct(F.filter(runs, lambda h: F.pmod(h, F.lit(one_in)) == 0))
-    return hashed.select("id", F.explode(kept).alias("passage"))
+    return hashed.select("id", F.explode(F.array_distinct(runs)).alias("passage"))
+
+
+def repeated_passages(rows: DataFrame) -> DataFrame:
+    """The :func:`passages` that more than one row has.
+
+    There is a passage for nearly every word, and most occur once. So they are made twice rather than written: first to
+    count them, then to keep the repeated ones. They are dealt out before they are counted, as a task that reads texts
+    would otherwise hold all their passages.
+    """
+    held = passages(rows)
+    tasks = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // (6 * COUNTED)
+    counts = held.select("passage").repartition(tasks, "passage").groupBy("passage").agg(F.count("*").alias("n"))
+    repeated = stored(counts.where("n > 1").select("passage"), "sharding", free_shuffles=True)
+    return stored(held.join(repeated, "passage", "left_semi"), "sharding", free_shuffles=True)
 
 
 def common_passages(held: DataFrame, most: float) -> DataFrame:
@@ -216,8 +230,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """
     # Written first, so that the numbers stay the same whenever the rows are read.
     rows = stored(whole_rows(docs).withColumn("id", F.monotonically_increasing_id()), "sharding")
-    held = stored(passages(rows.select("id", "doc.text")), "sharding")
-    links = text_links(held, max(2, rows.count() // shards))
+    links = text_links(repeated_passages(rows.select("id", "doc.text")), max(2, rows.count() // shards))
     slim = stored(rows.select("id").join(links, "id", "left"), "sharding")
     placed = stored(balanced_shards(slim, "link", shards, "id", "near").select("id", "shard", "slot"), "sharding")
     return rows.join(placed, "id").select(*_own_columns(docs), "shard", "slot")

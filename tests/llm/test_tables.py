@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from embudo.llm.hosts import host_and_path, host_links, host_reputation, judge_urls, matching_rule
 from embudo.llm.mixture import mix
 from embudo.llm.revisits import canonical_url, resolve_revisits
-from embudo.llm.sharding import balanced_shards, common_passages, passages, shard_documents
+from embudo.llm.sharding import balanced_shards, common_passages, passages, repeated_passages, shard_documents, text_links
 from embudo.llm.vectors import ring_pieces, top_products
 
 
@@ -147,11 +147,21 @@ def test_passages_in_too_many_documents_are_reported(spark):
     rows = [(i, f"{words(0, 100)} {words(1000 * i, 100)}") for i in range(1, 30)] + [(50, None), (51, "short text")]
     held = passages(spark.createDataFrame(rows, "id long, text string"))
     found = common_passages(held, 20).collect()
-    # 93 runs of eight words are in every long text; about a 16th of them counts.
-    assert 1 <= len(found) <= 20 and {r["documents"] for r in found} == {29}
+    # 93 runs of eight words are in every long text.
+    assert len(found) == 93 and {r["documents"] for r in found} == {29}
     assert common_passages(held, 29).count() == 0
 
 
+def test_every_run_of_eight_words_links_documents(spark):
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    shared = [words(f"s{i}x", 8) for i in range(30)]
+    rows = [(i, " ".join(words(f"a{i}x", i) + shared[i % 30] + words(f"b{i}x", 9))) for i in range(60)]
+    held = repeated_passages(spark.createDataFrame(rows, "id long, text string"))
+    assert sorted(r["id"] for r in held.collect()) == list(range(60))
+    links = {r["id"]: r["link"] for r in text_links(held, 10).collect()}
+    assert len(set(links.values())) == 30 and all(links[i] == links[i + 30] for i in range(30))
+
+
 def test_documents_that_share_a_later_passage_are_neighbours(spark):
     rng = random.Random(3)
     words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
