@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from embudo.functions.columns import ntz
 
 DEAL_KEYS = ["deal_id", "business_line"]
+# Rows that one task sorts at a time, on average.
+SORTED_ROWS = 250_000
 HISTORY_COLUMNS = ["history_id", "deal_id", "state_id", "changed_at", "loaded_at", "business_line"]
 
 
@@ -41,12 +43,18 @@ def with_state(history: DataFrame) -> DataFrame:
     return history.where(F.col("state_id").isNotNull())
 
 
+def sorting_tasks(rows: DataFrame) -> int:
+    """How many tasks should sort ``rows``, so that the memory of each stays the same however many there are."""
+    return 1 + rows.count() // SORTED_ROWS
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
     day: Column | str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of
     the same ``keys``, in ``order`` (which must be unique within the keys and start
@@ -59,13 +67,15 @@ def with_previous(
     the two parts are stacked rather than joined.
 
     ``day`` may name a column that already holds the bucket, so a caller that has
-    partitioned by (keys, day) keeps that partitioning.
+    partitioned by (keys, day) keeps that partitioning. ``tasks`` sets how many tasks
+    sort the rows (see :func:`sorting_tasks`); by default Spark chooses.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     if isinstance(day, str):
         df = df.withColumnRenamed(day, "_day") if day != "_day" else df
     else:
         df = df.withColumn("_day", F.to_date(F.col(order[0])) if day is None else day)
+        df = df.repartition(tasks, *keys, "_day") if tasks else df
     in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
     rows = df.withColumns(
         {
@@ -76,8 +86,9 @@ def with_previous(
     )
     inner = rows.where(~F.col("_first"))
     across = Window.partitionBy(*keys).orderBy(*order)
+    ends = rows.where(F.col("_first") | F.col("_last"))
     firsts = (
-        rows.where(F.col("_first") | F.col("_last"))
+        (ends.repartition(tasks, *keys) if tasks else ends)
         .withColumns({f"prev_{c}": F.lag(c).over(across) for c in carry})
         .where(F.col("_first"))
     )
@@ -91,8 +102,9 @@ def transition_counts(history: DataFrame) -> DataFrame:
     # Repeated rows are exact copies. Dropping them inside the (deal, day)
     # partitioning that the previous-row window needs anyway shuffles the history
     # once instead of twice.
-    rows = rows.withColumn("_day", F.to_date("changed_at")).repartition(*DEAL_KEYS, "_day").dropDuplicates()
-    paired = with_previous(rows, DEAL_KEYS, ["changed_at", "history_id"], ["state_id"], day="_day")
+    tasks = sorting_tasks(rows)
+    rows = rows.withColumn("_day", F.to_date("changed_at")).repartition(tasks, *DEAL_KEYS, "_day").dropDuplicates()
+    paired = with_previous(rows, DEAL_KEYS, ["changed_at", "history_id"], ["state_id"], day="_day", tasks=tasks)
     pairs = paired.where(F.col("prev_state_id").isNotNull())
     return pairs.groupBy("business_line", F.col("prev_state_id").alias("desde"), F.col("state_id").alias("hacia")).agg(
         F.count(F.lit(1)).alias("transiciones"),

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from embudo.operators import dashboard as dash
+from embudo.operators import history as history_operators
 from embudo.operators import periods
 from embudo.plans import dashboard, recovery, report
 from embudo.sources import daily_counts as dc
@@ -176,3 +177,19 @@ def test_scans_prune_columns(spark, sf001, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     read_schemas = [line for line in plan.split("\n") if "ReadSchema" in line]
     assert read_schemas and all(unused not in line for line in read_schemas)
+
+
+@pytest.mark.parametrize("job", ["transitions"])
+def test_histories_are_sorted_by_more_tasks_the_longer_they_are(spark, monkeypatch, capsys, job):
+    monkeypatch.setattr(history_operators, "SORTED_ROWS", 10)
+    start = dt.datetime(2026, 1, 1)
+    rows = [(i, i % 7, 1 + i % 5, start + dt.timedelta(hours=i), start, "main") for i in range(125)]
+    history = spark.createDataFrame(rows, "history_id long, deal_id long, state_id long, changed_at timestamp_ntz, loaded_at timestamp_ntz, business_line string")
+    jobs = {
+        "transitions": lambda: history_operators.transition_counts(history),
+    }
+    found = jobs[job]()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count(", 13), REPARTITION_BY_NUM") >= 2 and "REPARTITION_BY_COL" not in plan
+    assert (found.agg(F.sum("transiciones")).first()[0] if job == "transitions" else found.count()) == (118 if job == "transitions" else 125)
