@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from embudo.operators import dashboard as dash
 from embudo.operators import history as history_operators
-from embudo.operators import periods
+from embudo.operators import periods, trends
 from embudo.plans import dashboard, recovery, report
 from embudo.sources import daily_counts as dc
 from embudo.sources.publish import publish_snapshot, read_published
@@ -179,7 +179,7 @@ def test_scans_prune_columns(spark, sf001, name):
     assert read_schemas and all(unused not in line for line in read_schemas)
 
 
-@pytest.mark.parametrize("job", ["transitions"])
+@pytest.mark.parametrize("job", ["transitions", "starts"])
 def test_histories_are_sorted_by_more_tasks_the_longer_they_are(spark, monkeypatch, capsys, job):
     monkeypatch.setattr(history_operators, "SORTED_ROWS", 10)
     start = dt.datetime(2026, 1, 1)
@@ -187,6 +187,7 @@ def test_histories_are_sorted_by_more_tasks_the_longer_they_are(spark, monkeypat
     history = spark.createDataFrame(rows, "history_id long, deal_id long, state_id long, changed_at timestamp_ntz, loaded_at timestamp_ntz, business_line string")
     jobs = {
         "transitions": lambda: history_operators.transition_counts(history),
+        "starts": lambda: trends.stay_starts(history),
     }
     found = jobs[job]()
     found.explain()
