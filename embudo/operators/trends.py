@@ -61,7 +61,7 @@ def state_stays(history: DataFrame, at: dt.datetime) -> DataFrame:
 
 def stay_lengths(stays: DataFrame, at: dt.datetime) -> DataFrame:
     """``(business_line, state_id, abierta, micros)`` of every stay; a deal's last stay is open and lasts until ``at``."""
-    paired = with_previous(stays, DEAL_KEYS, ["changed_at", "history_id"], ["state_id", "changed_at"])
+    paired = with_previous(stays, DEAL_KEYS, ["changed_at", "history_id"], ["state_id", "changed_at"], tasks=sorting_tasks(stays))
     closed = paired.where(F.col("prev_changed_at").isNotNull()).select(
         "business_line",
         F.col("prev_state_id").alias("state_id"),

@@ -179,7 +179,7 @@ def test_scans_prune_columns(spark, sf001, name):
     assert read_schemas and all(unused not in line for line in read_schemas)
 
 
-@pytest.mark.parametrize("job", ["transitions", "starts"])
+@pytest.mark.parametrize("job", ["transitions", "starts", "lengths"])
 def test_histories_are_sorted_by_more_tasks_the_longer_they_are(spark, monkeypatch, capsys, job):
     monkeypatch.setattr(history_operators, "SORTED_ROWS", 10)
     start = dt.datetime(2026, 1, 1)
@@ -188,6 +188,7 @@ def test_histories_are_sorted_by_more_tasks_the_longer_they_are(spark, monkeypat
     jobs = {
         "transitions": lambda: history_operators.transition_counts(history),
         "starts": lambda: trends.stay_starts(history),
+        "lengths": lambda: trends.stay_lengths(history.drop("loaded_at"), dt.datetime(2026, 3, 1)),
     }
     found = jobs[job]()
     found.explain()
