@@ -20,6 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     nothing changes: every node points its larger neighbours, then its smaller ones, to
     the smallest node it knows. Each step is a grouped minimum and a join, so a node with
     very many links is combined map-side and split by adaptive execution, never gathered.
+    The joins are never broadcast, as the driver would hold a part of the graph for each round.
     The number of rounds grows with the logarithm of the longest chain.
     """
     links = links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
@@ -28,9 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while before[0]:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        moved = larger.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        moved = larger.join(least.hint("merge"), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = materialize(moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
         after = _signature(links)
         if after == before:

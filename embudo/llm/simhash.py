@@ -150,13 +150,15 @@ def near_duplicates(
     prints = materialize(fingerprints(docs, id_column, text_column, shingle))
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
     linked = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
-    of = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    # These tables grow with the documents. Without the hints, those just below the session's limit would be sent
+    # through the driver, where each takes several times its size.
+    of = distinct.join(linked.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "id", F.coalesce("component", "fingerprint").alias("group")
     )
     named = of.groupBy("group").agg(F.min("id").alias("component"))
     # Written first, so that adaptive execution can split the rows of a fingerprint with very many copies.
-    named = stored(of.drop("id").join(named, "group").drop("group"), "simhash")
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component")
+    named = stored(of.drop("id").join(named.hint("merge"), "group").drop("group"), "simhash")
+    return prints.join(named.hint("merge"), "fingerprint").select("id", "fingerprint", "component")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
@@ -174,4 +176,4 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = M
     parts = lambda unnamed, name, copy: [F.coalesce(unnamed, F.lit(True)).alias("unnamed"), F.coalesce(name.cast("string"), F.lit("")).alias("id"), F.coalesce(copy, F.lit(0)).alias("copy")]
     first = first.select(*parts(*[F.col(f"component.{c}") for c in ("unnamed", "id", "copy")]))
     rows = named.select("doc", *parts(F.col("unnamed"), F.col("id"), F.col("copy")))
-    return rows.join(first, ["unnamed", "id", "copy"], "left_semi").dropDuplicates(["unnamed", "id", "copy"]).select("doc.*")
+    return rows.join(first.hint("merge"), ["unnamed", "id", "copy"], "left_semi").dropDuplicates(["unnamed", "id", "copy"]).select("doc.*")

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from embudo.llm import simhash
+from embudo.llm import components, simhash
 from embudo.llm.components import connected_components
 from embudo.llm.decontamination import find_contamination, remove_contamination
 from embudo.llm.language import UNKNOWN, identify_languages, learn_languages, with_known_language
@@ -88,6 +88,17 @@ def test_lookup_keys_of_few_fingerprints_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicates_are_found_without_broadcasts(spark, texts, monkeypatch, capsys):
+    def explained(step):
+        return lambda df, *a: (df.explain(), step(df, *a))[1]
+
+    monkeypatch.setattr(simhash, "stored", explained(simhash.stored))
+    monkeypatch.setattr(components, "materialize", explained(components.materialize))
+    without_near_duplicates(table(spark, texts)).explain()
+    plans = capsys.readouterr().out.split("== Physical Plan ==")
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 4 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_one_of_each_group_stays(spark):
     docs = table(spark, {1: "a b c d e", 2: "A b c d e", 3: "quite another text here"})
     docs = docs.unionByName(docs.where("doc_id = 1")).unionByName(docs.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")))
