@@ -18,6 +18,8 @@ from embudo.session import materialize
 LEAST_PCT = 1
 # Paths of more states are shortened within minutes and days before they are put together.
 LONG_PATH = 1000
+# Stays that one task puts together, on average.
+TASK_STAYS = 50_000
 
 
 def deal_ends(stays: DataFrame, taxonomy: StateTaxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -61,19 +63,25 @@ def shortened(path: Column, longest: int) -> Column:
 
 def state_paths(stays: DataFrame, ends: DataFrame, longest: int, long_path: int = LONG_PATH) -> DataFrame:
     """``(path, deals, rechazados, calificados)``: the distinct paths, shortened for patterns of up to ``longest`` states."""
-    joined = stays.join(ends, DEAL_KEYS).where(F.struct("changed_at", "history_id", "state_id") < F.col("last"))
-    pieces = joined.select(*DEAL_KEYS, "outcome", "length", F.struct("changed_at", "history_id").alias("at"), F.array("state_id").alias("part"))
+    tasks = 1 + stays.count() // TASK_STAYS
+    # By day, so that no task gets all stays of one deal.
+    daily = [*DEAL_KEYS, "day"]
+    stays = stays.withColumn("day", F.to_date("changed_at")).repartition(tasks, *daily)
+    days = stays.select(*daily).distinct().repartition(tasks, *DEAL_KEYS).join(ends, DEAL_KEYS)
+    joined = stays.join(days.repartition(tasks, *daily), daily)
+    pieces = joined.where(F.struct("changed_at", "history_id", "state_id") < F.col("last")).select(
+        *daily, "outcome", "length", F.struct("changed_at", "history_id").alias("at"), F.array("state_id").alias("part")
+    )
 
-    def together(rows: DataFrame, *unit: Column) -> DataFrame:
+    def together(rows: DataFrame, *unit: str) -> DataFrame:
         parts = F.array_sort(F.collect_list(F.struct("at", "part")))
         whole = rows.groupBy(*DEAL_KEYS, "outcome", "length", *unit).agg(F.min("at").alias("first"), parts.alias("parts"))
         path = shortened(F.flatten("parts.part"), longest)
-        return whole.select(*DEAL_KEYS, "outcome", "length", F.col("first").alias("at"), path.alias("part"))
+        return whole.select(*DEAL_KEYS, "outcome", "length", *unit, F.col("first").alias("at"), path.alias("part"))
 
-    large = pieces.where(F.col("length") > long_path)
-    for unit in ("minute", "day"):
-        large = together(large, F.date_trunc(unit, "at.changed_at").alias("unit"))
-    paths = together(pieces.where(F.col("length") <= long_path).unionByName(large))
+    large = pieces.where(F.col("length") > long_path).withColumn("minute", F.date_trunc("minute", "at.changed_at"))
+    large = together(together(large, "day", "minute"), "day")
+    paths = together(pieces.where(F.col("length") <= long_path).unionByName(large).repartition(tasks, *DEAL_KEYS))
     of = lambda outcome: F.count_if(F.col("outcome") == outcome)
     return paths.groupBy(F.col("part").alias("path")).agg(
         F.count("*").alias("deals"), of(REJECTED).alias("rechazados"), of(QUALIFIED).alias("calificados")

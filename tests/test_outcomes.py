@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, product
 
@@ -183,6 +184,15 @@ def test_long_paths_are_put_together_from_pieces(spark):
     assert {tuple(r["patron"]): r["deals"] for r in rows} == {p: 3 for p in [(2,), (3,), (4,), (2, 4), (2, 3), (4, 3), (2, 4, 3)]}
 
 
+def test_stays_of_one_deal_are_dealt_to_many_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(paths, "TASK_STAYS", 10)
+    steps = [(i, 1, 2 + i % 3, T(2026, 1, 1) + i * dt.timedelta(hours=5), "main") for i in range(125)]
+    stays = spark.createDataFrame(steps, "history_id long, deal_id long, state_id long, changed_at timestamp_ntz, business_line string")
+    paths.state_paths(stays, paths.deal_ends(stays), 3, 20).explain()
+    dealt = re.findall(r"hashpartitioning\(deal_id#\d+L, business_line#\d+, (?:day#\d+, )?13\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert any("day" in how for how in dealt) and any("day" not in how for how in dealt)
+
+
 def test_no_patterns_without_paths(spark):
     src = tables(spark, state_history=changes(1, (2, T(2026, 1, 1)), (2, T(2026, 1, 2))))
     assert outcomes.state_path_patterns(spark, src).count() == 0
