lead_timeline: each step is shuffled once to be numbered

Symptom: lead_timeline shuffled several times what it reads, and its temporary files outgrew four times the tables.
Evidence: over 0.01 GB it wrote 52 MB of shuffle data. Over 0.11 GB it had written 524 MB, and 0.73 GB of temporary files, when it was stopped at the disk limit. Copies were removed, leads looked up and days summed up in shuffles of their own, and all steps were stored in between.
Fix: each lead's steps are brought together once. Copies, and events without a lead, are found there. Only leads with very many steps are still put in order day by day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 946 -> 662 s, shuffle 5.43 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.82 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 656 -> 344 MB; at 6 GB of input CPU 3829 -> 2380 s, shuffle 33.37 -> 12.05 GB, spill 0.31 -> 0.56 GB, read 9.04 -> 10.90 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 1711 -> 906 MB; with hot keys, at 1 GB of input CPU 773 -> 694 s, shuffle 5.22 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.81 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 656 -> 436 MB.

@@ -25,6 +25,8 @@ from embudo.functions.columns import ntz
 DEAL_KEYS = ["deal_id", "business_line"]
 # Rows that one task sorts at a time, on average.
 SORTED_ROWS = 250_000
+# Groups of keys, by hash, in which rows are counted to find keys with very many of them.
+KEY_GROUPS = 10_000
 HISTORY_COLUMNS = ["history_id", "deal_id", "state_id", "changed_at", "loaded_at", "business_line"]
 
 
@@ -48,6 +50,19 @@ def sorting_tasks(rows: DataFrame) -> int:
     return 1 + rows.count() // SORTED_ROWS
 
 
+def sorting_plan(rows: DataFrame, key: str) -> tuple[int, Column]:
+    """How many tasks should sort ``rows``, and whether a row's ``key`` has too many rows to be sorted by one task.
+
+    Most keys have few rows, and those need no splitting. A few small keys count as large because they share a group
+    with a large one. However many rows there are, one count for each of the ``KEY_GROUPS`` groups is collected.
+    """
+    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))
+    held = {r["key_group"]: r["count"] for r in rows.groupBy(group.alias("key_group")).count().collect()}
+    total = sum(held.values())
+    most = max(SORTED_ROWS // 100, 2 * total // KEY_GROUPS)
+    return 1 + total // SORTED_ROWS, group.isin([g for g, n in held.items() if n > most])
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,8 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from embudo.operators import enrich, paths, ranking, zones
+from embudo.operators import enrich, paths, ranking, timeline, zones
+from embudo.operators import history as history_operators
 from embudo.plans import outcomes
 from embudo.plans.recovery import histories
 from embudo.plans.report import classified
@@ -400,6 +401,36 @@ def test_timeline_matches_a_direct_sort(spark, folder):
     assert len(rows) == len(wanted) and set(rows) == wanted
 
 
+def busy_leads(spark):
+    """Made-up tables: lead 1 has 40 events and copies of all rows, lead 3 no date of creation; two events and a mart row have no lead."""
+    at = lambda hours: T(2026, 1, 1) + dt.timedelta(hours=hours)
+    event = lambda i, nid, when: (i, nid, "visita", when, when)
+    leads = [lead(1, at(0), 1), lead(2, at(3), 2), lead(3, None)]
+    history = changes(1, (2, at(1)), (3, at(51)), (20, at(121))) + changes(2, (2, at(4)))
+    events = [event(i, 1, at(5 * i)) for i in range(40)] + [event(90, None, at(1)), event(91, 9, at(1)), event(92, 3, at(1))]
+    return tables(spark, leads=leads * 2, state_history=history * 2, funnel_events=events * 2, first_assignments=[(2, D(2026, 1, 2)), (9, D(2026, 1, 2))])
+
+
+@pytest.mark.parametrize("sorted_rows", [250_000, 1000, 10])
+def test_timelines_do_not_depend_on_how_leads_are_dealt(spark, monkeypatch, sorted_rows):
+    # Put in order whole; lead 1 day by day; every lead day by day.
+    monkeypatch.setattr(history_operators, "SORTED_ROWS", sorted_rows)
+    found = defaultdict(list)
+    for r in sorted(outcomes.lead_timeline(spark, busy_leads(spark)).collect()):
+        found[r["nid"]].append((r["paso"], r["origen"], r["state_id"]))
+    assert [n for n, *_ in found[1]] == list(range(1, 45))
+    assert [state for *_, state in found[1]] == [None] * 2 + [2] * 11 + [3] * 15 + [20] * 16
+    assert found[2] == [(1, "lead", None), (2, "estado", 2), (3, "mart", 2)]
+    # A step without a date comes first and is counted, but not shown.
+    assert found[3] == [(2, "evento", None)] and found.keys() == {1, 2, 3}
+
+
+def test_steps_are_shuffled_once_to_be_numbered(spark, capsys):
+    src = busy_leads(spark)
+    timeline.lead_timeline(timeline.lead_steps(src["leads"], histories(spark, src), src["funnel_events"], src["first_assignments"])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_stock_matches_a_daily_count(spark, folder):
     latest = defaultdict(dict)
     for r in histories(spark, folder).where("state_id is not null").collect():
