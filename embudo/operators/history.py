state_path_patterns: a deal's path is put together in one shuffle

Symptom: state_path_patterns shuffled about seven times the histories it reads.
Evidence: over 0.05 GB it wrote 371 MB of shuffle data and read 504 MB. Every deal was split by day in case it was a very long one, so nearly all rows were shuffled again to link the days, to find the deals' ends and to join those to the stays.
Fix: rows are counted in a fixed number of groups of deals first, and only deals in groups with very many rows are split by day. The others are shuffled once to find their stays and once to gather their path and end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 884 -> 564 s, shuffle 4.09 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.78 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 126 -> 101 MB; at 6 GB of input CPU 5531 -> 2687 s, shuffle 29.48 -> 6.21 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 4.66 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 952 -> 889 s, shuffle 3.55 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.76 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 143 -> 101 MB.

@@ -50,17 +50,21 @@ def sorting_tasks(rows: DataFrame) -> int:
     return 1 + rows.count() // SORTED_ROWS
 
 
-def sorting_plan(rows: DataFrame, key: str) -> tuple[int, Column]:
+def key_group(key: str) -> Column:
+    """The group, of ``KEY_GROUPS``, in which rows of ``key`` are counted."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))
+
+
+def sorting_plan(rows: DataFrame, key: str, task_rows: int | None = None) -> tuple[int, Column]:
     """How many tasks should sort ``rows``, and whether a row's ``key`` has too many rows to be sorted by one task.
 
-    Most keys have few rows, and those need no splitting. A few small keys count as large because they share a group
+    Each task gets ``task_rows`` rows on average, by default ``SORTED_ROWS``. Most keys have few rows, and those need no splitting. A few small keys count as large because they share a group
     with a large one. However many rows there are, one count for each of the ``KEY_GROUPS`` groups is collected.
     """
-    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))
-    held = {r["key_group"]: r["count"] for r in rows.groupBy(group.alias("key_group")).count().collect()}
-    total = sum(held.values())
-    most = max(SORTED_ROWS // 100, 2 * total // KEY_GROUPS)
-    return 1 + total // SORTED_ROWS, group.isin([g for g, n in held.items() if n > most])
+    held = {r["key_group"]: r["count"] for r in rows.groupBy(key_group(key).alias("key_group")).count().collect()}
+    total, task_rows = sum(held.values()), task_rows or SORTED_ROWS
+    most = max(task_rows // 100, 2 * total // KEY_GROUPS)
+    return 1 + total // task_rows, key_group(key).isin([g for g, n in held.items() if n > most])
 
 
 def with_previous(
@@ -70,6 +74,7 @@ def with_previous(
     carry: Sequence[str],
     day: Column | str | None = None,
     tasks: int | None = None,
+    large: Column | None = None,
 ) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of
     the same ``keys``, in ``order`` (which must be unique within the keys and start
@@ -84,12 +89,16 @@ def with_previous(
     ``day`` may name a column that already holds the bucket, so a caller that has
     partitioned by (keys, day) keeps that partitioning. ``tasks`` sets how many tasks
     sort the rows (see :func:`sorting_tasks`); by default Spark chooses.
+
+    ``large`` tells by the keys which of them have many rows (see :func:`sorting_plan`). Only those are split by day then, and the
+    rows of all others are shuffled once. A bucket column named by ``day`` must be NULL for the others.
     """
+    large = F.lit(True) if large is None else large
     keys, order, carry = list(keys), list(order), list(carry)
     if isinstance(day, str):
         df = df.withColumnRenamed(day, "_day") if day != "_day" else df
     else:
-        df = df.withColumn("_day", F.to_date(F.col(order[0])) if day is None else day)
+        df = df.withColumn("_day", F.when(large, F.to_date(F.col(order[0])) if day is None else day))
         df = df.repartition(tasks, *keys, "_day") if tasks else df
     in_day = Window.partitionBy(*keys, "_day").orderBy(*order)
     rows = df.withColumns(
@@ -99,9 +108,9 @@ def with_previous(
             "_last": F.lead(F.lit(1)).over(in_day).isNull(),
         }
     )
-    inner = rows.where(~F.col("_first"))
+    inner = rows.where(~(large & F.col("_first")))
     across = Window.partitionBy(*keys).orderBy(*order)
-    ends = rows.where(F.col("_first") | F.col("_last"))
+    ends = rows.where(large & (F.col("_first") | F.col("_last")))
     firsts = (
         (ends.repartition(tasks, *keys) if tasks else ends)
         .withColumns({f"prev_{c}": F.lag(c).over(across) for c in carry})

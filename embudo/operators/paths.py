@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from embudo.config import DEFAULT_TAXONOMY, QUALIFIED, REJECTED, StateTaxonomy
 from embudo.functions.columns import classify_outcome
-from embudo.operators.history import DEAL_KEYS
+from embudo.operators.history import DEAL_KEYS, key_group, sorting_plan
 from embudo.session import materialize
 
 # Share of all paths, in percent, that a pattern needs.
@@ -23,10 +23,20 @@ TASK_STAYS = 50_000
 
 
 def deal_ends(stays: DataFrame, taxonomy: StateTaxonomy = DEFAULT_TAXONOMY) -> DataFrame:
-    """Per deal with at least two stays: when its last one began, its outcome, and the states before it."""
+    """Per deal with at least two stays: when its last one began, its outcome, and how many stays came before it.
+
+    ``path`` has the states of those with a date, in order. It is NULL for deals with very many stays, which are never gathered in one row.
+    """
+    tasks, large = sorting_plan(stays, "deal_id", TASK_STAYS)
     at = F.struct("changed_at", "history_id", "state_id")
-    ends = stays.groupBy(*DEAL_KEYS).agg(F.max(at).alias("last"), (F.count("*") - 1).alias("length")).where("length > 0")
-    return ends.select(*DEAL_KEYS, "last", "length", classify_outcome("last.state_id", taxonomy).alias("outcome"))
+    gathered = stays.where(~large).repartition(tasks, *DEAL_KEYS).groupBy(*DEAL_KEYS).agg(F.array_sort(F.collect_list(at)).alias("all"))
+    before = F.filter(F.slice("all", 1, F.size("all") - 1), lambda stay: stay["changed_at"].isNotNull())
+    whole = gathered.select(
+        *DEAL_KEYS, F.element_at("all", -1).alias("last"), (F.size("all") - 1).cast("long").alias("length"), before["state_id"].alias("path")
+    )
+    counted = stays.where(large).groupBy(*DEAL_KEYS).agg(F.max(at).alias("last"), (F.count("*") - 1).alias("length"))
+    ends = whole.unionByName(counted, allowMissingColumns=True).where("length > 0")
+    return ends.select(*DEAL_KEYS, "last", "length", classify_outcome("last.state_id", taxonomy).alias("outcome"), "path")
 
 
 def longest_pattern(ends: DataFrame, least_pct: float = LEAST_PCT) -> int:
@@ -63,6 +73,13 @@ def shortened(path: Column, longest: int) -> Column:
 
 def state_paths(stays: DataFrame, ends: DataFrame, longest: int, long_path: int = LONG_PATH) -> DataFrame:
     """``(path, deals, rechazados, calificados)``: the distinct paths, shortened for patterns of up to ``longest`` states."""
+    in_pieces = F.col("path").isNull() | (F.col("length") > long_path)
+    whole = ends.where(~in_pieces).where("deal_id is not null and size(path) > 0").select("outcome", shortened(F.col("path"), longest).alias("part"))
+
+    ends = ends.where(in_pieces).drop("path")
+    groups = [r[0] for r in ends.select(key_group("deal_id")).distinct().collect()]
+    # All stays of the long paths, and few others.
+    stays = stays.where(key_group("deal_id").isin(groups))
     tasks = 1 + stays.count() // TASK_STAYS
     # By day, so that no task gets all stays of one deal.
     daily = [*DEAL_KEYS, "day"]
@@ -70,18 +87,18 @@ def state_paths(stays: DataFrame, ends: DataFrame, longest: int, long_path: int
     days = stays.select(*daily).distinct().repartition(tasks, *DEAL_KEYS).join(ends, DEAL_KEYS)
     joined = stays.join(days.repartition(tasks, *daily), daily)
     pieces = joined.where(F.struct("changed_at", "history_id", "state_id") < F.col("last")).select(
-        *daily, "outcome", "length", F.struct("changed_at", "history_id").alias("at"), F.array("state_id").alias("part")
+        *daily, "outcome", F.struct("changed_at", "history_id").alias("at"), F.array("state_id").alias("part")
     )
 
     def together(rows: DataFrame, *unit: str) -> DataFrame:
         parts = F.array_sort(F.collect_list(F.struct("at", "part")))
-        whole = rows.groupBy(*DEAL_KEYS, "outcome", "length", *unit).agg(F.min("at").alias("first"), parts.alias("parts"))
+        joined = rows.groupBy(*DEAL_KEYS, "outcome", *unit).agg(F.min("at").alias("first"), parts.alias("parts"))
         path = shortened(F.flatten("parts.part"), longest)
-        return whole.select(*DEAL_KEYS, "outcome", "length", *unit, F.col("first").alias("at"), path.alias("part"))
+        return joined.select(*DEAL_KEYS, "outcome", *unit, F.col("first").alias("at"), path.alias("part"))
 
-    large = pieces.where(F.col("length") > long_path).withColumn("minute", F.date_trunc("minute", "at.changed_at"))
-    large = together(together(large, "day", "minute"), "day")
-    paths = together(pieces.where(F.col("length") <= long_path).unionByName(large).repartition(tasks, *DEAL_KEYS))
+    pieces = pieces.withColumn("minute", F.date_trunc("minute", "at.changed_at"))
+    pieces = together(together(pieces, "day", "minute"), "day").repartition(tasks, *DEAL_KEYS)
+    paths = whole.unionByName(together(pieces).select("outcome", "part"))
     of = lambda outcome: F.count_if(F.col("outcome") == outcome)
     return paths.groupBy(F.col("part").alias("path")).agg(
         F.count("*").alias("deals"), of(REJECTED).alias("rechazados"), of(QUALIFIED).alias("calificados")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from embudo.config import QUALIFIED, QUALIFIED_STATES
 from embudo.functions.columns import ntz, report_pct, wall_micros, week_start
-from embudo.operators.history import DEAL_KEYS, sorting_tasks, with_previous, with_state
+from embudo.operators.history import DEAL_KEYS, sorting_plan, sorting_tasks, with_previous, with_state
 from embudo.operators.report import SOURCE_KEYS
 
 DAY = 86_400_000_000  # microseconds
@@ -48,9 +48,9 @@ def cohort_maturity(leads: DataFrame, history: DataFrame, as_of: dt.date, qualif
 def stay_starts(history: DataFrame) -> DataFrame:
     """First row of every stay, with the state before it: a stay is a run of one deal's rows with the same state, by time and row id."""
     rows = with_state(history).select(*DEAL_KEYS, "history_id", "changed_at", "state_id")
-    tasks = sorting_tasks(rows)
-    rows = rows.withColumn("_day", F.to_date("changed_at")).repartition(tasks, *DEAL_KEYS, "_day").dropDuplicates()
-    paired = with_previous(rows, DEAL_KEYS, ["changed_at", "history_id"], ["state_id"], day="_day", tasks=tasks)
+    tasks, large = sorting_plan(rows, "deal_id")
+    # Copies of a row come right after it, so none of them starts a stay.
+    paired = with_previous(rows, DEAL_KEYS, ["changed_at", "history_id", "state_id"], ["state_id"], tasks=tasks, large=large)
     return paired.where(~F.col("state_id").eqNullSafe(F.col("prev_state_id")))
 
 

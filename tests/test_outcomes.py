@@ -11,7 +11,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from embudo.operators import enrich, paths, ranking, timeline, zones
+from embudo.operators import enrich, paths, ranking, timeline, trends, zones
 from embudo.operators import history as history_operators
 from embudo.plans import outcomes
 from embudo.plans.recovery import histories
@@ -194,6 +194,33 @@ def test_stays_of_one_deal_are_dealt_to_many_tasks(spark, monkeypatch, capsys):
     assert any("day" in how for how in dealt) and any("day" not in how for how in dealt)
 
 
+@pytest.mark.parametrize("task_rows", [50_000, 10])
+def test_patterns_do_not_depend_on_how_deals_are_dealt(spark, monkeypatch, task_rows):
+    # Deals are put together whole, or all of them day by day.
+    monkeypatch.setattr(paths, "TASK_STAYS", task_rows)
+    monkeypatch.setattr(history_operators, "SORTED_ROWS", task_rows)
+    on = lambda day: T(2026, 1, day)
+    made = T(2026, 1, 1)
+    # Made-up rows: all come twice, some have no deal and some no date.
+    history = changes(1, (2, on(1)), (2, on(2)), (3, on(2)), (2, on(3)), (20, on(9))) + changes(2, (2, on(4)), (3, on(4)), (7, on(5)))
+    history += changes(3, (2, on(1))) + [(9001, None, 2, on(1), made), (9002, None, 3, on(2), made)]
+    history += [(9003, 4, 2, None, made), (9004, 4, 3, on(1), made), (9005, 4, 20, on(2), made), (9006, 5, 2, None, made), (9007, 5, 3, on(1), made)]
+    rows = outcomes.state_path_patterns(spark, tables(spark, state_history=history * 2)).collect()
+    found = {tuple(r["patron"]): (r["deals"], r["rechazados"], r["calificados"]) for r in rows}
+    assert found == {(2,): (2, 1, 1), (3,): (3, 1, 2), (2, 3): (2, 1, 1), (3, 2): (1, 0, 1), (2, 2): (1, 0, 1), (2, 3, 2): (1, 0, 1)}
+
+
+def test_short_deals_are_shuffled_once_for_their_stays_and_once_for_their_paths(spark, capsys):
+    shuffles = lambda rows: (rows.explain(), capsys.readouterr().out.count("Exchange"))[1]
+    history = histories(spark, tables(spark, state_history=changes(1, (2, T(2026, 1, 1)), (3, T(2026, 1, 2)), (7, T(2026, 1, 3)))))
+    stays = trends.stay_starts(history)
+    assert shuffles(stays) == 1
+    ends = paths.deal_ends(stays.localCheckpoint())
+    assert shuffles(ends) == 1
+    # What is left is to count equal paths.
+    assert shuffles(paths.state_paths(stays.localCheckpoint(), ends.localCheckpoint(), 3)) == 1
+
+
 def test_no_patterns_without_paths(spark):
     src = tables(spark, state_history=changes(1, (2, T(2026, 1, 1)), (2, T(2026, 1, 2))))
     assert outcomes.state_path_patterns(spark, src).count() == 0
