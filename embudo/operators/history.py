state_dwell_times: stays are shuffled once for their lengths, and single lengths hardly at all

Symptom: state_dwell_times shuffled about seven times the histories it reads.
Evidence: over 0.05 GB it wrote 348 MB of shuffle data and read 458 MB. Stays were split by day, linked again, and grouped once more to find each deal's last one. Then every single length was shuffled, though only those near a median or percentile matter.
Fix: as in the search for stays, only deals in groups with very many rows are split by day. Each stay looks up the one after it, so the last stay needs no grouping of its own. Lengths are counted by the hour first, and single lengths are compared only within the hours that hold a wanted rank, at most three for each state and kind of stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 671 -> 423 s, shuffle 3.46 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.96 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 277 -> 84 MB; at 6 GB of input CPU 3034 -> 1676 s, shuffle 21.48 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 5.79 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 512 -> 403 MB; with hot keys, at 1 GB of input CPU 671 -> 427 s, shuffle 3.18 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.95 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 277 -> 134 MB.

@@ -70,7 +70,7 @@ def sorting_plan(rows: DataFrame, key: str, task_rows: int | None = None) -> tup
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column],
     carry: Sequence[str],
     day: Column | str | None = None,
     tasks: int | None = None,
@@ -88,7 +88,8 @@ def with_previous(
 
     ``day`` may name a column that already holds the bucket, so a caller that has
     partitioned by (keys, day) keeps that partitioning. ``tasks`` sets how many tasks
-    sort the rows (see :func:`sorting_tasks`); by default Spark chooses.
+    sort the rows (see :func:`sorting_tasks`); by default Spark chooses. In a descending ``order``, the previous row is the next in
+    time; ``day`` must then be given.
 
     ``large`` tells by the keys which of them have many rows (see :func:`sorting_plan`). Only those are split by day then, and the
     rows of all others are shuffled once. A bucket column named by ``day`` must be NULL for the others.

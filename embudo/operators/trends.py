@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from embudo.config import QUALIFIED, QUALIFIED_STATES
 from embudo.functions.columns import ntz, report_pct, wall_micros, week_start
-from embudo.operators.history import DEAL_KEYS, sorting_plan, sorting_tasks, with_previous, with_state
+from embudo.operators.history import DEAL_KEYS, sorting_plan, with_previous, with_state
 from embudo.operators.report import SOURCE_KEYS
 
 DAY = 86_400_000_000  # microseconds
@@ -61,16 +61,17 @@ def state_stays(history: DataFrame, at: dt.datetime) -> DataFrame:
 
 def stay_lengths(stays: DataFrame, at: dt.datetime) -> DataFrame:
     """``(business_line, state_id, abierta, micros)`` of every stay; a deal's last stay is open and lasts until ``at``."""
-    paired = with_previous(stays, DEAL_KEYS, ["changed_at", "history_id"], ["state_id", "changed_at"], tasks=sorting_tasks(stays))
-    closed = paired.where(F.col("prev_changed_at").isNotNull()).select(
+    tasks, large = sorting_plan(stays, "deal_id")
+    # In reverse order, the row before a stay is the stay that follows it.
+    order = [F.desc("changed_at"), F.desc("history_id"), F.desc("state_id")]
+    paired = with_previous(stays, DEAL_KEYS, order, ["changed_at"], day=F.to_date("changed_at"), tasks=tasks, large=large)
+    until = F.coalesce("prev_changed_at", ntz(at))
+    return paired.select(
         "business_line",
-        F.col("prev_state_id").alias("state_id"),
-        F.lit(False).alias("abierta"),
-        (wall_micros("changed_at") - wall_micros("prev_changed_at")).alias("micros"),
+        "state_id",
+        F.col("prev_changed_at").isNull().alias("abierta"),
+        (wall_micros(until) - wall_micros("changed_at")).alias("micros"),
     )
-    last = stays.groupBy(*DEAL_KEYS).agg(F.max(F.struct("changed_at", "history_id", "state_id")).alias("_last"))
-    still = (wall_micros(ntz(at)) - wall_micros(F.col("_last.changed_at"))).alias("micros")
-    return closed.unionByName(last.select("business_line", "_last.state_id", F.lit(True).alias("abierta"), still))
 
 
 def state_dwell_times(lengths: DataFrame) -> DataFrame:
@@ -80,8 +81,8 @@ def state_dwell_times(lengths: DataFrame) -> DataFrame:
     of those slots are put in order.
     """
     group = ["business_line", "state_id", "abierta"]
-    values = lengths.groupBy(*group, "micros").agg(F.count("*").alias("_n")).withColumn("_slot", F.floor(F.col("micros") / F.lit(SLOT)))
-    slots = values.groupBy(*group, "_slot").agg(F.sum("_n").alias("_held"))
+    lengths = lengths.withColumn("_slot", F.floor(F.col("micros") / F.lit(SLOT)))
+    slots = lengths.groupBy(*group, "_slot").agg(F.count("*").alias("_held"))
     whole = Window.partitionBy(*group)
     slots = slots.withColumns(
         {
@@ -90,9 +91,13 @@ def state_dwell_times(lengths: DataFrame) -> DataFrame:
         }
     ).withColumn("_before", F.col("_upto") - F.col("_held"))
     ranks = F.expr("array((_all + 1) div 2, _all div 2 + 1, (9 * _all + 9) div 10)")
-    wanted = slots.withColumn("_ranks", ranks).where(F.exists("_ranks", lambda r: (r > F.col("_before")) & (r <= F.col("_upto"))))
+    holds_rank = F.exists(ranks, lambda r: (r > F.col("_before")) & (r <= F.col("_upto")))
+    wanted = slots.where(holds_rank).drop("_held", "_upto")
+    # At most three slots for each state, however many stays there are.
+    inside_wanted = lengths.join(F.broadcast(wanted), [*group, "_slot"])
+    values = inside_wanted.groupBy(*group, "_slot", "_all", "_before", "micros").agg(F.count("*").alias("_n"))
     inside = Window.partitionBy(*group, "_slot").orderBy("micros")
-    placed = values.join(wanted.drop("_held", "_upto"), [*group, "_slot"]).withColumn("_end", F.col("_before") + F.sum("_n").over(inside))
+    placed = values.withColumns({"_ranks": ranks, "_end": F.col("_before") + F.sum("_n").over(inside)})
     at = lambda i: F.max(F.when((F.col("_ranks")[i] <= F.col("_end")) & (F.col("_ranks")[i] > F.col("_end") - F.col("_n")), F.col("micros")))
     found = placed.groupBy(*group).agg(F.first("_all").alias("_all"), ((at(0) + at(1)) / 2 / DAY).alias("_median"), (at(2) / DAY).alias("_p90"))
     of = lambda is_open, column: F.max(F.when(F.col("abierta") == is_open, F.col(column)))

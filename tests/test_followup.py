@@ -10,8 +10,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from embudo.operators import history as history_operators
+from embudo.operators import trends
 from embudo.plans import dashboard, followup, report
 from embudo.plans import followup_sql as sql
+from embudo.plans.recovery import histories
 from embudo.sources.tables import SCHEMAS
 from tests.compare import diff, duckdb_connection, rows_of_duckdb, rows_of_spark
 from tests.conftest import data_root
@@ -59,6 +62,31 @@ def test_stays_join_equal_states_and_the_last_one_is_open(spark):
     assert got == {2: (2, 1, 1.75, 3.0, 10.0), 3: (1, 1, 1.0, 1.0, 4.0)}
 
 
+@pytest.mark.parametrize("sorted_rows", [250_000, 10])
+def test_lengths_do_not_depend_on_how_deals_are_dealt(spark, monkeypatch, sorted_rows):
+    # Deals are put in order whole, or all of them day by day.
+    monkeypatch.setattr(history_operators, "SORTED_ROWS", sorted_rows)
+    day = lambda d: T(2026, 7, d)
+    # Made-up rows: all come twice, one has no deal, one no date and one comes too late.
+    history = changes(1, (2, day(1)), (2, day(2)), (3, day(2)), (2, day(5))) + changes(2, (2, day(1)), (3, day(4)), (2, day(20)))
+    history += [(9001, None, 3, day(8), day(8)), (9002, 2, 7, None, day(8))]
+    src = tables(spark, state_history=history * 2)
+    got = {r["state_id"]: tuple(r)[2:] for r in followup.state_dwell_times(spark, src, day(10)).collect()}
+    # State 2: closed stays of 1 and 3 days, one open for 5. State 3: closed after 3 days, open for 6 and 2.
+    assert got == {2: (2, 1, 2.0, 3.0, 5.0), 3: (1, 2, 3.0, 3.0, 4.0)}
+
+
+def test_stays_are_shuffled_once_for_their_lengths_and_not_for_the_medians(spark, capsys):
+    history = changes(1, (2, T(2026, 7, 1)), (3, T(2026, 7, 2)), (2, T(2026, 7, 5)))
+    stays = trends.state_stays(histories(spark, tables(spark, state_history=history)), AT).localCheckpoint()
+    lengths = trends.stay_lengths(stays, AT)
+    lengths.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    # Lengths are counted by the hour; single lengths are shuffled only for the hours that hold a median or percentile.
+    trends.state_dwell_times(lengths.localCheckpoint()).explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_a_lead_counts_from_the_week_after_it_qualified(spark):
     made = T(2026, 6, 3, 10)  # a Wednesday
     leads = [lead(1, made, deal=1), lead(2, made, deal=2), lead(3, made), lead(1, made, deal=1)]
